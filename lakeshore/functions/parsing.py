@@ -56,6 +56,8 @@ def parse_event_json(text: str | Column) -> Column:
     words, an array, trailing junk) gives null in every field.
     """
     t = _col(text)
-    is_object = F.try_parse_json(t).isNotNull() & F.ltrim(t).startswith("{")
+    # json_object_keys is null unless the text parses as a JSON object; the parser stops after
+    # the object, so text running on past its closing brace is caught by the last check.
+    is_object = F.json_object_keys(t).isNotNull() & F.rtrim(t).endswith("}")
     parsed = F.from_json(t, MESSAGE_SCHEMA, {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"})
     return F.when(is_object, parsed)

@@ -25,13 +25,16 @@ def filter_event_type(df: DataFrame, event_type: str = "purchase") -> DataFrame:
 
 
 def daily_events(silver: DataFrame) -> DataFrame:
-    """Per (event_date, region, category), nulls as group values: events, revenue, mean, buyers, anomalies."""
+    """Per (event_date, region, category), nulls as group values: events, revenue, mean, buyers, anomalies.
+
+    The mean is over non-null amounts (silver has none, stream rows may).
+    """
     return (silver.groupBy(*DAILY_KEYS)
             .agg(F.count(F.lit(1)).alias("total_events"),
                  F.sum("amount").alias("total_revenue"),
+                 F.avg("amount").alias("avg_order"),
                  F.countDistinct("user_id").alias("unique_users"),
                  F.count_if(F.col("is_anomaly")).alias("anomaly_count"))
-            .withColumn("avg_order", F.col("total_revenue") / F.col("total_events"))
             .select(*DAILY_COLUMNS))
 
 
