@@ -28,7 +28,8 @@ PROFILE_SERVING_COLUMNS = ["user_id", "total_orders", "lifetime_value", "avg_ord
 
 
 def _money(col: str, dtype: T.DecimalType) -> Column:
-    # Casting a double to decimal rounds half away from zero; overflow gives null rather than an error.
+    # The double's shortest decimal text is rounded half away from zero (as a float-to-numeric
+    # conversion in the serving database does); overflow gives null rather than an error.
     return F.col(col).try_cast(dtype)
 
 

@@ -220,8 +220,8 @@ GROUP BY ALL
 
 SERVING_DAILY_ROWS_SQL = f"""
 WITH {SILVER_CTE}, daily AS ({_DAILY_SELECT} FROM silver GROUP BY ALL)
-SELECT event_date, region, category, total_events, CAST(total_revenue AS DECIMAL(18,2)) AS total_revenue,
-       CAST(avg_order AS DECIMAL(18,4)) AS avg_order, unique_users, anomaly_count
+SELECT event_date, region, category, total_events, CAST(CAST(total_revenue AS VARCHAR) AS DECIMAL(18,2)) AS total_revenue,
+       CAST(CAST(avg_order AS VARCHAR) AS DECIMAL(18,4)) AS avg_order, unique_users, anomaly_count
 FROM daily
 WHERE event_date IS NOT NULL AND region IS NOT NULL AND category IS NOT NULL
   AND length(region) <= 64 AND length(category) <= 64
@@ -229,16 +229,16 @@ WHERE event_date IS NOT NULL AND region IS NOT NULL AND category IS NOT NULL
 
 SERVING_PROFILE_ROWS_SQL = f"""
 WITH {SILVER_CTE}, {USER_PROFILES_CTE}, {CHURN_CTE}
-SELECT user_id, total_orders, CAST(lifetime_value AS DECIMAL(18,2)) AS lifetime_value,
-       CAST(avg_order AS DECIMAL(18,4)) AS avg_order, last_seen, COALESCE(days_since_last > 20, false) AS is_churned
+SELECT user_id, total_orders, CAST(CAST(lifetime_value AS VARCHAR) AS DECIMAL(18,2)) AS lifetime_value,
+       CAST(CAST(avg_order AS VARCHAR) AS DECIMAL(18,4)) AS avg_order, last_seen, COALESCE(days_since_last > 20, false) AS is_churned
 FROM churn WHERE length(user_id) <= 64
 """
 
 UPSERTED_PROFILES_SQL = f"""
 WITH {SILVER_CTE}, {USER_PROFILES_CTE}, {CHURN_CTE},
 updates AS (
-    SELECT user_id, total_orders, CAST(lifetime_value AS DECIMAL(18,2)) AS lifetime_value,
-           CAST(avg_order AS DECIMAL(18,4)) AS avg_order, last_seen,
+    SELECT user_id, total_orders, CAST(CAST(lifetime_value AS VARCHAR) AS DECIMAL(18,2)) AS lifetime_value,
+           CAST(CAST(avg_order AS VARCHAR) AS DECIMAL(18,4)) AS avg_order, last_seen,
            COALESCE(days_since_last > 20, false) AS is_churned
     FROM churn WHERE length(user_id) <= 64
 )
