@@ -192,3 +192,9 @@ SELECT snapshot_id, rank, symbol, name, price_usd, price_change_24h, category FR
     FROM normalized
 ) WHERE rank <= 5
 """
+
+FEED_ROWS_SQL = """
+SELECT snapshot_id, timezone('UTC', fetched_at) AS fetched_at, id, symbol, name, current_price, market_cap,
+       total_volume, price_change_percentage_24h, price_change_percentage_7d_in_currency, high_24h, low_24h
+FROM market_feed
+"""

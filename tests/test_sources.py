@@ -50,3 +50,28 @@ def test_values_and_line_numbers_survive_split_files(spark, scratch):
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", previous)
     assert got == sorted(expected, key=lambda r: tuple(r))
+
+
+def test_market_fetch_documents(spark, scratch):
+    import datetime as dt
+    import json
+
+    from lakeshore.sources.market_json import read_market_fetches
+
+    # Made-up fetch documents with a null price, an accented name and a repeated asset.
+    docs = [{"snapshot_id": 1, "fetched_at": "2026-01-02T18:55:34.821339Z",
+             "coins": [{"id": "votemori", "symbol": "vote", "name": "Vøtémøri", "current_price": None,
+                        "market_cap": 1.26e12, "total_volume": 6.0e10, "price_change_percentage_24h": -3.5,
+                        "price_change_percentage_7d_in_currency": 1.0, "high_24h": 5.4, "low_24h": 5.2},
+                       {"id": "votemori", "symbol": "VOTE", "name": "Vøtémøri", "current_price": 5.3}]},
+            {"snapshot_id": 2, "fetched_at": "2026-01-02T19:00:00.000000Z", "coins": []}]
+    for i, doc in enumerate(docs):
+        folder = os.path.join(scratch, f"fetch-{i}")
+        os.makedirs(folder)
+        with open(os.path.join(folder, "coins.json"), "w", encoding="utf-8") as out:
+            json.dump(doc, out, ensure_ascii=False)
+    rows = read_market_fetches(spark, scratch).collect()
+    assert len(rows) == 2
+    assert {r.fetched_at for r in rows} == {dt.datetime(2026, 1, 2, 18, 55, 34, 821339)}
+    assert sorted((r.symbol, r.current_price) for r in rows) == [("VOTE", 5.3), ("vote", None)]
+    assert rows[0].name == "Vøtémøri"
