@@ -74,27 +74,32 @@ def flag_sigma(df: DataFrame, col: str = "amount", k: float = 3.0, out: str = "i
     return df.withColumn(out, F.coalesce(flag, F.lit(False)))
 
 
-def validated_transactions(landed: DataFrame) -> DataFrame:
-    """Steps before flagging: dedupe, required fields, amount, positivity, time and date."""
-    return (landed.transform(dedupe_first_landed)
-            .transform(drop_incomplete)
+def validate_kept(kept: DataFrame) -> DataFrame:
+    """Steps after deduplication and before flagging: required fields, amount, positivity, time and date."""
+    return (kept.transform(drop_incomplete)
             .transform(coerce_amount)
             .transform(keep_positive)
             .transform(derive_event_date))
 
 
+def validated_transactions(landed: DataFrame) -> DataFrame:
+    """Steps before flagging: dedupe, required fields, amount, positivity, time and date."""
+    return validate_kept(dedupe_first_landed(landed))
+
+
 def clean_transactions(landed: DataFrame, k: float = 3.0) -> DataFrame:
     """Silver transactions: one valid, typed, dated row per event id, flagged by a k-sigma rule."""
     return validated_transactions(landed).transform(flag_sigma, "amount", k).select(*SILVER_COLUMNS)
 
 
-def reject_reasons(landed: DataFrame) -> DataFrame:
+def reject_reasons(landed: DataFrame, kept: DataFrame | None = None) -> DataFrame:
     """Every landed row that does not reach silver, with the first rule it breaks.
 
     Losing copies are found with an anti join on (source_file, line_no), a
-    unique and evenly spread key, against the kept copies.
+    unique and evenly spread key, against the kept copies. Pass ``kept`` (the
+    output of :func:`dedupe_first_landed`) to reuse a deduplication already done.
     """
-    kept = dedupe_first_landed(landed)
+    kept = kept if kept is not None else dedupe_first_landed(landed)
     losers = (landed.join(kept.select("source_file", "line_no"), ["source_file", "line_no"], "left_anti")
               .select("source_file", "line_no", "id", F.col("amount").alias("amount_text"),
                       F.lit("duplicate_id").alias("reason")))

@@ -51,10 +51,22 @@ def run_flag_volume_spikes(spark: SparkSession, root: str) -> DataFrame:
 def run_market_silver(spark: SparkSession, root: str) -> DataFrame:
     """Market silver, written partitioned by snapshot and read back."""
     out = f"{run_dir(spark, 'market_silver')}/silver"
-    silver(spark, root).write.mode("overwrite").partitionBy("snapshot_id").parquet(out)
+    write_market_silver(silver(spark, root), out)
     return spark.read.parquet(out).select(*market.SILVER_COLUMNS)
 
 
+def write_market_silver(rows: DataFrame, out: str) -> None:
+    """Write market silver partitioned by the UTC date of the fetch.
+
+    A folder per snapshot would mean millions of tiny folders over time; a
+    folder per day keeps files large while still pruning by date. Rows are
+    clustered by date and snapshot so each day's files hold whole snapshots.
+    """
+    (rows.withColumn("snapshot_date", F.to_date("timestamp"))
+     .repartition("snapshot_date").sortWithinPartitions("snapshot_id", "id")
+     .write.mode("overwrite").partitionBy("snapshot_date").parquet(out))
+
+
 def run_bronze_profile(spark: SparkSession, root: str) -> DataFrame:
     """Write the bronze snapshot rows with one ingestion time, and profile each snapshot."""
     out = f"{run_dir(spark, 'market_bronze')}/bronze"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators import cleaning, transactions
 from lakeshore.operators.transactions import DAILY_COLUMNS, DEFAULT_AS_OF
-from lakeshore.session import run_dir, use_utc
+from lakeshore.session import run_dir, shared_dir, use_utc
 from lakeshore.sources.landed import read_landed_csv, read_landed_csv_stream
 from lakeshore.sources.tables import read_table
 from lakeshore.streaming.jobs import landed_file_stream
@@ -107,17 +107,22 @@ def refresh_touched_days(spark: SparkSession, landed: DataFrame, daily_table: st
     Silver is rebuilt over all files (a later file may repeat an earlier event),
     the dates of silver rows that come from new files are the touched dates
     (late rows reach back to older dates), and only those date partitions of
-    ``daily_table`` are overwritten. Returns the recomputed rows.
+    ``daily_table`` are overwritten. The validated rows are checkpointed once
+    and feed both the touched dates and the recomputation. Returns the table's
+    rows for the touched dates, read back after the write.
     """
     use_utc(spark)
-    validated = cleaning.validated_transactions(landed.withColumn("_new", landing_date() >= F.lit(since).cast("date")))
+    shared_dir(spark)
+    is_new = landing_date() >= F.lit(since).cast("date")
+    validated = cleaning.validated_transactions(landed.withColumn("_new", is_new)).checkpoint()
+    touched = validated.filter(F.col("_new")).select("event_date").distinct()
     silver = cleaning.flag_sigma(validated, "amount", 3.0)
-    touched = silver.filter(F.col("_new")).select("event_date").distinct()
-    refreshed = transactions.daily_events(
-        silver.join(touched, silver["event_date"].eqNullSafe(touched["event_date"]), "left_semi"))
-    (refreshed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    on_touched = silver["event_date"].eqNullSafe(touched["event_date"])
+    refreshed = transactions.daily_events(silver.join(touched, on_touched, "left_semi"))
+    (refreshed.repartition("event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("event_date").parquet(daily_table))
-    return refreshed
+    table = spark.read.parquet(daily_table).select(*DAILY_COLUMNS)
+    return table.join(touched, table["event_date"].eqNullSafe(touched["event_date"]), "left_semi")
 
 
 def run_refresh_touched_days(spark: SparkSession, root: str, since: str = "2026-01-25") -> DataFrame:
@@ -125,13 +130,9 @@ def run_refresh_touched_days(spark: SparkSession, root: str, since: str = "2026-
     landed = read_table(spark, root, "txn_landed")
     daily_table = f"{run_dir(spark, 'refresh_touched_days')}/daily"
     before = landed.filter(landing_date() < F.lit(since).cast("date"))
-    (transactions.daily_events(cleaning.clean_transactions(before))
+    (transactions.daily_events(cleaning.clean_transactions(before)).repartition("event_date")
      .write.mode("overwrite").partitionBy("event_date").parquet(daily_table))
-    refresh_touched_days(spark, landed, daily_table, since)
-    table = spark.read.parquet(daily_table).select(*DAILY_COLUMNS)
-    validated = cleaning.validated_transactions(landed.withColumn("_new", landing_date() >= F.lit(since).cast("date")))
-    touched = validated.filter(F.col("_new")).select("event_date").distinct()
-    return table.join(touched, table["event_date"].eqNullSafe(touched["event_date"]), "left_semi")
+    return refresh_touched_days(spark, landed, daily_table, since)
 
 
 def ingest_new_files(spark: SparkSession, landing: str, bronze: str, checkpoint: str,

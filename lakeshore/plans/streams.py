@@ -17,7 +17,7 @@ from lakeshore.session import run_dir, use_utc
 from lakeshore.sources.broker import broker_records, broker_stream
 from lakeshore.sources.tables import read_table_stream
 from lakeshore.streaming import jobs
-from lakeshore.streaming.sinks import EPOCH_COLUMN, finish
+from lakeshore.streaming.sinks import EPOCH_COLUMN, finish, read_epoch_table
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
@@ -77,7 +77,7 @@ def run_market_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "market_refresh_stream")
     snapshots = read_table_stream(spark, root, "market_feed")
     finish(jobs.market_refresh_stream(snapshots, f"{out}/silver", f"{out}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{out}/silver").select(*market.SILVER_COLUMNS)
+    return read_epoch_table(spark, f"{out}/silver").select(*market.SILVER_COLUMNS)
 
 
 def run_mirror_table(spark: SparkSession, root: str) -> DataFrame:

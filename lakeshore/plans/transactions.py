@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators import cleaning, transactions
-from lakeshore.session import run_dir, use_utc
+from lakeshore.session import run_dir, shared_dir, use_utc
 from lakeshore.sources.tables import read_table
 
 
@@ -36,11 +36,19 @@ def run_clean_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Landed rows that do not reach silver, written beside the silver table."""
+    """Silver and the landed rows that do not reach it, written side by side.
+
+    The deduplication (the one shuffle of every landed row) runs once: its
+    result is checkpointed to the shared folder and feeds both outputs.
+    """
     out = run_dir(spark, "quarantine")
+    shared_dir(spark)
     rows = landed(spark, root)
-    write_silver(spark, root, f"{out}/silver")
-    cleaning.reject_reasons(rows).write.mode("overwrite").parquet(f"{out}/quarantine")
+    kept = cleaning.dedupe_first_landed(rows).checkpoint()
+    silver_rows = cleaning.flag_sigma(cleaning.validate_kept(kept)).select(*cleaning.SILVER_COLUMNS)
+    (cleaning.stamp_time(silver_rows, "_processed_at", datetime.now(timezone.utc))
+     .write.mode("overwrite").parquet(f"{out}/silver"))
+    cleaning.reject_reasons(rows, kept).write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
 
 

@@ -143,7 +143,9 @@ def daily_rollup_stream(records: DataFrame, rows_table: str, rollup: str, checkp
         write_epoch(batch, epoch_id, rows_table, ["event_date"])
         touched = batch.select("event_date").distinct()
         history = read_epoch_table(spark, rows_table).join(touched, "event_date", "left_semi")
-        (daily_events(history).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # The rollup holds one row per (date, region, category), so clustering by date is bounded.
+        (daily_events(history).repartition("event_date")
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date").parquet(rollup))
 
     writer = rows.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
@@ -160,14 +162,15 @@ def market_refresh_stream(snapshots: DataFrame, out: str, checkpoint: str, *, pr
     """Score each market snapshot as it lands and append its silver rows once.
 
     Statistics are computed per snapshot inside the batch (all rows of a
-    snapshot arrive together), and the batch overwrites exactly its own
-    snapshot partitions, so a replay or restart never repeats a snapshot.
+    snapshot arrive together). Rows land under the fetch date and the epoch,
+    and a replayed epoch replaces its own partitions, so a replay or restart
+    never repeats a snapshot.
     """
     def score(batch: DataFrame, epoch_id: int) -> None:
         if batch.isEmpty():
             return
-        (market.market_silver(batch).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("snapshot_id").parquet(out))
+        scored = market.market_silver(batch).withColumn("snapshot_date", F.to_date("timestamp"))
+        write_epoch(scored, epoch_id, out, ["snapshot_date"])
 
     writer = snapshots.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint)
     return with_trigger(writer, processing_time, available_now).start()
