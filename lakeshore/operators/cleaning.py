@@ -60,6 +60,11 @@ def derive_event_date(df: DataFrame, col: str = "timestamp", out: str | None = N
             .drop("_ts_text"))
 
 
+def flag_threshold(df: DataFrame, col: str = "amount", limit: float = 3000.0, out: str = "is_anomaly") -> DataFrame:
+    """One-sided flag: ``col`` strictly above ``limit`` (null stays null)."""
+    return df.withColumn(out, F.col(col) > F.lit(limit))
+
+
 def flag_sigma(df: DataFrame, col: str = "amount", k: float = 3.0, out: str = "is_anomaly") -> DataFrame:
     """Flag |x - mean| > k * sample std, with mean and std over all rows of ``df``.
 

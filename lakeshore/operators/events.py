@@ -27,7 +27,7 @@ def enrich_events(decoded: DataFrame, limit: float = 3000.0) -> DataFrame:
     return (decoded.withColumn("_ts_text", F.col("timestamp"))
             .withColumn("timestamp", parse_event_time("_ts_text"))
             .withColumn("event_date", event_date_from_text("_ts_text", "timestamp"))
-            .withColumn("is_anomaly", F.col("amount") > limit)
+            .withColumn("is_anomaly", F.col("amount") > F.lit(limit))
             .drop("_ts_text"))
 
 

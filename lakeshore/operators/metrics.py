@@ -41,14 +41,18 @@ def duplicate_epochs(log: DataFrame) -> DataFrame:
                     (F.col("rows_written") - F.col("_largest")).alias("duplicate_rows")))
 
 
-def latency_histogram(log: DataFrame) -> DataFrame:
-    """Cumulative run-latency counts per job at fixed bounds, with sum and count on every row."""
+def latency_histogram(log: DataFrame, bounds: list[tuple[float, str]] | None = None) -> DataFrame:
+    """Cumulative run-latency counts per job at fixed bounds, with sum and count on every row.
+
+    ``bounds`` lists (upper bound in seconds, label) pairs; a +Inf row always closes the histogram.
+    """
+    bounds = bounds or LATENCY_BOUNDS
     timed = distinct_runs(log).filter(F.col("latency_s").isNotNull())
-    buckets = [F.count_if(F.col("latency_s") <= bound).alias(f"_le_{i}") for i, (bound, _) in enumerate(LATENCY_BOUNDS)]
+    buckets = [F.count_if(F.col("latency_s") <= bound).alias(f"_le_{i}") for i, (bound, _) in enumerate(bounds)]
     per_job = timed.groupBy("job").agg(*buckets, F.sum("latency_s").alias("latency_sum"),
                                        F.count(F.lit(1)).alias("latency_count"))
     pairs = [F.struct(F.lit(label).alias("le"), F.col(f"_le_{i}").alias("cumulative_count"))
-             for i, (_, label) in enumerate(LATENCY_BOUNDS)]
+             for i, (_, label) in enumerate(bounds)]
     pairs.append(F.struct(F.lit(INF_LABEL).alias("le"), F.col("latency_count").alias("cumulative_count")))
     return (per_job.select("job", F.explode(F.array(*pairs)).alias("_b"), "latency_sum", "latency_count")
             .select("job", "_b.le", "_b.cumulative_count", "latency_sum", "latency_count"))
@@ -74,10 +78,14 @@ def failure_alarm(log: DataFrame, period_s: int = 300, threshold: int = 1) -> Da
                     "failed_tasks"))
 
 
-def active_users(rows: DataFrame, span: str = "5 minutes") -> DataFrame:
-    """Exact distinct users per tumbling event-time window (rows need timestamp and user_id)."""
+def active_users(rows: DataFrame, span: str = "5 minutes", slide: str | None = None) -> DataFrame:
+    """Exact distinct users per event-time window (tumbling, or sliding by ``slide``).
+
+    Rows need timestamp and user_id; windows start at multiples of the slide since the epoch.
+    """
     timed = rows.filter(F.col("timestamp").isNotNull() & F.col("user_id").isNotNull())
-    return (timed.groupBy(F.window("timestamp", span).alias("_w"))
+    window = F.window("timestamp", span, slide) if slide else F.window("timestamp", span)
+    return (timed.groupBy(window.alias("_w"))
             .agg(F.countDistinct("user_id").alias("active_users"))
             .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), "active_users"))
 

@@ -13,6 +13,7 @@ from lakeshore.operators.transactions import DAILY_COLUMNS, DEFAULT_AS_OF
 from lakeshore.session import run_dir, shared_dir, use_utc
 from lakeshore.sources.landed import read_landed_csv, read_landed_csv_stream
 from lakeshore.sources.tables import read_table
+from lakeshore.plans.tables import write_layer, write_partitioned
 from lakeshore.streaming.jobs import landed_file_stream
 from lakeshore.streaming.sinks import finish, read_epoch_table
 
@@ -36,10 +37,8 @@ def batch_etl(spark: SparkSession, landed: DataFrame, gold: str) -> BatchEtlResu
     silver_path = f"{gold}/_silver"
     cleaning.clean_transactions(landed).write.mode("overwrite").parquet(silver_path)
     silver = spark.read.parquet(silver_path)
-    (transactions.daily_events(silver).repartition("event_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("event_date").parquet(f"{gold}/daily"))
-    transactions.user_profiles(silver).write.mode("overwrite").parquet(f"{gold}/users")
+    write_partitioned(transactions.daily_events(silver), f"{gold}/daily", "event_date")
+    write_layer(transactions.user_profiles(silver), f"{gold}/users")
     daily = spark.read.parquet(f"{gold}/daily").select(*DAILY_COLUMNS)
     users = spark.read.parquet(f"{gold}/users")
     return BatchEtlResult(daily, users, daily.count(), users.count())

@@ -34,3 +34,23 @@ def publish_messages(messages: DataFrame, *, brokers: str | None = None, topic:
          .save())
         return
     messages.write.mode("overwrite").parquet(folder)
+
+
+def write_layer(df: DataFrame, path: str, fmt: str = "parquet") -> None:
+    """Replace a bronze, silver or gold table."""
+    df.write.format(fmt).mode("overwrite").save(path)
+
+
+def write_partitioned(df: DataFrame, path: str, by: str = "event_date", fmt: str = "parquet") -> None:
+    """Replace a whole table laid out one folder per value of ``by``.
+
+    Rows are clustered by the partition column first, so each folder gets few
+    files; use this for aggregated tables whose rows per value are bounded.
+    """
+    df.repartition(by).write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static") \
+        .partitionBy(by).save(path)
+
+
+def append_partitioned(df: DataFrame, path: str, by: str = "event_date", fmt: str = "parquet") -> None:
+    """Append rows to a table laid out one folder per value of ``by`` (Delta or Parquet)."""
+    df.write.format(fmt).mode("append").partitionBy(by).save(path)

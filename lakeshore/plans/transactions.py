@@ -75,7 +75,7 @@ def run_derive_event_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_flag_large_amounts(spark: SparkSession, root: str, limit: float = 3000.0) -> DataFrame:
-    return silver(spark, root).select("id", "amount", (F.col("amount") > limit).alias("is_large"))
+    return cleaning.flag_threshold(silver(spark, root), "amount", limit, "is_large").select("id", "amount", "is_large")
 
 
 def run_flag_amount_outliers(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:

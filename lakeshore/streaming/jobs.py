@@ -44,10 +44,10 @@ def ingest_stream(records: DataFrame, table: str, checkpoint: str, *, limit: flo
     spark = records.sparkSession
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
-            return
+        # One pass over the batch: an empty batch writes no files and leaves no log record.
         written = write_epoch(batch, epoch_id, table, ["event_date"])
-        log_epoch(spark, f"{table}/_epoch_log", epoch_id, written, job)
+        if written:
+            log_epoch(spark, f"{table}/_epoch_log", epoch_id, written, job)
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return with_trigger(writer, processing_time, available_now).start()
@@ -138,10 +138,11 @@ def daily_rollup_stream(records: DataFrame, rows_table: str, rollup: str, checkp
     spark = records.sparkSession
 
     def refresh(batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
+        if not write_epoch(batch, epoch_id, rows_table, ["event_date"]):
             return
-        write_epoch(batch, epoch_id, rows_table, ["event_date"])
-        touched = batch.select("event_date").distinct()
+        # Touched dates come from the epoch just written (partition pruning), not from a second source read.
+        touched = (spark.read.parquet(rows_table).filter(F.col(EPOCH_COLUMN) == epoch_id)
+                   .select("event_date").distinct())
         history = read_epoch_table(spark, rows_table).join(touched, "event_date", "left_semi")
         # The rollup holds one row per (date, region, category), so clustering by date is bounded.
         (daily_events(history).repartition("event_date")
@@ -167,8 +168,6 @@ def market_refresh_stream(snapshots: DataFrame, out: str, checkpoint: str, *, pr
     never repeats a snapshot.
     """
     def score(batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
-            return
         scored = market.market_silver(batch).withColumn("snapshot_date", F.to_date("timestamp"))
         write_epoch(scored, epoch_id, out, ["snapshot_date"])
 
@@ -187,8 +186,6 @@ def landed_file_stream(files: DataFrame, bronze: str, checkpoint: str, *, source
     import re
 
     def land(batch: DataFrame, epoch_id: int) -> None:
-        if batch.isEmpty():
-            return
         path = F.col("_file_path")
         if source_root:
             bare_root = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "/", source_root.rstrip("/"))

@@ -55,3 +55,17 @@ def log_epoch(spark: SparkSession, log_path: str, epoch_id: int, rows: int, job:
 def read_epoch_table(spark: SparkSession, path: str) -> DataFrame:
     """The rows of an epoch-partitioned table, without the epoch column."""
     return spark.read.parquet(path).drop(EPOCH_COLUMN)
+
+
+def progress_rows(spark: SparkSession, query: StreamingQuery) -> DataFrame:
+    """The query's recent micro-batches as rows: batch id, input rows, rows per second and batch duration.
+
+    Spark keeps a bounded number of recent progress reports on the driver, so
+    this table is small; land it next to the sink to keep a history.
+    """
+    rows = [(int(p["batchId"]), int(p.get("numInputRows", 0)), float(p.get("processedRowsPerSecond", 0.0)),
+             int(p.get("durationMs", {}).get("triggerExecution", 0)), p["timestamp"])
+            for p in query.recentProgress]
+    return (spark.createDataFrame(rows, "batch_id long, input_rows long, rows_per_second double, "
+                                        "duration_ms long, at string")
+            .withColumn("at", F.col("at").try_cast("timestamp")))

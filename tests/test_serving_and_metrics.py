@@ -94,3 +94,17 @@ def test_consumer_lag_uses_latest_committed_sample(spark):
                                      "committed_offset long")
     r = metrics.consumer_lag(df).first()
     assert (r.lag, r.partitions, r.as_of) == (20, 2, T0 + dt.timedelta(minutes=1))
+
+
+def test_sliding_active_users_match_brute_force(spark):
+    rows = [(f"user_{i % 7}", T0 + dt.timedelta(seconds=97 * i)) for i in range(60)] + [(None, T0), ("u", None)]
+    df = spark.createDataFrame(rows, "user_id string, timestamp timestamp")
+    got = {r.window_start: r.active_users for r in metrics.active_users(df, "10 minutes", "5 minutes").collect()}
+    want = {}
+    for user, ts in rows:
+        if user is None or ts is None:
+            continue
+        start = ts.replace(minute=ts.minute - ts.minute % 5, second=0, microsecond=0)
+        for s in (start, start - dt.timedelta(minutes=5)):
+            want.setdefault(s, set()).add(user)
+    assert got == {k: len(v) for k, v in want.items()}

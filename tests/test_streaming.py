@@ -11,7 +11,7 @@ from lakeshore.operators import metrics
 from lakeshore.schemas import BROKER_RECORD_SCHEMA
 from lakeshore.sources.broker import broker_stream
 from lakeshore.streaming import jobs
-from lakeshore.streaming.sinks import EPOCH_COLUMN, finish, read_epoch_table, write_epoch
+from lakeshore.streaming.sinks import EPOCH_COLUMN, finish, progress_rows, read_epoch_table, write_epoch
 
 T0 = dt.datetime(2026, 1, 10, 12, 0)
 
@@ -47,7 +47,8 @@ def test_ingest_equals_batch_and_restart_adds_nothing_twice(spark, scratch):
     inbox = os.path.join(scratch, "inbox")
     table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
     land_records(spark, inbox, "part1", first)
-    finish(jobs.ingest_stream(records_in(spark, inbox), table, ckpt, available_now=True))
+    query = finish(jobs.ingest_stream(records_in(spark, inbox), table, ckpt, available_now=True))
+    assert sum(r.input_rows for r in progress_rows(spark, query).collect()) == len(first)
     finish(jobs.ingest_stream(records_in(spark, inbox), table, ckpt, available_now=True))  # nothing new
     land_records(spark, inbox, "part2", second)
     finish(jobs.ingest_stream(records_in(spark, inbox), table, ckpt, available_now=True))
