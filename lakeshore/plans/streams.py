@@ -67,7 +67,7 @@ def run_stream_dedupe_by_id(spark: SparkSession, root: str) -> DataFrame:
 
 def run_stream_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "stream_daily_rollup")
-    finish(jobs.daily_rollup_stream(_records(spark, root), f"{out}/rows", f"{out}/rollup", f"{out}/checkpoint",
+    finish(jobs.daily_rollup_stream(_records(spark, root), f"{out}/partials", f"{out}/rollup", f"{out}/checkpoint",
                                     available_now=True))
     return jobs.read_rollup(spark, f"{out}/rollup")
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators import events as ev
 from lakeshore.operators import market, metrics
-from lakeshore.operators.transactions import DAILY_KEYS, daily_events
+from lakeshore.operators.transactions import DAILY_KEYS
 from lakeshore.sources.broker import record_text
 from lakeshore.sources.landed import with_line_numbers
 from lakeshore.streaming.sinks import (
@@ -125,27 +125,33 @@ def _with_broker_time(records: DataFrame) -> DataFrame:
     return ev.enrich_events(decoded)
 
 
-def daily_rollup_stream(records: DataFrame, rows_table: str, rollup: str, checkpoint: str, *,
+def daily_rollup_stream(records: DataFrame, partials: str, rollup: str, checkpoint: str, *,
                         limit: float = 3000.0, processing_time: str | None = None, available_now: bool = False):
     """Keep a daily (event_date, region, category) rollup current as rows arrive, late ones included.
 
-    Each micro-batch appends its rows (replacing its own epoch on a replay),
-    then recomputes the rollup for just the dates it touched from all rows of
-    those dates and overwrites those date partitions. Distinct users are
-    therefore always counted over the whole day, never summed across batches.
+    Each micro-batch is reduced once to partial aggregates per (event_date,
+    region, category, user_id): events, amount sum, amount count and
+    anomalies. The partials are stored per date and epoch (a replayed epoch
+    replaces its own), and the rollup rows of just the dates the batch touched
+    are recomputed from the partials of those dates and overwritten. Distinct
+    users are counted over the whole day from the partials' user ids, never
+    summed across batches, and no raw row is read twice.
     """
     rows = ev.stream_rows(records, limit).filter(F.col("event_date").isNotNull())
     spark = records.sparkSession
 
     def refresh(batch: DataFrame, epoch_id: int) -> None:
-        if not write_epoch(batch, epoch_id, rows_table, ["event_date"]):
+        reduced = (batch.groupBy(*DAILY_KEYS, "user_id")
+                   .agg(F.count(F.lit(1)).alias("events"), F.sum("amount").alias("amount_sum"),
+                        F.count("amount").alias("amount_count"),
+                        F.count_if(F.col("is_anomaly")).alias("anomalies")))
+        if not write_epoch(reduced, epoch_id, partials, ["event_date"]):
             return
-        # Touched dates come from the epoch just written (partition pruning), not from a second source read.
-        touched = (spark.read.parquet(rows_table).filter(F.col(EPOCH_COLUMN) == epoch_id)
-                   .select("event_date").distinct())
-        history = read_epoch_table(spark, rows_table).join(touched, "event_date", "left_semi")
-        # The rollup holds one row per (date, region, category), so clustering by date is bounded.
-        (daily_events(history).repartition("event_date")
+        stored = spark.read.parquet(partials)
+        touched = stored.filter(F.col(EPOCH_COLUMN) == epoch_id).select("event_date").distinct()
+        day_partials = stored.join(touched, "event_date", "left_semi")
+        # One row per (date, region, category), so clustering the write by date is bounded.
+        (rollup_from_partials(day_partials).repartition("event_date")
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("event_date").parquet(rollup))
 
@@ -153,6 +159,16 @@ def daily_rollup_stream(records: DataFrame, rows_table: str, rollup: str, checkp
     return with_trigger(writer, processing_time, available_now).start()
 
 
+def rollup_from_partials(partials: DataFrame) -> DataFrame:
+    """Daily rollup rows from per-user partial aggregates of any number of batches."""
+    return (partials.groupBy(*DAILY_KEYS)
+            .agg(F.sum("events").alias("total_events"), F.sum("amount_sum").alias("total_revenue"),
+                 F.sum("amount_count").alias("_amounts"), F.countDistinct("user_id").alias("unique_users"),
+                 F.sum("anomalies").alias("anomaly_count"))
+            .withColumn("avg_order", F.try_divide(F.col("total_revenue"), F.col("_amounts")))
+            .select(*DAILY_KEYS, "total_events", "total_revenue", "avg_order", "unique_users", "anomaly_count"))
+
+
 def read_rollup(spark: SparkSession, rollup: str) -> DataFrame:
     return spark.read.parquet(rollup).select(*DAILY_KEYS, "total_events", "total_revenue", "avg_order",
                                              "unique_users", "anomaly_count")

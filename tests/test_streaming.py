@@ -87,7 +87,7 @@ def test_running_counts_and_rollup_match_batch(spark, scratch):
 
     rollup = os.path.join(scratch, "rollup")
     finish(jobs.daily_rollup_stream(broker_stream(spark, folder=inbox, max_files_per_trigger=1),
-                                    os.path.join(scratch, "rows"), rollup, os.path.join(scratch, "c2"),
+                                    os.path.join(scratch, "partials"), rollup, os.path.join(scratch, "c2"),
                                     available_now=True))
     from lakeshore.operators.transactions import daily_events
 
