@@ -114,7 +114,8 @@ def refresh_touched_days(spark: SparkSession, landed: DataFrame, daily_table: st
     shared_dir(spark)
     is_new = landing_date() >= F.lit(since).cast("date")
     validated = cleaning.validated_transactions(landed.withColumn("_new", is_new)).checkpoint()
-    touched = validated.filter(F.col("_new")).select("event_date").distinct()
+    # A date column has at most a few million distinct values (years 1-9999), so broadcasting is bounded.
+    touched = F.broadcast(validated.filter(F.col("_new")).select("event_date").distinct())
     silver = cleaning.flag_sigma(validated, "amount", 3.0)
     on_touched = silver["event_date"].eqNullSafe(touched["event_date"])
     refreshed = transactions.daily_events(silver.join(touched, on_touched, "left_semi"))

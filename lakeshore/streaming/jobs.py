@@ -148,7 +148,8 @@ def daily_rollup_stream(records: DataFrame, partials: str, rollup: str, checkpoi
         if not write_epoch(reduced, epoch_id, partials, ["event_date"]):
             return
         stored = spark.read.parquet(partials)
-        touched = stored.filter(F.col(EPOCH_COLUMN) == epoch_id).select("event_date").distinct()
+        # Distinct dates are few by nature (bounded by the calendar), so they are broadcast.
+        touched = F.broadcast(stored.filter(F.col(EPOCH_COLUMN) == epoch_id).select("event_date").distinct())
         day_partials = stored.join(touched, "event_date", "left_semi")
         # One row per (date, region, category), so clustering the write by date is bounded.
         (rollup_from_partials(day_partials).repartition("event_date")
