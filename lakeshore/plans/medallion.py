@@ -68,6 +68,8 @@ def medallion_run(spark: SparkSession, landed: DataFrame, out: str, as_of: datet
 
     Bronze carries one ingestion time, silver one processing time; every layer
     is written and the next one reads it back, which also cuts the lineage.
+    The report tables (revenue by region, churn count, top three spenders,
+    rows per layer with silver anomalies) are written under ``<out>/report``.
     """
     use_utc(spark)
     now = now or datetime.now(timezone.utc)
@@ -81,12 +83,17 @@ def medallion_run(spark: SparkSession, landed: DataFrame, out: str, as_of: datet
     profiles.write.mode("overwrite").parquet(f"{out}/gold/users")
     gold_daily = spark.read.parquet(f"{out}/gold/daily").select(*DAILY_COLUMNS)
     gold_users = spark.read.parquet(f"{out}/gold/users")
+    report = {
+        "revenue_by_region": transactions.revenue_by_region(gold_daily),
+        "churn": transactions.churn_summary(gold_users),
+        "top_spenders": transactions.top_spenders(gold_users, 3),
+        "layer_counts": transactions.layer_counts(bronze, silver, gold_daily, gold_users),
+    }
+    for name, table in report.items():
+        write_layer(table, f"{out}/report/{name}")
     return MedallionResult(
         bronze=bronze, silver=silver, gold_daily=gold_daily, gold_users=gold_users,
-        revenue_by_region=transactions.revenue_by_region(gold_daily),
-        churn=transactions.churn_summary(gold_users),
-        top_spenders=transactions.top_spenders(gold_users, 3),
-        layer_counts=transactions.layer_counts(bronze, silver, gold_daily, gold_users),
+        **{name: spark.read.parquet(f"{out}/report/{name}") for name in report},
     )
 
 
