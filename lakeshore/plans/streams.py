@@ -9,7 +9,6 @@ functions with a timed trigger and a Kafka source.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeshore.operators import events as ev
 from lakeshore.operators import market
@@ -118,6 +117,3 @@ def run_publish_events(spark: SparkSession, root: str) -> DataFrame:
     publish_messages(messages, folder=f"{out}/messages")
     return spark.read.parquet(f"{out}/messages").select("topic", "id", "value")
 
-
-def count_rows_by(df: DataFrame, col: str) -> DataFrame:
-    return df.groupBy(col).agg(F.count(F.lit(1)).alias("rows"))

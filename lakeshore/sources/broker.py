@@ -20,15 +20,17 @@ RECORD_COLUMNS = [f.name for f in BROKER_RECORD_SCHEMA.fields]
 def broker_stream(spark: SparkSession, *, brokers: str | None = None, topic: str = "transactions",
                   starting_offsets: str = "earliest", root: str | None = None,
                   table: str = "txn_messages", max_files_per_trigger: int | None = None,
-                  folder: str | None = None) -> DataFrame:
+                  folder: str | None = None, max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to ``topic`` on ``brokers``, or stream stored records of ``table`` under ``root`` (or in ``folder``)."""
     if brokers:
         raw = (spark.readStream.format("kafka")
                .option("kafka.bootstrap.servers", brokers)
                .option("subscribe", topic)
                .option("startingOffsets", starting_offsets)
-               .option("failOnDataLoss", "true")
-               .load())
+               .option("failOnDataLoss", "true"))
+        if max_offsets_per_trigger:
+            raw = raw.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        raw = raw.load()
         return raw.select(*RECORD_COLUMNS)
     return read_table_stream(spark, root, table, max_files_per_trigger, folder).filter(F.col("topic") == topic)
 
