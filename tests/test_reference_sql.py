@@ -172,3 +172,19 @@ def test_market_report_has_every_snapshot(spark, folder, con):
     report = mk.run_market_report(spark, folder)
     snapshots = con.sql("SELECT count(DISTINCT snapshot_id) FROM market_feed").fetchall()[0][0]
     assert report.count() == snapshots
+
+
+ODD_CASES = [(job, sql) for job, sql in CASES if job in (
+    tx.run_clean_transactions, tx.run_quarantine, tx.run_dedupe, tx.run_coerce_amounts, tx.run_derive_event_dates,
+    tx.run_daily_events, tx.run_user_profiles, mk.run_market_silver, mk.run_market_snapshot_top100,
+    mk.run_silver_quality, st.run_parse_event_messages, st.run_stream_ingest, ops.run_rows_per_epoch,
+    ops.run_consumer_lag, ops.run_latency_histogram)]
+
+
+@pytest.mark.parametrize("job, sql", ODD_CASES, ids=[job.__name__ for job, _ in ODD_CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
+    # The odd copy of the tables carries extra nulls, repeated rows and repeated keys.
+    odd = os.path.join(data_root, "odd")
+    if not os.path.isdir(odd):
+        pytest.skip("no odd tables beside the scale folders")
+    assert_same_rows(job(spark, odd).toPandas(), duck(odd).sql(sql).df())
