@@ -55,3 +55,35 @@ def test_bad_utf8_is_replaced(spark):
 def test_no_python_udfs_in_parsing(spark):
     df = spark.createDataFrame([("1.5", "2026-01-01T00:00:00", '{"id":"a"}')], "a string, t string, j string")
     assert python_operators(df.select(parse_amount("a"), parse_event_time("t"), parse_event_json("j"))) == []
+
+
+def _amount_rule(text):
+    """The amount rule in plain Python: trimmed plain decimal, finite, else None."""
+    import math
+    import re
+
+    if text is None:
+        return None
+    trimmed = text.strip(" \t\n\r\f\v")
+    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?", trimmed):
+        return None
+    value = float(trimmed)
+    return value if math.isfinite(value) else None
+
+
+def test_amount_parser_agrees_with_the_rule_on_generated_text(spark):
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    alphabet = st.sampled_from(list("0123456789.+-eE ,$\t") + ["NaN", "inf", "n/a"])
+    texts = st.lists(st.one_of(st.none(), st.text(alphabet, max_size=12),
+                               st.decimals(allow_nan=False, allow_infinity=False).map(str)), min_size=1, max_size=60)
+
+    @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
+    @given(texts)
+    def check(batch):
+        df = spark.createDataFrame([(t,) for t in batch], "t string")
+        got = [r.a for r in df.select(parse_amount("t").alias("a")).collect()]
+        assert got == [_amount_rule(t) for t in batch]
+
+    check()

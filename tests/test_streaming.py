@@ -4,6 +4,8 @@ import datetime as dt
 import json
 import os
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lakeshore.operators import events as ev
@@ -119,3 +121,25 @@ def test_active_users_stream_emits_closed_windows(spark, scratch):
     exact = {r.window_start: r.active_users for r in metrics.active_users(batch_rows(spark, records)).collect()}
     assert got and all(exact[k] == v for k, v in got.items())
     assert max(got) < max(exact)  # windows the watermark has not passed are held back
+
+
+def test_restart_after_a_crash_mid_epoch_writes_no_duplicates(spark, scratch, monkeypatch):
+    records = [message(i) for i in range(12)]
+    inbox = os.path.join(scratch, "inbox")
+    land_records(spark, inbox, "p1", records)
+    table, ckpt = os.path.join(scratch, "table"), os.path.join(scratch, "ckpt")
+
+    def crash(*args, **kwargs):
+        raise RuntimeError("made-up failure after the epoch's rows were written")
+
+    monkeypatch.setattr(jobs, "log_epoch", crash)
+    query = jobs.ingest_stream(records_in(spark, inbox), table, ckpt, available_now=True)
+    with pytest.raises(StreamingQueryException):
+        query.awaitTermination()
+    assert jobs.read_stream_table(spark, table).count() == len(records)  # written, epoch not committed
+
+    monkeypatch.undo()
+    finish(jobs.ingest_stream(records_in(spark, inbox), table, ckpt, available_now=True))
+    got = jobs.read_stream_table(spark, table)
+    assert got.count() == len(records)
+    assert got.select("id").distinct().count() == len(records)
