@@ -75,8 +75,9 @@ def test_amount_parser_agrees_with_the_rule_on_generated_text(spark):
     from hypothesis import HealthCheck, given, settings
     from hypothesis import strategies as st
 
-    alphabet = st.sampled_from(list("0123456789.+-eE ,$\t") + ["NaN", "inf", "n/a"])
-    texts = st.lists(st.one_of(st.none(), st.text(alphabet, max_size=12),
+    alphabet = st.sampled_from(list("0123456789.+-eE ,$\t"))
+    words = st.sampled_from(["NaN", "inf", "-Infinity", "n/a", "", " 88.03 ", "1e400", "$12.00", "1,250.00"])
+    texts = st.lists(st.one_of(st.none(), st.text(alphabet, max_size=12), words,
                                st.decimals(allow_nan=False, allow_infinity=False).map(str)), min_size=1, max_size=60)
 
     @settings(max_examples=15, deadline=None, suppress_health_check=list(HealthCheck))
