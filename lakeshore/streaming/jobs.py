@@ -86,15 +86,18 @@ def active_users_stream(records: DataFrame, out: str, checkpoint: str, *, span:
                         available_now: bool = False):
     """Distinct users per event-time window, emitted once when the watermark passes the window.
 
-    Streaming state cannot hold exact distinct counts, so each (window, user)
-    pair is deduplicated in state bounded by the watermark and the pairs are
-    then counted per window in append mode.
+    Streams cannot keep exact distinct counts, so two chained windowed
+    aggregations do it: rows are first aggregated per (window, user), which
+    Spark combines inside each task before the shuffle (a very active user
+    costs one row per task, not one per event), and the closed pairs are then
+    counted per window. State is bounded by the watermark; a window is
+    appended once, after the watermark passes its end.
     """
     rows = ev.stream_rows(records).filter(F.col("timestamp").isNotNull() & F.col("user_id").isNotNull())
     pairs = (rows.withWatermark("timestamp", watermark)
-             .withColumn("_w", F.window("timestamp", span))
-             .dropDuplicates(["_w", "user_id"]))
-    counts = (pairs.groupBy("_w").agg(F.count(F.lit(1)).alias("active_users"))
+             .groupBy(F.window("timestamp", span).alias("_w"), "user_id").agg(F.count(F.lit(1)).alias("_n")))
+    counts = (pairs.groupBy(F.window(F.window_time("_w"), span).alias("_w"))
+              .agg(F.count(F.lit(1)).alias("active_users"))
               .select(F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
                       "active_users"))
     writer = (counts.writeStream.format("parquet").outputMode("append")
