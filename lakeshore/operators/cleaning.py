@@ -2,7 +2,7 @@
 
 The order of the steps is part of the meaning: duplicates are removed
 before validation, so an invalid first copy of an event hides a valid later
-copy, exactly as the landed data is processed upstream.
+copy.
 """
 
 from __future__ import annotations

@@ -35,6 +35,20 @@ NORMALIZED_COLUMNS = ["snapshot_id", "id", "symbol", "name", "category", "price_
 SILVER_COLUMNS = NORMALIZED_COLUMNS + ["z_score", "is_anomaly", "volume_spike"]
 EPSILON = 1e-9
 
+# Texts shown in market reports, kept verbatim so downstream dashboards match:
+# sentiment of the mean 24 h change (above zero, otherwise),
+SENTIMENT_UP = "Bullish 🟢"
+SENTIMENT_DOWN = "Bearish 🔴"
+# mood bands on the rounded mean 24 h change, highest first: (lower bound, label), then the lowest band,
+MOOD_BANDS = [(3.0, "strongly bullish 🚀"), (0.5, "mildly bullish 📈"), (-0.5, "neutral / sideways ↔"),
+              (-3.0, "mildly bearish 📉")]
+LOWEST_MOOD = "strongly bearish 🔴"
+# trade alert notes (volume spike, price anomaly) and caution notes (significant, moderate drop).
+SPIKE_NOTE = "🔊 Volume spike — watch for breakout"
+ANOMALY_NOTE = "📊 Price anomaly — momentum move"
+SIGNIFICANT_DROP_NOTE = "Significant drop — consider stop-loss or partial exit."
+MODERATE_DROP_NOTE = "Moderate decline — monitor closely before adding more."
+
 
 def normalize_feed(feed: DataFrame) -> DataFrame:
     """Rename feed fields, upper-case symbols, default missing numbers to 0, add tier, direction and time."""
@@ -149,7 +163,7 @@ def silver_quality(feed: DataFrame, silver: DataFrame) -> DataFrame:
         F.coalesce(F.col("volume_spikes"), F.lit(0)).alias("volume_spikes"),
         F.bround(F.try_divide(F.col("price_anomalies").cast("double"), rows_out) * 100.0, 2).alias("anomaly_rate_pct"),
         F.bround(F.col("_mean"), 2).alias("avg_change_24h"),
-        F.when(F.col("_mean") > 0, "Bullish 🟢").otherwise("Bearish 🔴").alias("market_sentiment"),
+        F.when(F.col("_mean") > 0, SENTIMENT_UP).otherwise(SENTIMENT_DOWN).alias("market_sentiment"),
     )
 
 
@@ -176,12 +190,6 @@ def market_totals(silver: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("total_coins")))
 
 
-# Mood bands on the rounded mean 24 h change, highest first: (lower bound, label).
-MOOD_BANDS = [(3.0, "strongly bullish 🚀"), (0.5, "mildly bullish 📈"), (-0.5, "neutral / sideways ↔"),
-              (-3.0, "mildly bearish 📉")]
-LOWEST_MOOD = "strongly bearish 🔴"
-
-
 def mood_label(avg_change: Column) -> Column:
     expr = None
     for bound, label in MOOD_BANDS:
@@ -222,10 +230,6 @@ def momentum_picks(silver: DataFrame, k: int = 3, tiers: tuple[str, ...] = ("Lar
     return ranked.select("snapshot_id", "rank", "id", "symbol", "name", "price_change_24h", "category")
 
 
-SPIKE_NOTE = "🔊 Volume spike — watch for breakout"
-ANOMALY_NOTE = "📊 Price anomaly — momentum move"
-
-
 def trade_alerts(silver: DataFrame, k: int = 3) -> DataFrame:
     """Flagged assets (price anomaly or volume spike) with the highest signed change."""
     rows = silver.filter(F.col("is_anomaly") | F.col("volume_spike"))
@@ -235,10 +239,6 @@ def trade_alerts(silver: DataFrame, k: int = 3) -> DataFrame:
                          "is_anomaly", "volume_spike", note.alias("note"))
 
 
-SIGNIFICANT_DROP_NOTE = "Significant drop — consider stop-loss or partial exit."
-MODERATE_DROP_NOTE = "Moderate decline — monitor closely before adding more."
-
-
 def caution_list(losers: DataFrame, k: int = 3, drop: float = -8.0) -> DataFrame:
     """The ``k`` worst movers with a note on how serious the drop is."""
     note = F.when(F.col("price_change_24h") < drop, SIGNIFICANT_DROP_NOTE).otherwise(MODERATE_DROP_NOTE)

@@ -13,7 +13,7 @@ from lakeshore.operators import events as ev
 from lakeshore.operators import market, metrics
 from lakeshore.operators.transactions import DAILY_KEYS
 from lakeshore.sources.broker import record_text
-from lakeshore.sources.landed import with_line_numbers
+from lakeshore.sources.landed import relative_path, with_line_numbers
 from lakeshore.streaming.sinks import (
     EPOCH_COLUMN,
     finish,
@@ -203,14 +203,9 @@ def landed_file_stream(files: DataFrame, bronze: str, checkpoint: str, *, source
     run reads only new files. Each batch numbers its lines and appends to
     bronze, replacing its own epoch on a replay.
     """
-    import re
-
     def land(batch: DataFrame, epoch_id: int) -> None:
-        path = F.col("_file_path")
-        if source_root:
-            bare_root = re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "/", source_root.rstrip("/"))
-            path = F.regexp_replace(path, "^.*?" + re.escape(bare_root) + "/", "")
-        located = batch.select(*[c for c in batch.columns if c not in ("_file_path",)], path.alias("source_file"),
+        located = batch.select(*[c for c in batch.columns if c != "_file_path"],
+                               relative_path(F.col("_file_path"), source_root).alias("source_file"),
                                F.monotonically_increasing_id().alias("_row"))
         write_epoch(with_line_numbers(located), epoch_id, bronze, [])
 
