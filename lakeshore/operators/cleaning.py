@@ -119,6 +119,25 @@ def reject_reasons(landed: DataFrame, kept: DataFrame | None = None) -> DataFram
     return losers.unionByName(failed)
 
 
+def route_landed_rows(landed: DataFrame, k: float = 3.0) -> DataFrame:
+    """Every landed row once, routed to ``outcome`` 'silver' or 'quarantine', in a single plan.
+
+    Silver rows carry the silver columns, quarantined rows their reason and
+    amount text; both keep source_file and line_no. The deduplication is one
+    shuffle whose output feeds the silver rows, the three-sigma statistics and
+    the losing copies alike, so writing this frame partitioned by outcome
+    reads and shuffles the landed rows once.
+    """
+    kept = dedupe_first_landed(landed)
+    silver = (validate_kept(kept).transform(flag_sigma, "amount", k)
+              .withColumn("amount_text", F.lit(None).cast("string"))
+              .withColumn("reason", F.lit(None).cast("string"))
+              .withColumn("outcome", F.lit("silver")))
+    rejected = (reject_reasons(landed, kept)
+                .withColumn("outcome", F.lit("quarantine")))
+    return silver.unionByName(rejected, allowMissingColumns=True)
+
+
 def stamp_time(df: DataFrame, name: str, at: datetime | None = None) -> DataFrame:
     """Add one audit time to every row: ``at``, or the query start time."""
     value = F.lit(at).cast("timestamp") if at is not None else F.current_timestamp()

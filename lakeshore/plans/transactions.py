@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators import cleaning, transactions
-from lakeshore.session import run_dir, shared_dir, use_utc
+from lakeshore.session import run_dir, use_utc
 from lakeshore.sources.tables import read_table
 
 
@@ -38,18 +38,15 @@ def run_clean_transactions(spark: SparkSession, root: str) -> DataFrame:
 def run_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Silver and the landed rows that do not reach it, written side by side.
 
-    The deduplication (the one shuffle of every landed row) runs once: its
-    result is checkpointed to the shared folder and feeds both outputs.
+    One write routes every landed row to ``outcome=silver`` or
+    ``outcome=quarantine``, so the deduplication shuffle runs once for both.
     """
-    out = run_dir(spark, "quarantine")
-    shared_dir(spark)
-    rows = landed(spark, root)
-    kept = cleaning.dedupe_first_landed(rows).checkpoint()
-    silver_rows = cleaning.flag_sigma(cleaning.validate_kept(kept)).select(*cleaning.SILVER_COLUMNS)
-    (cleaning.stamp_time(silver_rows, "_processed_at", datetime.now(timezone.utc))
-     .write.mode("overwrite").parquet(f"{out}/silver"))
-    cleaning.reject_reasons(rows, kept).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return spark.read.parquet(f"{out}/quarantine")
+    out = f"{run_dir(spark, 'quarantine')}/landed_outcomes"
+    routed = cleaning.stamp_time(cleaning.route_landed_rows(landed(spark, root)), "_processed_at",
+                                 datetime.now(timezone.utc))
+    routed.write.mode("overwrite").partitionBy("outcome").parquet(out)
+    return (spark.read.parquet(out).filter(F.col("outcome") == "quarantine")
+            .select("source_file", "line_no", "id", "amount_text", "reason"))
 
 
 def run_dedupe(spark: SparkSession, root: str) -> DataFrame:

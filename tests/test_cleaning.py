@@ -142,3 +142,18 @@ def test_cleaning_is_idempotent(spark):
     twice = cleaning.clean_transactions(spark.createDataFrame(again_input, LANDED)).toPandas()
     pd.testing.assert_frame_equal(once.sort_values("id").reset_index(drop=True)[["id", "amount", "is_anomaly"]],
                                   twice.sort_values("id").reset_index(drop=True)[["id", "amount", "is_anomaly"]])
+
+
+def test_routing_sends_every_landed_row_to_exactly_one_outcome(spark):
+    rows = [row("a", "-1", line=2), row("a", "20", line=3), row(None, line=4), row(None, line=5),
+            row("b", "n/a", line=6), row("c", "0", line=7), row("d", "3", line=8), row("e", user=None, line=9),
+            row("f", "12.5", ts="not-a-time", line=10)]
+    df = landed(spark, rows)
+    routed = cleaning.route_landed_rows(df)
+    silver = routed.filter("outcome = 'silver'").select(*cleaning.SILVER_COLUMNS)
+    rejects = routed.filter("outcome = 'quarantine'").select("source_file", "line_no", "id", "amount_text", "reason")
+    assert sorted(map(tuple, silver.collect()), key=str) == sorted(map(tuple, cleaning.clean_transactions(df).collect()),
+                                                                   key=str)
+    assert sorted(map(tuple, rejects.collect()), key=str) == sorted(map(tuple, cleaning.reject_reasons(df).collect()),
+                                                                    key=str)
+    assert routed.count() == len(rows)
