@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 
 from lakeshore.operators import cleaning, transactions
 from lakeshore.operators.transactions import DAILY_COLUMNS, DEFAULT_AS_OF
-from lakeshore.session import run_dir, shared_dir, use_utc
+from lakeshore.session import run_dir, use_utc
 from lakeshore.sources.landed import read_landed_csv, read_landed_csv_stream
 from lakeshore.sources.tables import read_table
 from lakeshore.plans.tables import write_layer, write_partitioned
 from lakeshore.streaming.jobs import landed_file_stream
-from lakeshore.streaming.sinks import finish, read_epoch_table
+from lakeshore.streaming.sinks import EPOCH_COLUMN, finish, read_epoch_table, write_epoch
 
 
 @dataclass
@@ -107,39 +107,74 @@ def landing_date(source_file_col: str = "source_file"):
     return F.to_date(F.regexp_extract(F.col(source_file_col), r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
 
 
-def refresh_touched_days(spark: SparkSession, landed: DataFrame, daily_table: str, since: str) -> DataFrame:
-    """Recompute the daily table for event dates touched by files landed on or after ``since``.
+def _same_date(left: DataFrame, right: DataFrame):
+    return left["event_date"].eqNullSafe(right["event_date"])
 
-    Silver is rebuilt over all files (a later file may repeat an earlier event),
-    the dates of silver rows that come from new files are the touched dates
-    (late rows reach back to older dates), and only those date partitions of
-    ``daily_table`` are overwritten. The validated rows are checkpointed once
-    and feed both the touched dates and the recomputation. Returns the table's
-    rows for the touched dates, read back after the write.
+
+def _overwrite_days(daily: DataFrame, daily_table: str) -> None:
+    # Aggregated rows per date are bounded (regions x categories), so clustering the write by date is safe.
+    (daily.repartition("event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("event_date").parquet(daily_table))
+
+
+def seed_daily_state(spark: SparkSession, landed: DataFrame, state: str, daily_table: str) -> None:
+    """Start the incremental daily job from the files landed so far.
+
+    Keeps two tables under ``state``: ``first_copies`` (the first landed copy
+    of every id, valid or not; it decides which later copies are repeats) and
+    ``silver`` (validated rows before flagging, partitioned by event_date so
+    a refresh reads only the dates it touches), and writes the daily table.
     """
     use_utc(spark)
-    shared_dir(spark)
-    is_new = landing_date() >= F.lit(since).cast("date")
-    validated = cleaning.validated_transactions(landed.withColumn("_new", is_new)).checkpoint()
-    # A date column has at most a few million distinct values (years 1-9999), so broadcasting is bounded.
-    touched = F.broadcast(validated.filter(F.col("_new")).select("event_date").distinct())
-    silver = cleaning.flag_sigma(validated, "amount", 3.0)
-    on_touched = silver["event_date"].eqNullSafe(touched["event_date"])
-    refreshed = transactions.daily_events(silver.join(touched, on_touched, "left_semi"))
-    (refreshed.repartition("event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("event_date").parquet(daily_table))
+    write_epoch(cleaning.dedupe_first_landed(landed), 0, f"{state}/first_copies", [])
+    _append_silver(spark, state, 0)
+    silver = cleaning.flag_sigma(read_epoch_table(spark, f"{state}/silver"), "amount", 3.0)
+    _overwrite_days(transactions.daily_events(silver), daily_table)
+
+
+def _append_silver(spark: SparkSession, state: str, run: int) -> DataFrame:
+    """Validate this run's first copies (read back, not recomputed) into silver; returns them."""
+    copies = spark.read.parquet(f"{state}/first_copies").filter(F.col(EPOCH_COLUMN) == run).drop(EPOCH_COLUMN)
+    write_epoch(cleaning.validate_kept(copies), run, f"{state}/silver", ["event_date"])
+    return spark.read.parquet(f"{state}/silver").filter(F.col(EPOCH_COLUMN) == run)
+
+
+def refresh_from_state(spark: SparkSession, new_landed: DataFrame, state: str, daily_table: str,
+                       run: int) -> DataFrame:
+    """Fold newly landed files into the daily job's state and refresh only the dates they touch.
+
+    ``new_landed`` holds only the new files, which land after every file
+    already folded in, so an id seen before keeps its earlier copy. Work is
+    proportional to the new files: they are deduplicated among themselves,
+    anti-joined on id against the ids seen so far (a one-column read), and
+    their valid rows appended to silver. The three-sigma statistics come from
+    silver's amount column; the daily rows are recomputed for the touched
+    dates from those dates' silver partitions only. ``run`` numbers the
+    refresh: rerunning a failed refresh with the same number replaces its own
+    partial writes. Returns the daily table's rows for the touched dates.
+    """
+    use_utc(spark)
+    seen = (spark.read.parquet(f"{state}/first_copies").filter(F.col(EPOCH_COLUMN) != run)
+            .select(F.col("id").alias("_seen_id")))
+    candidates = cleaning.dedupe_first_landed(new_landed)
+    fresh = candidates.join(seen, candidates["id"].eqNullSafe(seen["_seen_id"]), "left_anti")
+    write_epoch(fresh, run, f"{state}/first_copies", [])
+    added = _append_silver(spark, state, run)
+    touched = F.broadcast(added.select("event_date").distinct())
+    silver = cleaning.flag_sigma(read_epoch_table(spark, f"{state}/silver"), "amount", 3.0)
+    _overwrite_days(transactions.daily_events(silver.join(touched, _same_date(silver, touched), "left_semi")),
+                    daily_table)
     table = spark.read.parquet(daily_table).select(*DAILY_COLUMNS)
-    return table.join(touched, table["event_date"].eqNullSafe(touched["event_date"]), "left_semi")
+    return table.join(touched, _same_date(table, touched), "left_semi")
 
 
 def run_refresh_touched_days(spark: SparkSession, root: str, since: str = "2026-01-25") -> DataFrame:
-    """Build the daily table from the files before ``since``, then refresh the dates the new files touch."""
+    """Seed the daily job with the files landed before ``since``, then fold in the rest and refresh."""
     landed = read_table(spark, root, "txn_landed")
-    daily_table = f"{run_dir(spark, 'refresh_touched_days')}/daily"
-    before = landed.filter(landing_date() < F.lit(since).cast("date"))
-    (transactions.daily_events(cleaning.clean_transactions(before)).repartition("event_date")
-     .write.mode("overwrite").partitionBy("event_date").parquet(daily_table))
-    return refresh_touched_days(spark, landed, daily_table, since)
+    out = run_dir(spark, "refresh_touched_days")
+    is_new = landing_date() >= F.lit(since).cast("date")
+    seed_daily_state(spark, landed.filter(~is_new), f"{out}/state", f"{out}/daily")
+    return refresh_from_state(spark, landed.filter(is_new), f"{out}/state", f"{out}/daily", run=1)
 
 
 def ingest_new_files(spark: SparkSession, landing: str, bronze: str, checkpoint: str,

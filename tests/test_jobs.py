@@ -1,5 +1,6 @@
 """End-to-end jobs over landed CSV files: scheduled ETL, medallion layers and incremental landing."""
 
+import datetime as dt
 import os
 
 from lakeshore.operators import cleaning, transactions
@@ -62,3 +63,33 @@ def test_incremental_landing_reads_each_file_once(spark, scratch):
                                    max_files_per_trigger=1)
     got = sorted(map(tuple, medallion.read_bronze(spark, bronze).collect()), key=str)
     assert got == sorted(expected, key=str)
+
+
+def test_incremental_refresh_equals_a_full_recompute_and_reruns_cleanly(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tests.test_cleaning import LANDED, row
+
+    old = [row("a", "10", ts="2026-01-20T10:00:00", f="dt=2026-01-20/b1.csv", line=2),
+           row("b", "-5", ts="2026-01-21T10:00:00", f="dt=2026-01-21/b2.csv", line=2),
+           row(None, "7", ts="2026-01-21T11:00:00", f="dt=2026-01-21/b2.csv", line=3),
+           row("c", "30", ts="2026-01-22T10:00:00", f="dt=2026-01-22/b3.csv", line=2, region="eu-central")]
+    new = [row("a", "99", ts="2026-01-20T10:00:00", f="dt=2026-01-25/b4.csv", line=2),   # repeat: old copy wins
+           row("b", "50", ts="2026-01-21T10:00:00", f="dt=2026-01-25/b4.csv", line=3),   # invalid first copy hides it
+           row(None, "8", ts="2026-01-26T00:00:00", f="dt=2026-01-26/b5.csv", line=2),   # null ids already taken
+           row("d", "40", ts="2026-01-22T09:00:00", f="dt=2026-01-26/b5.csv", line=3),   # late row, old date
+           row("e", "60", ts="not-a-time", f="dt=2026-01-26/b5.csv", line=4),            # null date is touched
+           row("f", "70", ts="2026-01-26T08:00:00", f="dt=2026-01-26/b5.csv", line=5)]
+    all_rows = spark.createDataFrame(old + new, LANDED)
+    state, daily = os.path.join(scratch, "state"), os.path.join(scratch, "daily")
+    medallion.seed_daily_state(spark, spark.createDataFrame(old, LANDED), state, daily)
+    first = medallion.refresh_from_state(spark, spark.createDataFrame(new, LANDED), state, daily, run=1)
+    got = sorted(map(tuple, first.collect()), key=str)
+    again = medallion.refresh_from_state(spark, spark.createDataFrame(new, LANDED), state, daily, run=1)
+    assert sorted(map(tuple, again.collect()), key=str) == got
+
+    full = transactions.daily_events(cleaning.clean_transactions(all_rows))
+    touched_dates = {None, dt.date(2026, 1, 22), dt.date(2026, 1, 26)}
+    want = sorted((tuple(r) for r in full.collect() if r.event_date in touched_dates), key=str)
+    assert got == want
+    assert spark.read.parquet(os.path.join(state, "first_copies")).filter(F.col("id") == "a").count() == 1
