@@ -120,12 +120,17 @@ def health_snapshot(events: DataFrame, log: DataFrame, offsets: DataFrame, span:
         return df.select(F.lit(metric).alias("metric"), label_map.alias("labels"),
                          F.col(value).cast("double").alias("value"))
 
+    # Events and anomalies come from one pass over the events at the (region, category) grain.
+    by_label = (events.groupBy("region", "category")
+                .agg(F.count(F.lit(1)).alias("events"), F.count_if(F.col("is_anomaly")).alias("anomalies")))
+    anomalies = (by_label.groupBy("region").agg(F.sum("anomalies").alias("anomalies"))
+                 .filter(F.col("anomalies") > 0))
     hist = latency_histogram(log)
     sums = hist.select("job", "latency_sum", "latency_count").distinct()
     users = active_users(events, span)
     latest_window = users.agg(F.max_by(F.struct("window_start", "active_users"), "window_start").alias("_l"))
-    return (labelled(events_processed(events), "pipeline_events_processed_total", ["region", "category"], "events")
-            .unionByName(labelled(anomalies_by_region(events), "pipeline_anomalies_total", ["region"], "anomalies"))
+    return (labelled(by_label, "pipeline_events_processed_total", ["region", "category"], "events")
+            .unionByName(labelled(anomalies, "pipeline_anomalies_total", ["region"], "anomalies"))
             .unionByName(labelled(hist, "pipeline_processing_latency_seconds_bucket", ["job", "le"],
                                   "cumulative_count"))
             .unionByName(labelled(sums, "pipeline_processing_latency_seconds_sum", ["job"], "latency_sum"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lakeshore.operators import serving, transactions
 from lakeshore.operators.transactions import DAILY_KEYS
 from lakeshore.plans.transactions import silver
-from lakeshore.session import run_dir
+from lakeshore.session import run_dir, shared_dir
 from lakeshore.sources.tables import read_table
 
 
@@ -24,16 +24,25 @@ def write_serving_table(df: DataFrame, target: str, keys: list[str], jdbc_proper
 
 
 def load_daily(spark: SparkSession, daily: DataFrame, out: str, loaded_at: datetime | None = None) -> DataFrame:
-    """Load daily gold rows into the serving table; rejected rows go to ``<out>/rejected``."""
-    loadable, rejected = serving.conform_daily(daily, loaded_at or datetime.now(timezone.utc))
+    """Load daily gold rows into the serving table; rejected rows go to ``<out>/rejected``.
+
+    The gold rows are checkpointed first (one row per day, region and
+    category), so the two writes do not recompute them.
+    """
+    shared_dir(spark)
+    loadable, rejected = serving.conform_daily(daily.checkpoint(), loaded_at or datetime.now(timezone.utc))
     write_serving_table(loadable, f"{out}/daily_events", DAILY_KEYS)
     rejected.write.mode("overwrite").parquet(f"{out}/rejected")
     return spark.read.parquet(f"{out}/daily_events")
 
 
 def load_profiles(spark: SparkSession, profiles: DataFrame, out: str, updated_at: datetime | None = None) -> DataFrame:
-    """Load churn-flagged profiles into the serving table; rejected rows go to ``<out>/rejected``."""
-    flagged = transactions.flag_churn(profiles)
+    """Load churn-flagged profiles into the serving table; rejected rows go to ``<out>/rejected``.
+
+    The profiles (one row per user) are checkpointed first so both writes read them once.
+    """
+    shared_dir(spark)
+    flagged = transactions.flag_churn(profiles.checkpoint())
     loadable, rejected = serving.conform_profiles(flagged, updated_at or datetime.now(timezone.utc))
     write_serving_table(loadable, f"{out}/user_profiles", ["user_id"])
     rejected.write.mode("overwrite").parquet(f"{out}/rejected")

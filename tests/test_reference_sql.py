@@ -160,8 +160,16 @@ def test_read_event_stream_keeps_every_record(spark, folder, con):
     assert got.select("partition", "offset").distinct().count() == got.count()
 
 
-def test_health_snapshot_covers_every_metric(spark, folder):
-    metrics = {r.metric for r in ops.run_health_snapshot(spark, folder).select("metric").distinct().collect()}
+def test_health_snapshot_covers_every_metric(spark, folder, con):
+    snapshot = ops.run_health_snapshot(spark, folder)
+    events = {(r.labels["region"] or None, r.labels["category"] or None): int(r.value) for r in
+              snapshot.filter(F.col("metric") == "pipeline_events_processed_total").collect()}
+    want = {(r[0], r[1]): r[2] for r in con.sql(osql.EVENTS_PROCESSED_SQL).fetchall()}
+    assert events == want
+    anomalies = {r.labels["region"] or None: int(r.value) for r in
+                 snapshot.filter(F.col("metric") == "pipeline_anomalies_total").collect()}
+    assert anomalies == {r[0]: r[1] for r in con.sql(osql.ANOMALIES_BY_REGION_SQL).fetchall()}
+    metrics = {r.metric for r in snapshot.select("metric").distinct().collect()}
     assert metrics == {"pipeline_events_processed_total", "pipeline_anomalies_total",
                        "pipeline_processing_latency_seconds_bucket", "pipeline_processing_latency_seconds_sum",
                        "pipeline_processing_latency_seconds_count", "pipeline_consumer_lag_messages",
