@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.operators import cleaning, transactions
@@ -31,17 +31,20 @@ def batch_etl(spark: SparkSession, landed: DataFrame, gold: str) -> BatchEtlResu
 
     Silver is written once and both gold tables read it back, so the
     deduplication shuffle runs once. Both gold tables are replaced, so a rerun
-    over the same landed files gives the same tables.
+    over the same landed files gives the same tables. Row counts are observed
+    while the tables are written, not counted by another scan.
     """
     use_utc(spark)
     silver_path = f"{gold}/_silver"
     cleaning.clean_transactions(landed).write.mode("overwrite").parquet(silver_path)
     silver = spark.read.parquet(silver_path)
-    write_partitioned(transactions.daily_events(silver), f"{gold}/daily", "event_date")
-    write_layer(transactions.user_profiles(silver), f"{gold}/users")
+    daily_seen, users_seen = Observation("daily_rows"), Observation("user_rows")
+    rows = F.count(F.lit(1)).alias("rows")
+    write_partitioned(transactions.daily_events(silver).observe(daily_seen, rows), f"{gold}/daily", "event_date")
+    write_layer(transactions.user_profiles(silver).observe(users_seen, rows), f"{gold}/users")
     daily = spark.read.parquet(f"{gold}/daily").select(*DAILY_COLUMNS)
     users = spark.read.parquet(f"{gold}/users")
-    return BatchEtlResult(daily, users, daily.count(), users.count())
+    return BatchEtlResult(daily, users, int(daily_seen.get["rows"]), int(users_seen.get["rows"]))
 
 
 def run_batch_etl_csv(spark: SparkSession, landing: str, source_root: str | None = None) -> DataFrame:
