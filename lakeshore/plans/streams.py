@@ -37,6 +37,13 @@ def run_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_stream_table(spark, f"{out}/table")
 
 
+def run_stream_epoch_log(spark: SparkSession, root: str) -> DataFrame:
+    """Rows written per micro-batch of the ingest stream, as logged by its sink."""
+    out = run_dir(spark, "stream_epoch_log")
+    finish(jobs.ingest_stream(_records(spark, root), f"{out}/table", f"{out}/checkpoint", available_now=True))
+    return jobs.epoch_log(spark, f"{out}/table").select("job", "epoch_id", "rows_written", "written_at")
+
+
 def run_events_processed(spark: SparkSession, root: str) -> DataFrame:
     out = run_dir(spark, "events_processed")
     finish(jobs.running_counts(_records(spark, root), "events_processed", f"{out}/counts", f"{out}/checkpoint",

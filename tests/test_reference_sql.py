@@ -196,3 +196,9 @@ def test_job_matches_reference_sql_on_odd_rows(spark, data_root, job, sql):
     if not os.path.isdir(odd):
         pytest.skip("no odd tables beside the scale folders")
     assert_same_rows(job(spark, odd).toPandas(), duck(odd).sql(sql).df())
+
+
+def test_stream_epoch_log_accounts_for_every_message(spark, folder, con):
+    log = st.run_stream_epoch_log(spark, folder).collect()
+    assert sum(r.rows_written for r in log) == con.sql("SELECT count(*) FROM txn_messages").fetchall()[0][0]
+    assert len({r.epoch_id for r in log}) == len(log)
