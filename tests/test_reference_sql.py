@@ -202,3 +202,28 @@ def test_stream_epoch_log_accounts_for_every_message(spark, folder, con):
     log = st.run_stream_epoch_log(spark, folder).collect()
     assert sum(r.rows_written for r in log) == con.sql("SELECT count(*) FROM txn_messages").fetchall()[0][0]
     assert len({r.epoch_id for r in log}) == len(log)
+
+
+def test_market_report_agrees_with_the_standalone_queries(spark, folder):
+    report = {r.snapshot_id: r for r in mk.run_market_report(spark, folder).collect()}
+    gainers, quality, picks = {}, {}, {}
+    for r in mk.run_top_gainers(spark, folder).orderBy("snapshot_id", "rank").collect():
+        gainers.setdefault(r.snapshot_id, []).append((r.symbol, r.price_change_24h))
+    for r in mk.run_silver_quality(spark, folder).collect():
+        quality[r.snapshot_id] = (r.rows_in, r.rows_out, r.price_anomalies, r.anomaly_rate_pct)
+    for r in mk.run_momentum_picks(spark, folder).orderBy("snapshot_id", "rank").collect():
+        picks.setdefault(r.snapshot_id, []).append(r.symbol)
+    for snap, r in report.items():
+        assert [(g.symbol, g.price_change_24h) for g in r.gold.top_gainers] == gainers.get(snap, [])
+        assert (r.silver.rows_in, r.silver.rows_out, r.silver.price_anomalies, r.silver.anomaly_rate_pct) == quality[snap]
+        assert [p.symbol for p in r.analyst.invest_picks] == picks.get(snap, [])
+
+
+def test_record_text_is_the_utf8_decoding_of_each_value(spark, folder):
+    import pyarrow.parquet as pq
+
+    table = pq.read_table(os.path.join(folder, "txn_messages.parquet"), columns=["partition", "offset", "value"])
+    want = {(p, o): v.decode("utf-8", errors="replace") for p, o, v in
+            zip(*(table.column(c).to_pylist() for c in ("partition", "offset", "value")))}
+    got = {(r.partition, r.offset): r.value_text for r in st.run_read_event_stream(spark, folder).collect()}
+    assert got == want
