@@ -93,3 +93,15 @@ def test_incremental_refresh_equals_a_full_recompute_and_reruns_cleanly(spark, s
     want = sorted((tuple(r) for r in full.collect() if r.event_date in touched_dates), key=str)
     assert got == want
     assert spark.read.parquet(os.path.join(state, "first_copies")).filter(F.col("id") == "a").count() == 1
+
+
+def test_command_line_batch_etl(spark, scratch, capsys):
+    import json
+
+    from lakeshore.__main__ import main
+
+    landed_files(scratch)
+    assert main(["batch-etl", "--landing", os.path.join(scratch, "landing"), "--landing-root", scratch,
+                 "--out", os.path.join(scratch, "gold")]) == 0
+    summary = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
+    assert summary["daily_rows"] == spark.read.parquet(os.path.join(scratch, "gold", "daily")).count()
