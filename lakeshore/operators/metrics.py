@@ -110,7 +110,24 @@ def anomalies_by_region(rows: DataFrame) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("anomalies")))
 
 
-def health_snapshot(events: DataFrame, log: DataFrame, offsets: DataFrame, span: str = "5 minutes") -> DataFrame:
+def latest_active_users(rows: DataFrame, span_seconds: int = 300) -> DataFrame:
+    """Distinct users in the latest event-time window: one row (window_start, active_users).
+
+    The latest event time is a global maximum read as a scalar subquery, so
+    only the rows of that one window are counted, not every window.
+    """
+    timed = rows.filter(F.col("timestamp").isNotNull() & F.col("user_id").isNotNull())
+    latest = timed.agg(F.max(F.unix_micros("timestamp")).alias("t")).scalar()
+    span_us = span_seconds * 1_000_000
+    start_us = F.floor(latest / F.lit(span_us)) * F.lit(span_us)
+    in_window = (F.unix_micros("timestamp") >= start_us) & (F.unix_micros("timestamp") < start_us + F.lit(span_us))
+    return (timed.filter(in_window)
+            .agg(F.timestamp_micros(F.max(start_us).cast("long")).alias("window_start"),
+                 F.countDistinct("user_id").alias("active_users"))
+            .filter(F.col("window_start").isNotNull()))
+
+
+def health_snapshot(events: DataFrame, log: DataFrame, offsets: DataFrame, span_seconds: int = 300) -> DataFrame:
     """All health metrics as labelled samples: one row per (metric, labels), like a metrics scrape."""
     def labelled(df: DataFrame, metric: str, labels: list[str], value: str) -> DataFrame:
         pairs = [F.lit(k) for k in labels]
@@ -127,8 +144,7 @@ def health_snapshot(events: DataFrame, log: DataFrame, offsets: DataFrame, span:
                  .filter(F.col("anomalies") > 0))
     hist = latency_histogram(log)
     sums = hist.select("job", "latency_sum", "latency_count").distinct()
-    users = active_users(events, span)
-    latest_window = users.agg(F.max_by(F.struct("window_start", "active_users"), "window_start").alias("_l"))
+    latest_window = latest_active_users(events, span_seconds)
     return (labelled(by_label, "pipeline_events_processed_total", ["region", "category"], "events")
             .unionByName(labelled(anomalies, "pipeline_anomalies_total", ["region"], "anomalies"))
             .unionByName(labelled(hist, "pipeline_processing_latency_seconds_bucket", ["job", "le"],
@@ -137,6 +153,4 @@ def health_snapshot(events: DataFrame, log: DataFrame, offsets: DataFrame, span:
             .unionByName(labelled(sums, "pipeline_processing_latency_seconds_count", ["job"], "latency_count"))
             .unionByName(labelled(consumer_lag(offsets), "pipeline_consumer_lag_messages", ["topic", "group_id"],
                                   "lag"))
-            .unionByName(labelled(latest_window.select(F.col("_l.window_start").alias("window_start"),
-                                                       F.col("_l.active_users").alias("active_users")),
-                                  "pipeline_active_users_total", ["window_start"], "active_users")))
+            .unionByName(labelled(latest_window, "pipeline_active_users_total", ["window_start"], "active_users")))

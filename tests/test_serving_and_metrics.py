@@ -4,6 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pandas as pd
+from pyspark.sql import functions as F
 
 from lakeshore.operators import metrics, serving
 
@@ -108,3 +109,15 @@ def test_sliding_active_users_match_brute_force(spark):
         for s in (start, start - dt.timedelta(minutes=5)):
             want.setdefault(s, set()).add(user)
     assert got == {k: len(v) for k, v in want.items()}
+
+
+def test_latest_active_users_counts_only_the_last_window(spark):
+    rows = [("u1", T0), ("u2", T0 + dt.timedelta(minutes=7)), ("u3", T0 + dt.timedelta(minutes=9, seconds=59)),
+            ("u2", T0 + dt.timedelta(minutes=8)), (None, T0 + dt.timedelta(hours=1)), ("u9", None)]
+    df = spark.createDataFrame(rows, "user_id string, timestamp timestamp")
+    r = metrics.latest_active_users(df).collect()
+    assert [(x.window_start, x.active_users) for x in r] == [(T0 + dt.timedelta(minutes=5), 2)]
+    exact = metrics.active_users(df).orderBy(F.desc("window_start")).first()
+    assert (exact.window_start, exact.active_users) == (r[0].window_start, r[0].active_users)
+    empty = spark.createDataFrame([], "user_id string, timestamp timestamp")
+    assert metrics.latest_active_users(empty).count() == 0
