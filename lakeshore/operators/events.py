@@ -17,9 +17,12 @@ def decode_messages(records: DataFrame, keep: list[str] | None = None) -> DataFr
 
     Malformed values give a row of nulls; ``keep`` lists record columns to carry along.
     """
-    payload = parse_event_json(decode_utf8("value")).alias("_msg")
     carried = [F.col(c) for c in (keep or [])]
-    return records.select(*carried, payload).select(*carried, *[F.col(f"_msg.{c}").alias(c) for c in TRANSACTION_FIELDS])
+    # inline() of a one-element array turns the parsed struct into columns through a generator. Filters
+    # on those columns cannot be pushed below a generator, so each message is parsed once, not once
+    # per field a later filter reads (JSON parsing is the dominant cost of every stream job).
+    parsed = F.inline(F.array(parse_event_json(decode_utf8("value"))))
+    return records.select(*carried, parsed).select(*carried, *TRANSACTION_FIELDS)
 
 
 def enrich_events(decoded: DataFrame, limit: float = 3000.0) -> DataFrame:

@@ -113,18 +113,21 @@ def anomalies_by_region(rows: DataFrame) -> DataFrame:
 def latest_active_users(rows: DataFrame, span_seconds: int = 300) -> DataFrame:
     """Distinct users in the latest event-time window: one row (window_start, active_users).
 
-    The latest event time is a global maximum read as a scalar subquery, so
-    only the rows of that one window are counted, not every window.
+    The latest event time is one global maximum (a single value, partially
+    aggregated in every task); only the rows of that one window are then
+    counted, not every window. No row when there are no timed events.
     """
     timed = rows.filter(F.col("timestamp").isNotNull() & F.col("user_id").isNotNull())
-    latest = timed.agg(F.max(F.unix_micros("timestamp")).alias("t")).scalar()
+    latest = timed.agg(F.max(F.unix_micros("timestamp")).alias("t")).first()["t"]
+    schema = "window_start timestamp, active_users long"
+    if latest is None:
+        return rows.sparkSession.createDataFrame([], schema)
     span_us = span_seconds * 1_000_000
-    start_us = F.floor(latest / F.lit(span_us)) * F.lit(span_us)
-    in_window = (F.unix_micros("timestamp") >= start_us) & (F.unix_micros("timestamp") < start_us + F.lit(span_us))
-    return (timed.filter(in_window)
-            .agg(F.timestamp_micros(F.max(start_us).cast("long")).alias("window_start"),
-                 F.countDistinct("user_id").alias("active_users"))
-            .filter(F.col("window_start").isNotNull()))
+    start_us = latest // span_us * span_us
+    micros = F.unix_micros("timestamp")
+    in_window = (micros >= F.lit(start_us)) & (micros < F.lit(start_us + span_us))
+    return timed.filter(in_window).agg(F.timestamp_micros(F.lit(start_us)).alias("window_start"),
+                                       F.countDistinct("user_id").alias("active_users"))
 
 
 def health_snapshot(events: DataFrame, log: DataFrame, offsets: DataFrame, span_seconds: int = 300) -> DataFrame:
