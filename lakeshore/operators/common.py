@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshore.session import shared_dir
+
 DEFAULT_SALT_BUCKETS = 32
 
 
@@ -39,10 +41,7 @@ def with_global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank")
     offset of every partition. The sorted rows are checkpointed first so both
     uses see the same partitioning.
     """
-    spark = df.sparkSession
-    from lakeshore.session import shared_dir
-
-    shared_dir(spark)
+    shared_dir(df.sparkSession)
     ordered = df.orderBy(*order).withColumn("_pid", F.spark_partition_id())
     ordered = ordered.withColumn("_local", F.monotonically_increasing_id()).checkpoint(eager=True)
     counts = ordered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_local").alias("_first"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshore.operators.common import with_global_rank
@@ -125,7 +125,6 @@ def top_spenders(profiles: DataFrame, k: int = 3) -> DataFrame:
     """
     best = profiles.orderBy(F.desc("lifetime_value"), F.asc("user_id")).limit(k)
     # At most k rows remain, so ranking them in one place is bounded.
-    from pyspark.sql import Window
     w = Window.orderBy(F.desc("lifetime_value"), F.asc("user_id"))
     return best.select(F.row_number().over(w).cast("int").alias("rank"), "user_id", "lifetime_value",
                        "total_orders")

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore.operators import events as ev
 from lakeshore.operators import market
+from lakeshore.plans.tables import mirror_table, publish_messages
+from lakeshore.plans.transactions import silver
 from lakeshore.session import run_dir, use_utc
 from lakeshore.sources.broker import broker_records, broker_stream
 from lakeshore.sources.tables import read_table_stream
@@ -90,8 +92,6 @@ def run_mirror_table(spark: SparkSession, root: str) -> DataFrame:
     """Build the stream table, then mirror it to a second location and return the copy."""
     out = run_dir(spark, "mirror_table")
     finish(jobs.ingest_stream(_records(spark, root), f"{out}/table", f"{out}/checkpoint", available_now=True))
-    from lakeshore.plans.tables import mirror_table
-
     mirror_table(spark, f"{out}/table", f"{out}/copy", ["event_date", EPOCH_COLUMN])
     return jobs.read_stream_table(spark, f"{out}/copy")
 
@@ -116,9 +116,6 @@ def run_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
 
 def run_publish_events(spark: SparkSession, root: str) -> DataFrame:
     """Cleaned transactions as topic messages, published to a message folder and read back."""
-    from lakeshore.plans.transactions import silver
-    from lakeshore.plans.tables import publish_messages
-
     out = run_dir(spark, "publish_events")
     messages = ev.to_event_messages(silver(spark, root))
     publish_messages(messages, folder=f"{out}/messages")
