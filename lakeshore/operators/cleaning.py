@@ -93,8 +93,27 @@ def validated_transactions(landed: DataFrame) -> DataFrame:
 
 
 def clean_transactions(landed: DataFrame, k: float = 3.0) -> DataFrame:
-    """Silver transactions: one valid, typed, dated row per event id, flagged by a k-sigma rule."""
-    return validated_transactions(landed).transform(flag_sigma, "amount", k).select(*SILVER_COLUMNS)
+    """Silver transactions: one valid, typed, dated row per event id, flagged by a k-sigma rule.
+
+    Silver columns missing from ``landed`` (see :func:`landed_columns_for`) are left out.
+    """
+    flagged = validated_transactions(landed).transform(flag_sigma, "amount", k)
+    return flagged.select(*[c for c in SILVER_COLUMNS if c in flagged.columns])
+
+
+# Landed columns every cleaning step reads: the dedupe order, the required fields and the amount.
+CLEANING_INPUTS = ["id", "user_id", "amount", "timestamp", "source_file", "line_no"]
+
+
+def landed_columns_for(silver_columns: list[str]) -> list[str]:
+    """Landed columns to keep so that cleaning yields ``silver_columns``.
+
+    Deduplication carries every column it is given through its shuffle, and
+    the optimizer cannot prune inside that aggregate, so narrowing the input
+    first is what keeps unused text out of the shuffle.
+    """
+    extra = [c for c in silver_columns if c in TRANSACTION_FIELDS and c not in CLEANING_INPUTS]
+    return [c for c in LANDED_COLUMNS if c in CLEANING_INPUTS or c in extra]
 
 
 def reject_reasons(landed: DataFrame, kept: DataFrame | None = None) -> DataFrame:

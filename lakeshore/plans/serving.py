@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lakeshore.operators import serving, transactions
 from lakeshore.operators.transactions import DAILY_KEYS
-from lakeshore.plans.transactions import silver
+from lakeshore.plans.transactions import DAILY_INPUTS, PROFILE_INPUTS, silver
 from lakeshore.session import run_dir, shared_dir
 from lakeshore.sources.tables import read_table
 
@@ -50,18 +50,19 @@ def load_profiles(spark: SparkSession, profiles: DataFrame, out: str, updated_at
 
 
 def run_serving_load_daily(spark: SparkSession, root: str) -> DataFrame:
-    return load_daily(spark, transactions.daily_events(silver(spark, root)), run_dir(spark, "serving_load_daily"))
+    return load_daily(spark, transactions.daily_events(silver(spark, root, DAILY_INPUTS)),
+                      run_dir(spark, "serving_load_daily"))
 
 
 def run_serving_load_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return load_profiles(spark, transactions.user_profiles(silver(spark, root)),
+    return load_profiles(spark, transactions.user_profiles(silver(spark, root, PROFILE_INPUTS)),
                          run_dir(spark, "serving_load_profiles"))
 
 
 def run_upsert_user_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Merge this run's profiles into the stored profile table, written to a new location."""
     out = run_dir(spark, "upsert_user_profiles")
-    updates = load_profiles(spark, transactions.user_profiles(silver(spark, root)), f"{out}/load")
+    updates = load_profiles(spark, transactions.user_profiles(silver(spark, root, PROFILE_INPUTS)), f"{out}/load")
     target = read_table(spark, root, "profile_store")
     merged = serving.upsert_by_key(target, updates, ["user_id"])
     merged.write.mode("overwrite").parquet(f"{out}/profiles")
@@ -69,7 +70,7 @@ def run_upsert_user_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_serving_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
-    rows = silver(spark, root)
+    rows = silver(spark, root, DAILY_INPUTS + PROFILE_INPUTS)
     daily = transactions.daily_events(rows)
     users = transactions.user_profiles(rows)
     return (serving.constraint_violations(daily, "daily_events", DAILY_KEYS, ["region", "category"],

@@ -17,8 +17,18 @@ def landed(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "txn_landed")
 
 
-def silver(spark: SparkSession, root: str) -> DataFrame:
-    return cleaning.clean_transactions(landed(spark, root))
+def silver(spark: SparkSession, root: str, columns: list[str] | None = None) -> DataFrame:
+    """Silver transactions over the stored landed table; ``columns`` narrows what the dedupe shuffle carries."""
+    rows = landed(spark, root)
+    if columns:
+        rows = rows.select(*cleaning.landed_columns_for(columns))
+    return cleaning.clean_transactions(rows)
+
+
+# Silver columns the gold tables read.
+DAILY_INPUTS = ["event_date", "region", "category", "amount", "user_id", "is_anomaly"]
+PURCHASE_INPUTS = DAILY_INPUTS + ["event_type"]
+PROFILE_INPUTS = ["user_id", "amount", "timestamp"]
 
 
 def write_silver(spark: SparkSession, root: str, out: str, processed_at: datetime | None = None) -> DataFrame:
@@ -72,11 +82,12 @@ def run_derive_event_dates(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_flag_large_amounts(spark: SparkSession, root: str, limit: float = 3000.0) -> DataFrame:
-    return cleaning.flag_threshold(silver(spark, root), "amount", limit, "is_large").select("id", "amount", "is_large")
+    flagged = cleaning.flag_threshold(silver(spark, root, ["id", "amount"]), "amount", limit, "is_large")
+    return flagged.select("id", "amount", "is_large")
 
 
 def run_flag_amount_outliers(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
-    rows = cleaning.validated_transactions(landed(spark, root))
+    rows = cleaning.validated_transactions(landed(spark, root).select(*cleaning.CLEANING_INPUTS))
     return cleaning.flag_sigma(rows, "amount", k).select("id", "amount", "is_anomaly")
 
 
@@ -85,44 +96,45 @@ def run_filter_purchases(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_daily_events(spark: SparkSession, root: str) -> DataFrame:
-    return transactions.daily_events(silver(spark, root))
+    return transactions.daily_events(silver(spark, root, DAILY_INPUTS))
 
 
 def run_daily_purchases(spark: SparkSession, root: str) -> DataFrame:
-    return transactions.daily_purchases(silver(spark, root))
+    return transactions.daily_purchases(silver(spark, root, PURCHASE_INPUTS))
 
 
 def run_approx_daily_unique_users(spark: SparkSession, root: str) -> DataFrame:
-    return transactions.approx_daily_unique_users(silver(spark, root))
+    return transactions.approx_daily_unique_users(silver(spark, root, DAILY_INPUTS))
 
 
 def run_user_profiles(spark: SparkSession, root: str) -> DataFrame:
-    return transactions.user_profiles(silver(spark, root))
+    return transactions.user_profiles(silver(spark, root, PROFILE_INPUTS))
 
 
 def run_flag_churned_users(spark: SparkSession, root: str) -> DataFrame:
-    return (transactions.flag_churn(transactions.user_profiles(silver(spark, root)))
+    return (transactions.flag_churn(transactions.user_profiles(silver(spark, root, PROFILE_INPUTS)))
             .select("user_id", "last_seen", "days_since_last", "is_churned"))
 
 
 def run_churn_summary(spark: SparkSession, root: str) -> DataFrame:
-    return transactions.churn_summary(transactions.flag_churn(transactions.user_profiles(silver(spark, root))))
+    profiles = transactions.user_profiles(silver(spark, root, PROFILE_INPUTS))
+    return transactions.churn_summary(transactions.flag_churn(profiles))
 
 
 def run_revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
-    return transactions.revenue_by_region(transactions.daily_purchases(silver(spark, root)))
+    return transactions.revenue_by_region(transactions.daily_purchases(silver(spark, root, PURCHASE_INPUTS)))
 
 
 def run_revenue_summary(spark: SparkSession, root: str) -> DataFrame:
-    return transactions.revenue_summary(transactions.daily_events(silver(spark, root)))
+    return transactions.revenue_summary(transactions.daily_events(silver(spark, root, DAILY_INPUTS)))
 
 
 def run_revenue_summary_weighted(spark: SparkSession, root: str) -> DataFrame:
-    return transactions.revenue_summary_weighted(transactions.daily_events(silver(spark, root)))
+    return transactions.revenue_summary_weighted(transactions.daily_events(silver(spark, root, DAILY_INPUTS)))
 
 
 def run_top_spenders(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    return transactions.top_spenders(transactions.user_profiles(silver(spark, root)), k)
+    return transactions.top_spenders(transactions.user_profiles(silver(spark, root, PROFILE_INPUTS)), k)
 
 
 def run_layer_counts(spark: SparkSession, root: str) -> DataFrame:

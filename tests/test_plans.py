@@ -49,3 +49,13 @@ def test_topic_filter_reaches_the_scan(spark, folder):
 
 def test_snapshot_statistics_broadcast_under_the_bound(spark, folder):
     assert "BroadcastHashJoin" in plan_text(mk.silver(spark, folder))
+
+
+def test_narrow_queries_keep_unused_text_out_of_the_dedupe_shuffle(spark, folder):
+    def read_schema(df):
+        return [line for line in plan_text(df).splitlines() if "ReadSchema" in line][0]
+
+    flags = read_schema(tx.run_flag_large_amounts(spark, folder))
+    assert "category" not in flags and "region" not in flags and "event_type" not in flags
+    daily = read_schema(tx.run_daily_events(spark, folder))
+    assert "region" in daily and "event_type" not in daily
