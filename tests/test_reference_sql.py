@@ -227,3 +227,17 @@ def test_record_text_is_the_utf8_decoding_of_each_value(spark, folder):
             zip(*(table.column(c).to_pylist() for c in ("partition", "offset", "value")))}
     got = {(r.partition, r.offset): r.value_text for r in st.run_read_event_stream(spark, folder).collect()}
     assert got == want
+
+
+def test_results_do_not_depend_on_partitioning(spark, folder):
+    from lakeshore.operators import cleaning, market, transactions
+    from lakeshore.sources.tables import read_table
+
+    landed = read_table(spark, folder, "txn_landed")
+    feed = read_table(spark, folder, "market_feed")
+    one = transactions.daily_events(cleaning.clean_transactions(landed.repartition(1)))
+    many = transactions.daily_events(cleaning.clean_transactions(landed.repartition(13, "line_no")))
+    assert_same_rows(one.toPandas(), many.toPandas())
+    silver_one = market.market_silver(feed.repartition(1))
+    silver_many = market.market_silver(feed.repartition(9, "id"))
+    assert_same_rows(market.top_gainers(silver_one).toPandas(), market.top_gainers(silver_many).toPandas())
