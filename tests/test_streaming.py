@@ -143,3 +143,33 @@ def test_restart_after_a_crash_mid_epoch_writes_no_duplicates(spark, scratch, mo
     got = jobs.read_stream_table(spark, table)
     assert got.count() == len(records)
     assert got.select("id").distinct().count() == len(records)
+
+
+def test_market_refresh_stream_equals_batch_silver(spark, scratch):
+    from lakeshore.operators import market as market_ops
+    from lakeshore.schemas import MARKET_FEED_SCHEMA
+    from lakeshore.sources.tables import read_table_stream
+
+    at = dt.datetime(2026, 1, 2, 12, 0)
+
+    def asset(snap, i, change, volume=1e7):
+        return (snap, at + dt.timedelta(minutes=snap), f"coin-{i}", f"c{i}", f"Coin {i}", 1.0 + i, 10.0 ** (7 + i % 5),
+                volume, change, 0.0, 2.0, 0.5)
+
+    snapshots = {s: [asset(s, i, float((i * 7 + s) % 11 - 5), 1e9 if i == 3 and s == 2 else 1e7)
+                     for i in range(12)] for s in (1, 2, 3)}
+    inbox = os.path.join(scratch, "feed")
+    os.makedirs(inbox)
+    for s, rows in snapshots.items():
+        staging = os.path.join(scratch, f"staging-{s}")
+        spark.createDataFrame(rows, MARKET_FEED_SCHEMA).coalesce(1).write.parquet(staging)
+        part = next(f for f in os.listdir(staging) if f.endswith(".parquet"))
+        os.rename(os.path.join(staging, part), os.path.join(inbox, f"snapshot-{s}.parquet"))
+    out = os.path.join(scratch, "silver")
+    stream = read_table_stream(spark, scratch, "market_feed", max_files_per_trigger=1, folder=inbox)
+    finish(jobs.market_refresh_stream(stream, out, os.path.join(scratch, "ckpt"), available_now=True))
+    got = read_epoch_table(spark, out).select(*market_ops.SILVER_COLUMNS)
+    everything = [r for rows in snapshots.values() for r in rows]
+    want = market_ops.market_silver(spark.createDataFrame(everything, MARKET_FEED_SCHEMA))
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    assert spark.read.parquet(out).select(EPOCH_COLUMN).distinct().count() == 3
