@@ -108,3 +108,12 @@ def test_report_has_one_row_per_snapshot(spark):
     assert first.silver.rows_out == 12 and len(first.gold.top_gainers) == 5
     assert [t.category for t in first.gold.by_tier] == ["Large Cap", "Mid Cap", "Small Cap", "Micro Cap"]
     assert len(first.analyst.caution) == 3
+
+
+def test_snapshot_top_ranks_null_caps_last_and_ignores_null_ids(spark):
+    rows = [feed_row(1, "bbb", cap=None), feed_row(1, "aaa", cap=5e9), feed_row(1, "ccc", cap=5e9),
+            (1, AT, None, "nul", "Null", 1.0, 9e12, 1.0, 1.0, 1.0, 1.0, 1.0), feed_row(1, "ddd", cap=7e9),
+            feed_row(2, "zzz", cap=1.0)]
+    got = [(r.snapshot_id, r.rank, r.id, r.symbol) for r in market.snapshot_top(spark.createDataFrame(rows, FEED), 3)
+           .orderBy("snapshot_id", "rank").collect()]
+    assert got == [(1, 1, "ddd", "ddd"), (1, 2, "aaa", "aaa"), (1, 3, "ccc", "ccc"), (2, 1, "zzz", "zzz")]

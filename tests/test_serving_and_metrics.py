@@ -121,3 +121,30 @@ def test_latest_active_users_counts_only_the_last_window(spark):
     assert (exact.window_start, exact.active_users) == (r[0].window_start, r[0].active_users)
     empty = spark.createDataFrame([], "user_id string, timestamp timestamp")
     assert metrics.latest_active_users(empty).count() == 0
+
+
+def test_late_arrivals_by_event_and_arrival_date(spark):
+    from lakeshore.operators.events import late_arrivals
+
+    rows = [(dt.date(2026, 1, 3), dt.datetime(2026, 1, 3, 23, 0), dt.datetime(2026, 1, 4, 1, 0)),
+            (dt.date(2026, 1, 3), dt.datetime(2026, 1, 3, 22, 0), dt.datetime(2026, 1, 4, 0, 30)),
+            (dt.date(2026, 1, 3), dt.datetime(2026, 1, 3, 10, 0), dt.datetime(2026, 1, 3, 23, 59)),
+            (None, None, dt.datetime(2026, 1, 9))]
+    df = spark.createDataFrame(rows, "event_date date, timestamp timestamp, broker_ts timestamp")
+    got = [tuple(r) for r in late_arrivals(df).collect()]
+    assert got == [(dt.date(2026, 1, 3), dt.date(2026, 1, 4), 2, 9000.0)]
+
+
+def test_event_messages_keep_nulls_as_json_null(spark):
+    import json
+
+    from lakeshore.operators.events import to_event_messages
+
+    silver = spark.createDataFrame([("e1", None, "food", "us-east", 12.5, "purchase", dt.datetime(2026, 1, 1, 0, 0, 1)),
+                                    ("e2", "u", None, None, 3.0, None, None)],
+                                   "id string, user_id string, category string, region string, amount double, "
+                                   "event_type string, timestamp timestamp")
+    values = {r.id: json.loads(r.value) for r in to_event_messages(silver).collect()}
+    assert values["e1"] == {"id": "e1", "user_id": None, "category": "food", "region": "us-east", "amount": 12.5,
+                            "event_type": "purchase", "timestamp": "2026-01-01T00:00:01.000000"}
+    assert values["e2"]["timestamp"] is None and set(values["e2"]) == set(values["e1"])
