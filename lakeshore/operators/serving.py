@@ -21,17 +21,6 @@ MONEY_4 = T.DecimalType(18, 4)
 # Largest magnitude that fits 16 digits before the decimal point.
 MONEY_LIMIT = 10 ** 16
 
-DAILY_SERVING_COLUMNS = DAILY_KEYS + ["total_events", "total_revenue", "avg_order", "unique_users",
-                                      "anomaly_count", "loaded_at"]
-PROFILE_SERVING_COLUMNS = ["user_id", "total_orders", "lifetime_value", "avg_order", "last_seen", "is_churned",
-                           "updated_at"]
-
-
-def _money(col: str, dtype: T.DecimalType) -> Column:
-    # The double's shortest decimal text is rounded half away from zero (as a float-to-numeric
-    # conversion in the serving database does); overflow gives null rather than an error.
-    return F.col(col).try_cast(dtype)
-
 
 def _too_long(cols: list[str]) -> Column:
     cond = F.lit(False)
@@ -47,14 +36,52 @@ def _null_key(cols: list[str]) -> Column:
     return cond
 
 
+# Serving table layouts: column types, and the default for a column the input lacks
+# ("now" is the load time of the run).
+DAILY_SERVING_SCHEMA = T.StructType([
+    T.StructField("event_date", T.DateType()), T.StructField("region", T.StringType()),
+    T.StructField("category", T.StringType()), T.StructField("total_events", T.LongType()),
+    T.StructField("total_revenue", MONEY_2), T.StructField("avg_order", MONEY_4),
+    T.StructField("unique_users", T.LongType()), T.StructField("anomaly_count", T.LongType()),
+    T.StructField("loaded_at", T.TimestampType()),
+])
+DAILY_SERVING_DEFAULTS = {"total_events": 0, "total_revenue": 0, "avg_order": 0, "unique_users": 0,
+                          "anomaly_count": 0, "loaded_at": "now"}
+PROFILE_SERVING_SCHEMA = T.StructType([
+    T.StructField("user_id", T.StringType()), T.StructField("total_orders", T.LongType()),
+    T.StructField("lifetime_value", MONEY_2), T.StructField("avg_order", MONEY_4),
+    T.StructField("last_seen", T.TimestampType()), T.StructField("is_churned", T.BooleanType()),
+    T.StructField("updated_at", T.TimestampType()),
+])
+PROFILE_SERVING_DEFAULTS = {"total_orders": 0, "lifetime_value": 0, "avg_order": 0, "is_churned": False,
+                            "updated_at": "now"}
+
+
+def conform_serving(df: DataFrame, schema: T.StructType, defaults: dict, now: datetime,
+                    stamp: tuple[str, ...] = ()) -> DataFrame:
+    """Shape rows for a serving table: its columns in order, cast to its types, defaults where absent.
+
+    Decimal columns round the value's decimal text half away from zero;
+    columns named in ``stamp`` always get the load time ``now``.
+    """
+    cols = []
+    for field in schema.fields:
+        if field.name in stamp or (field.name not in df.columns and defaults.get(field.name) == "now"):
+            value = F.lit(now).cast(T.TimestampType())
+        elif field.name in df.columns:
+            value = F.col(field.name).try_cast(field.dataType)
+        else:
+            value = F.lit(defaults.get(field.name)).cast(field.dataType)
+        cols.append(value.alias(field.name))
+    return df.select(*cols)
+
+
 def conform_daily(daily: DataFrame, loaded_at: datetime) -> tuple[DataFrame, DataFrame]:
     """Split daily gold rows into serving rows and rejected rows (null key or over-long text)."""
     rejected_if = _null_key(DAILY_KEYS) | _too_long(["region", "category"])
     marked = daily.withColumn("_reject", rejected_if)
-    loadable = marked.filter(~F.col("_reject")).select(
-        *DAILY_KEYS, "total_events", _money("total_revenue", MONEY_2).alias("total_revenue"),
-        _money("avg_order", MONEY_4).alias("avg_order"), "unique_users", "anomaly_count",
-        F.lit(loaded_at).cast("timestamp").alias("loaded_at"))
+    loadable = conform_serving(marked.filter(~F.col("_reject")), DAILY_SERVING_SCHEMA, DAILY_SERVING_DEFAULTS,
+                               loaded_at, stamp=("loaded_at",))
     reason = F.when(_null_key(DAILY_KEYS), "null_key").otherwise("over_length")
     rejected = marked.filter(F.col("_reject")).drop("_reject").withColumn("reason", reason)
     return loadable, rejected
@@ -63,10 +90,8 @@ def conform_daily(daily: DataFrame, loaded_at: datetime) -> tuple[DataFrame, Dat
 def conform_profiles(flagged: DataFrame, updated_at: datetime) -> tuple[DataFrame, DataFrame]:
     """Split churn-flagged profiles into serving rows and rejected rows (user_id over 64 characters)."""
     marked = flagged.withColumn("_reject", _too_long(["user_id"]))
-    loadable = marked.filter(~F.col("_reject")).select(
-        "user_id", "total_orders", _money("lifetime_value", MONEY_2).alias("lifetime_value"),
-        _money("avg_order", MONEY_4).alias("avg_order"), "last_seen", "is_churned",
-        F.lit(updated_at).cast("timestamp").alias("updated_at"))
+    loadable = conform_serving(marked.filter(~F.col("_reject")), PROFILE_SERVING_SCHEMA, PROFILE_SERVING_DEFAULTS,
+                               updated_at, stamp=("updated_at",))
     rejected = marked.filter(F.col("_reject")).drop("_reject").withColumn("reason", F.lit("over_length"))
     return loadable, rejected
 

@@ -148,3 +148,11 @@ def test_event_messages_keep_nulls_as_json_null(spark):
     assert values["e1"] == {"id": "e1", "user_id": None, "category": "food", "region": "us-east", "amount": 12.5,
                             "event_type": "purchase", "timestamp": "2026-01-01T00:00:01.000000"}
     assert values["e2"]["timestamp"] is None and set(values["e2"]) == set(values["e1"])
+
+
+def test_conform_serving_fills_absent_columns(spark):
+    at = dt.datetime(2026, 2, 1, 6, 0)
+    partial = spark.createDataFrame([("u1", 2.675)], "user_id string, lifetime_value double")
+    row = serving.conform_serving(partial, serving.PROFILE_SERVING_SCHEMA, serving.PROFILE_SERVING_DEFAULTS,
+                                  at).first()
+    assert tuple(row) == ("u1", 0, Decimal("2.68"), Decimal("0.0000"), None, False, at)
