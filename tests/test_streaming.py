@@ -173,3 +173,17 @@ def test_market_refresh_stream_equals_batch_silver(spark, scratch):
     want = market_ops.market_silver(spark.createDataFrame(everything, MARKET_FEED_SCHEMA))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
     assert spark.read.parquet(out).select(EPOCH_COLUMN).distinct().count() == 3
+
+
+def test_running_counts_continue_across_a_restart(spark, scratch):
+    records = [message(i, region=["us-east", None][i % 2], amount=[10.0, 5000.0][i % 3 == 0]) for i in range(20)]
+    inbox = os.path.join(scratch, "inbox")
+    counts, ckpt = os.path.join(scratch, "counts"), os.path.join(scratch, "ckpt")
+    land_records(spark, inbox, "p1", records[:12])
+    finish(jobs.running_counts(records_in(spark, inbox), "anomalies_by_region", counts, ckpt, available_now=True))
+    land_records(spark, inbox, "p2", records[12:])
+    finish(jobs.running_counts(records_in(spark, inbox), "anomalies_by_region", counts, ckpt, available_now=True))
+    finish(jobs.running_counts(records_in(spark, inbox), "anomalies_by_region", counts, ckpt, available_now=True))
+    got = {r.region: r.anomalies for r in spark.read.parquet(counts).collect()}
+    want = {r.region: r.anomalies for r in metrics.anomalies_by_region(batch_rows(spark, records)).collect()}
+    assert got == want and sum(got.values()) == 7
