@@ -22,29 +22,35 @@ def silver(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_assign_cap_tiers(spark: SparkSession, root: str) -> DataFrame:
+    """Every feed row with its capitalisation tier from fixed bounds (a null cap is the smallest tier)."""
     return feed(spark, root).select("snapshot_id", "id", "market_cap",
                                     market.cap_tier("market_cap").alias("category"))
 
 
 def run_label_price_direction(spark: SparkSession, root: str) -> DataFrame:
+    """Every feed row labelled bullish (24 h change >= 0, missing as 0) or bearish."""
     change = F.coalesce(F.col("price_change_percentage_24h"), F.lit(0.0))
     return feed(spark, root).select("snapshot_id", "id", change.alias("price_change_24h"),
                                     market.direction_label(change).alias("event_type"))
 
 
 def run_normalize_market_feed(spark: SparkSession, root: str) -> DataFrame:
+    """Every feed row renamed, symbol upper-cased, missing numbers as 0, with tier, direction and time."""
     return market.normalize_feed(feed(spark, root))
 
 
 def run_market_snapshot_top100(spark: SparkSession, root: str, top: int = 100) -> DataFrame:
+    """Per fetch, the largest assets by market cap (nulls last, ties by id) as the feed sent them."""
     return market.snapshot_top(feed(spark, root), top)
 
 
 def run_score_price_moves(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot, each asset's 24 h change z-score and whether it lies beyond two deviations."""
     return silver(spark, root).select("snapshot_id", "id", "price_change_24h", "z_score", "is_anomaly")
 
 
 def run_flag_volume_spikes(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot, assets whose 24 h volume is more than three deviations above the mean."""
     return silver(spark, root).select("snapshot_id", "id", "volume_24h", "volume_spike")
 
 
@@ -76,47 +82,58 @@ def run_bronze_profile(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_silver_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot, what cleaning kept and flagged, with the mean change and sentiment."""
     return market.silver_quality(feed(spark, root), silver(spark, root))
 
 
 def run_tier_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot and tier: cap and volume in billions, coin count, mean change, anomalies."""
     return market.tier_summary(silver(spark, root))
 
 
 def run_market_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot: cap and volume in billions, rising, falling and total coins."""
     return market.market_totals(silver(spark, root))
 
 
 def run_market_mood(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot with assets: mood band of the rounded mean change and a sentence with coin counts."""
     rows = silver(spark, root)
     return market.market_mood(market.silver_quality(feed(spark, root), rows), market.market_totals(rows))
 
 
 def run_volatility_warning(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot: high volatility when many price anomalies or several volume spikes occur."""
     return market.volatility_warning(market.silver_quality(feed(spark, root), silver(spark, root)))
 
 
 def run_top_gainers(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot, the five assets with the largest 24 h change."""
     return market.top_gainers(silver(spark, root))
 
 
 def run_top_losers(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot, the five assets with the smallest 24 h change."""
     return market.top_losers(silver(spark, root))
 
 
 def run_momentum_picks(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot, up to three large or mid cap assets with the strongest positive change."""
     return market.momentum_picks(silver(spark, root))
 
 
 def run_trade_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot, up to three flagged assets with the highest signed change and a note."""
     return market.trade_alerts(silver(spark, root))
 
 
 def run_caution_list(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot, the three worst movers with a note on how serious the drop is."""
     return market.caution_list(market.top_losers(silver(spark, root)))
 
 
 def run_snapshot_preview(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot, the first five merged assets in feed order."""
     return market.snapshot_preview(feed(spark, root))
 
 
@@ -188,4 +205,5 @@ def market_report(raw: DataFrame) -> DataFrame:
 
 
 def run_market_report(spark: SparkSession, root: str) -> DataFrame:
+    """One nested analyst report per snapshot."""
     return market_report(feed(spark, root))

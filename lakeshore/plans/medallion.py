@@ -101,6 +101,7 @@ def medallion_run(spark: SparkSession, landed: DataFrame, out: str, as_of: datet
 
 
 def run_medallion(spark: SparkSession, root: str) -> DataFrame:
+    """The medallion run over the stored landed table; returns the gold daily purchases table."""
     result = medallion_run(spark, read_table(spark, root, "txn_landed"), run_dir(spark, "medallion_run"))
     return result.gold_daily
 

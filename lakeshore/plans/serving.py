@@ -50,11 +50,13 @@ def load_profiles(spark: SparkSession, profiles: DataFrame, out: str, updated_at
 
 
 def run_serving_load_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Load the daily gold table into the keyed serving table; returns the loaded rows."""
     return load_daily(spark, transactions.daily_events(silver(spark, root, DAILY_INPUTS)),
                       run_dir(spark, "serving_load_daily"))
 
 
 def run_serving_load_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Load churn-flagged user profiles into the keyed serving table; returns the loaded rows."""
     return load_profiles(spark, transactions.user_profiles(silver(spark, root, PROFILE_INPUTS)),
                          run_dir(spark, "serving_load_profiles"))
 
@@ -70,6 +72,7 @@ def run_upsert_user_profiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_serving_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
+    """Rows of the daily and user gold tables that the keyed serving tables would reject."""
     rows = silver(spark, root, DAILY_INPUTS + PROFILE_INPUTS)
     daily = transactions.daily_events(rows)
     users = transactions.user_profiles(rows)

@@ -27,6 +27,7 @@ def _records(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_read_event_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Stream every broker record with its value as text into a table; returns the table."""
     out = run_dir(spark, "read_event_stream")
     finish(jobs.record_stream_to_table(_records(spark, root), f"{out}/records", f"{out}/checkpoint",
                                        available_now=True))
@@ -34,6 +35,7 @@ def run_read_event_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream broker JSON into the date-partitioned stream table; returns its rows."""
     out = run_dir(spark, "stream_ingest")
     finish(jobs.ingest_stream(_records(spark, root), f"{out}/table", f"{out}/checkpoint", available_now=True))
     return jobs.read_stream_table(spark, f"{out}/table")
@@ -47,6 +49,7 @@ def run_stream_epoch_log(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_events_processed(spark: SparkSession, root: str) -> DataFrame:
+    """Running count of stream events by region and category kept in streaming state."""
     out = run_dir(spark, "events_processed")
     finish(jobs.running_counts(_records(spark, root), "events_processed", f"{out}/counts", f"{out}/checkpoint",
                                available_now=True))
@@ -54,6 +57,7 @@ def run_events_processed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_anomalies_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Running count of over-limit stream events per region kept in streaming state."""
     out = run_dir(spark, "anomalies_by_region")
     finish(jobs.running_counts(_records(spark, root), "anomalies_by_region", f"{out}/counts",
                                f"{out}/checkpoint", available_now=True))
@@ -61,6 +65,7 @@ def run_anomalies_by_region(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_active_users_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct users per window from the stream, emitted once the watermark passes each window."""
     out = run_dir(spark, "active_users_stream")
     finish(jobs.active_users_stream(_records(spark, root), f"{out}/windows", f"{out}/checkpoint",
                                     available_now=True))
@@ -68,12 +73,14 @@ def run_active_users_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_stream_dedupe_by_id(spark: SparkSession, root: str) -> DataFrame:
+    """The stream with repeated sends dropped: one row per event id."""
     out = run_dir(spark, "stream_dedupe_by_id")
     finish(jobs.dedupe_stream(_records(spark, root), f"{out}/unique", f"{out}/checkpoint", available_now=True))
     return spark.read.parquet(f"{out}/unique")
 
 
 def run_stream_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The daily per-region, per-category rollup kept current by the stream."""
     out = run_dir(spark, "stream_daily_rollup")
     finish(jobs.daily_rollup_stream(_records(spark, root), f"{out}/partials", f"{out}/rollup", f"{out}/checkpoint",
                                     available_now=True))
@@ -81,6 +88,7 @@ def run_stream_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_market_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Market silver built snapshot by snapshot from a stream of fetches."""
     use_utc(spark)
     out = run_dir(spark, "market_refresh_stream")
     snapshots = read_table_stream(spark, root, "market_feed")
@@ -97,6 +105,7 @@ def run_mirror_table(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_parse_event_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every broker message decoded into the seven transaction fields (malformed ones as nulls)."""
     use_utc(spark)
     return ev.decode_messages(broker_records(spark, root), keep=["partition", "offset"])
 
@@ -108,6 +117,7 @@ def stream_rows_batch(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_late_arrivals(spark: SparkSession, root: str) -> DataFrame:
+    """Messages that arrived after their event date had ended, by event and arrival date."""
     use_utc(spark)
     records = broker_records(spark, root).withColumnRenamed("timestamp", "broker_ts")
     rows = ev.enrich_events(ev.decode_messages(records, keep=["broker_ts"]))

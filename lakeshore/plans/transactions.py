@@ -60,84 +60,103 @@ def run_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_dedupe(spark: SparkSession, root: str) -> DataFrame:
+    """The first landed copy of every event id, before any validation."""
     return cleaning.dedupe_first_landed(landed(spark, root)).select(*cleaning.LANDED_COLUMNS)
 
 
 def run_drop_incomplete(spark: SparkSession, root: str) -> DataFrame:
+    """Landed rows that have an id, a user id and a timestamp."""
     return cleaning.drop_incomplete(landed(spark, root))
 
 
 def run_coerce_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed row's amount text and the number it reads as (null if unreadable)."""
     return landed(spark, root).select("source_file", "line_no", F.col("amount").alias("amount_text"),
                                       cleaning.parse_amount("amount").alias("amount"))
 
 
 def run_keep_positive(spark: SparkSession, root: str) -> DataFrame:
+    """Landed rows whose amount reads as a number above zero, with the amount as a double."""
     return cleaning.keep_positive(cleaning.coerce_amount(landed(spark, root))).select(*cleaning.LANDED_COLUMNS)
 
 
 def run_derive_event_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed row's parsed event time and UTC date (null when the text does not parse)."""
     return (cleaning.derive_event_date(landed(spark, root), "timestamp", "event_time")
             .select("source_file", "line_no", "event_time", "event_date"))
 
 
 def run_flag_large_amounts(spark: SparkSession, root: str, limit: float = 3000.0) -> DataFrame:
+    """Silver rows with whether the amount is above the fixed limit."""
     flagged = cleaning.flag_threshold(silver(spark, root, ["id", "amount"]), "amount", limit, "is_large")
     return flagged.select("id", "amount", "is_large")
 
 
 def run_flag_amount_outliers(spark: SparkSession, root: str, k: float = 3.0) -> DataFrame:
+    """Validated rows with the two-sided k-sigma outlier flag."""
     rows = cleaning.validated_transactions(landed(spark, root).select(*cleaning.CLEANING_INPUTS))
     return cleaning.flag_sigma(rows, "amount", k).select("id", "amount", "is_anomaly")
 
 
 def run_filter_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Silver rows whose event type is exactly 'purchase'."""
     return transactions.filter_event_type(silver(spark, root), "purchase")
 
 
 def run_daily_events(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue, events, buyers and anomalies per region and category, all event types."""
     return transactions.daily_events(silver(spark, root, DAILY_INPUTS))
 
 
 def run_daily_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Daily revenue, purchases, buyers and anomalies per region and category, purchases only."""
     return transactions.daily_purchases(silver(spark, root, PURCHASE_INPUTS))
 
 
 def run_approx_daily_unique_users(spark: SparkSession, root: str) -> DataFrame:
+    """Daily groups with exact event counts and estimated distinct users."""
     return transactions.approx_daily_unique_users(silver(spark, root, DAILY_INPUTS))
 
 
 def run_user_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: events, lifetime value, mean amount and last activity."""
     return transactions.user_profiles(silver(spark, root, PROFILE_INPUTS))
 
 
 def run_flag_churned_users(spark: SparkSession, root: str) -> DataFrame:
+    """Per user: whole days since last activity and whether the user has churned."""
     return (transactions.flag_churn(transactions.user_profiles(silver(spark, root, PROFILE_INPUTS)))
             .select("user_id", "last_seen", "days_since_last", "is_churned"))
 
 
 def run_churn_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Churned users out of all users with profiles."""
     profiles = transactions.user_profiles(silver(spark, root, PROFILE_INPUTS))
     return transactions.churn_summary(transactions.flag_churn(profiles))
 
 
 def run_revenue_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Purchase revenue per region, ranked largest first."""
     return transactions.revenue_by_region(transactions.daily_purchases(silver(spark, root, PURCHASE_INPUTS)))
 
 
 def run_revenue_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Dashboard summary per region from the daily table, ranked by revenue."""
     return transactions.revenue_summary(transactions.daily_events(silver(spark, root, DAILY_INPUTS)))
 
 
 def run_revenue_summary_weighted(spark: SparkSession, root: str) -> DataFrame:
+    """Per region summary with the event-weighted mean order value."""
     return transactions.revenue_summary_weighted(transactions.daily_events(silver(spark, root, DAILY_INPUTS)))
 
 
 def run_top_spenders(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The users with the highest lifetime value, ranked."""
     return transactions.top_spenders(transactions.user_profiles(silver(spark, root, PROFILE_INPUTS)), k)
 
 
 def run_layer_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows per medallion layer and silver's anomaly count."""
     bronze = landed(spark, root)
     rows = silver(spark, root)
     return transactions.layer_counts(bronze, rows, transactions.daily_purchases(rows),
