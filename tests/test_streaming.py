@@ -187,3 +187,16 @@ def test_running_counts_continue_across_a_restart(spark, scratch):
     got = {r.region: r.anomalies for r in spark.read.parquet(counts).collect()}
     want = {r.region: r.anomalies for r in metrics.anomalies_by_region(batch_rows(spark, records)).collect()}
     assert got == want and sum(got.values()) == 7
+
+
+def test_record_stream_resumes_without_loss_or_repeats(spark, scratch):
+    records = [message(i) for i in range(10)] + [message(50, raw="not json at all")]
+    inbox = os.path.join(scratch, "inbox")
+    out, ckpt = os.path.join(scratch, "records"), os.path.join(scratch, "ckpt")
+    land_records(spark, inbox, "p1", records[:6])
+    finish(jobs.record_stream_to_table(records_in(spark, inbox), out, ckpt, available_now=True))
+    land_records(spark, inbox, "p2", records[6:])
+    finish(jobs.record_stream_to_table(records_in(spark, inbox), out, ckpt, available_now=True))
+    finish(jobs.record_stream_to_table(records_in(spark, inbox), out, ckpt, available_now=True))
+    got = sorted((r.partition, r.offset, r.value_text) for r in spark.read.parquet(out).collect())
+    assert got == sorted((p, o, bytes(v).decode()) for _, p, o, _, v in records)
