@@ -7,6 +7,7 @@ and a batch over the same input give the same rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 
 from lakeshore.operators import events as ev
@@ -25,7 +26,7 @@ from lakeshore.streaming.sinks import (
 
 
 def record_stream_to_table(records: DataFrame, out: str, checkpoint: str, *, processing_time: str | None = None,
-                           available_now: bool = False):
+                           available_now: bool = False) -> StreamingQuery:
     """Every broker record with its value as text, appended exactly once to a Parquet table."""
     writer = (record_text(records).writeStream.format("parquet")
               .option("path", out).option("checkpointLocation", checkpoint).outputMode("append"))
@@ -33,7 +34,8 @@ def record_stream_to_table(records: DataFrame, out: str, checkpoint: str, *, pro
 
 
 def ingest_stream(records: DataFrame, table: str, checkpoint: str, *, limit: float = 3000.0,
-                  processing_time: str | None = "30 seconds", available_now: bool = False, job: str = "stream_ingest"):
+                  processing_time: str | None = "30 seconds", available_now: bool = False,
+                  job: str = "stream_ingest") -> StreamingQuery:
     """Broker JSON to typed, dated, flagged rows appended to a table partitioned by event_date.
 
     Empty micro-batches are skipped, each epoch's partitions are replaced on a
@@ -63,7 +65,7 @@ def epoch_log(spark: SparkSession, table: str) -> DataFrame:
 
 
 def running_counts(records: DataFrame, kind: str, out: str, checkpoint: str, *, limit: float = 3000.0,
-                   processing_time: str | None = None, available_now: bool = False):
+                   processing_time: str | None = None, available_now: bool = False) -> StreamingQuery:
     """Running counters (``events_processed`` or ``anomalies_by_region``) kept in streaming state.
 
     The aggregation state lives in the checkpoint, so a restart continues the
@@ -83,7 +85,7 @@ def running_counts(records: DataFrame, kind: str, out: str, checkpoint: str, *,
 
 def active_users_stream(records: DataFrame, out: str, checkpoint: str, *, span: str = "5 minutes",
                         watermark: str = "10 minutes", processing_time: str | None = None,
-                        available_now: bool = False):
+                        available_now: bool = False) -> StreamingQuery:
     """Distinct users per event-time window, emitted once when the watermark passes the window.
 
     Streams cannot keep exact distinct counts, so two chained windowed
@@ -106,7 +108,7 @@ def active_users_stream(records: DataFrame, out: str, checkpoint: str, *, span:
 
 
 def dedupe_stream(records: DataFrame, out: str, checkpoint: str, *, delay: str = "10 minutes",
-                  processing_time: str | None = None, available_now: bool = False):
+                  processing_time: str | None = None, available_now: bool = False) -> StreamingQuery:
     """One row per event id; repeated sends (same values, seconds apart) are dropped.
 
     Dedup state is kept per id only while the broker-time watermark allows a
@@ -129,7 +131,8 @@ def _with_broker_time(records: DataFrame) -> DataFrame:
 
 
 def daily_rollup_stream(records: DataFrame, partials: str, rollup: str, checkpoint: str, *,
-                        limit: float = 3000.0, processing_time: str | None = None, available_now: bool = False):
+                        limit: float = 3000.0, processing_time: str | None = None,
+                        available_now: bool = False) -> StreamingQuery:
     """Keep a daily (event_date, region, category) rollup current as rows arrive, late ones included.
 
     Each micro-batch is reduced once to partial aggregates per (event_date,
@@ -179,7 +182,7 @@ def read_rollup(spark: SparkSession, rollup: str) -> DataFrame:
 
 
 def market_refresh_stream(snapshots: DataFrame, out: str, checkpoint: str, *, processing_time: str | None = None,
-                          available_now: bool = False):
+                          available_now: bool = False) -> StreamingQuery:
     """Score each market snapshot as it lands and append its silver rows once.
 
     Statistics are computed per snapshot inside the batch (all rows of a
@@ -196,7 +199,7 @@ def market_refresh_stream(snapshots: DataFrame, out: str, checkpoint: str, *, pr
 
 
 def landed_file_stream(files: DataFrame, bronze: str, checkpoint: str, *, source_root: str | None = None,
-                       processing_time: str | None = None, available_now: bool = True):
+                       processing_time: str | None = None, available_now: bool = True) -> StreamingQuery:
     """Land only files not seen before into bronze, across runs, stops and restarts.
 
     The file source records every processed file in the checkpoint, so a later
