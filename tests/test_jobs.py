@@ -105,3 +105,13 @@ def test_command_line_batch_etl(spark, scratch, capsys):
                  "--out", os.path.join(scratch, "gold")]) == 0
     summary = json.loads(capsys.readouterr().out.strip().splitlines()[-1])
     assert summary["daily_rows"] == spark.read.parquet(os.path.join(scratch, "gold", "daily")).count()
+
+
+def test_command_line_market_silver(spark, scratch, data_root, capsys):
+    from lakeshore.__main__ import main
+
+    out = os.path.join(scratch, "market_silver")
+    assert main(["market-silver", "--tables", os.path.join(data_root, "sf0.001"), "--out", out]) == 0
+    written = spark.read.parquet(out)
+    assert "snapshot_date" in written.columns and written.count() > 0
+    assert written.select("snapshot_id", "id").distinct().count() == written.count()
