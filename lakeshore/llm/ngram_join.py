@@ -33,6 +33,8 @@ NGRAM_WORDS = 5
 SIMILAR_PERCENT = 75
 # Fragments in which a pair's overlap is counted; a long document's set is cut into as many pieces.
 OVERLAP_FRAGMENTS = 8
+# Turns that join groups cheaply before all remaining candidates are compared; they change the work, not the result.
+LEADER_TURNS = 4
 
 _OWNERS = {"nodes": np.int64, "sizes": np.int32}
 
@@ -163,45 +165,77 @@ def _openings(sets: DataFrame, percent: int) -> DataFrame:
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes that are similar enough: overlaps are counted by fragment and summed."""
     shift = 64 - (OVERLAP_FRAGMENTS - 1).bit_length()
-    fragments = F.transform(F.sequence(F.lit(0), F.lit(OVERLAP_FRAGMENTS - 1)), lambda f: F.filter(
-        "grams", lambda g: F.shiftrightunsigned(g, shift) == f.cast("long")))
-    cut = sets.select("node", "n", F.posexplode(fragments).alias("fragment", "part"))
-    left = cut.select(F.col("node").alias("a"), F.col("n").alias("n_a"), "fragment", F.col("part").alias("part_a"))
-    right = cut.select(F.col("node").alias("b"), F.col("n").alias("n_b"), "fragment", F.col("part").alias("part_b"))
-    partial = (pairs.join(left, "a").join(right, ["b", "fragment"])
-               .select("a", "b", "n_a", "n_b", F.size(F.array_intersect("part_a", "part_b")).alias("shared")))
-    return (partial.groupBy("a", "b").agg(F.sum("shared").alias("shared"), F.first("n_a").alias("n_a"), F.first("n_b").alias("n_b"))
-            .filter(F.expr(f"(100 + {percent}) * shared >= {percent} * (n_a + n_b)")).select("a", "b"))
+    cut = sets.select("node", "n", F.transform(F.sequence(F.lit(0), F.lit(OVERLAP_FRAGMENTS - 1)), lambda f: F.filter(
+        "grams", lambda g: F.shiftrightunsigned(g, shift) == f.cast("long"))).alias("parts"))
+    left, right = (cut.select(F.col("node").alias(x), F.col("n").alias(f"n_{x}"), F.col("parts").alias(f"parts_{x}")) for x in "ab")
+    partial = F.zip_with("parts_a", "parts_b", lambda x, y: F.size(F.array_intersect(x, y)))
+    shared = F.aggregate(partial, F.lit(0), lambda total, x: total + x)
+    return (pairs.join(left, "a").join(right, "b").withColumn("shared", shared)
+            .filter(f"(100 + {percent}) * shared >= {percent} * (n_a + n_b)").select("a", "b"))
+
+
+def _placed(openings: DataFrame, known: DataFrame | None) -> DataFrame:
+    """The openings with the component that each set is known to belong to; at first its own."""
+    if known is None:
+        return openings.withColumn("component", F.col("node"))
+    return openings.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
+def _leaders(placed: DataFrame, turn: int, percent: int) -> DataFrame:
+    """Candidate pairs of each set with leaders from another component.
+
+    Every n-gram names one leader among the sets that open with it: a member,
+    picked anew each turn, of the component with most of them. So the few that
+    stand apart are compared with the many, never the other way round. In the
+    first turn a set takes only the leader that most of its n-grams name.
+    """
+    here = F.struct(F.xxhash64("node", F.lit(turn)).alias("by"), "node", "n")
+    parts = placed.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("k"), F.min(here).alias("member"))
+    lead = parts.groupBy("gram").agg(F.max(F.struct("k", "component", "member")).alias("lead"))
+    named = (placed.join(lead, "gram").filter("component <> lead.component")
+             .filter(f"100 * least(n, lead.member.n) >= {percent} * greatest(n, lead.member.n)")
+             .groupBy(F.col("node").alias("a"), F.col("lead.member.node").alias("b")).agg(F.count(F.lit(1)).alias("votes")))
+    if turn:
+        return named.select("a", "b")
+    return named.groupBy("a").agg(F.max_by("b", F.struct("votes", "b")).alias("b"))
 
 
 def linked_sets(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``node`` and ``component`` of every set that is linked with a smaller-named one.
 
-    First every set is compared with one leader for each of its opening
-    n-grams, which joins groups of near copies without listing their pairs.
-    Then all candidate pairs that still lie in different components are
-    compared, so that no connection is missed.
+    In turns, sets are compared with leaders, which joins groups of near copies
+    at about one pair for each member. Then all
+    candidate pairs that still lie in different components are compared, so
+    that no connection is missed.
     """
-    openings = _openings(sets, percent)
-    sized = f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)"
-    leaders = openings.groupBy("gram").agg(F.min(F.struct("node", "n")).alias("lead"), F.count(F.lit(1)).alias("k"))
-    first = (openings.join(leaders.filter("k > 1"), "gram")
-             .select(F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("lead.node").alias("b"), F.col("lead.n").alias("n_b"))
-             .filter("a <> b").filter(sized).select("a", "b").distinct())
-    known = components(similar_pairs(first, sets, percent))
-    placed = openings.join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    openings = stored(_openings(sets, percent), "ngram_join")
+    known = None
+    for turn in range(LEADER_TURNS):
+        found = stored(similar_pairs(_leaders(_placed(openings, known), turn, percent), sets, percent), "ngram_join")
+        if found.isEmpty():
+            break
+        known = components(_with_known(found, known))
+    placed = _placed(openings, known)
     mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     open_ = placed.join(mixed.select("gram"), "gram", "left_semi")
     one = open_.select("gram", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "m", "at", "component")])
     two = open_.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "m", "at", "component")])
     # What the first shared n-gram and all later ones can add up to at most.
     enough = f"(100 + {percent}) * least(m_a - at_a, m_b - at_b) >= {percent} * (n_a + n_b)"
-    rest = (one.join(two, "gram").filter("component_a < component_b").filter(sized).filter(enough)
+    rest = (one.join(two, "gram").filter("component_a < component_b")
+            .filter(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)").filter(enough)
             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
+    rest = stored(rest, "ngram_join")
     more = stored(similar_pairs(rest, sets, percent), "ngram_join")
-    if more.isEmpty():
-        return known
-    return components(more.unionByName(known.select(F.col("node").alias("a"), F.col("component").alias("b"))))
+    if not more.isEmpty():
+        known = components(_with_known(more, known))
+    return known if known is not None else more.select(F.col("a").alias("node"), F.col("b").alias("component"))
+
+
+def _with_known(links: DataFrame, known: DataFrame | None) -> DataFrame:
+    if known is None:
+        return links
+    return links.unionByName(known.select(F.col("node").alias("a"), F.col("component").alias("b")))
 
 
 def near_duplicates(docs: DataFrame, size: int = NGRAM_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
