@@ -257,6 +257,16 @@ def near_duplicates(docs: DataFrame, size: int = NGRAM_WORDS, percent: int = SIM
                     F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id")))
 
 
+def keep_first(docs: DataFrame, size: int = NGRAM_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """The rows of ``docs`` whose id names their component: one document of each group, columns unchanged.
+
+    Documents without words stay, and so do rows with a null id unless they are
+    near duplicates of a document with one.
+    """
+    first = near_duplicates(docs, size, percent).filter("doc_id <=> component_id").select(F.col("doc_id").alias("_first")).distinct()
+    return docs.join(first, docs["doc_id"].eqNullSafe(first["_first"]), "left_semi")
+
+
 def run_ngram_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the size of its 5-gram set and its component of near duplicates."""
     return near_duplicates(spark.read.parquet(table_path(folder, "documents")))

@@ -104,15 +104,16 @@ def blocks(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[Block]:
 
 def split_words(block: Block) -> Pieces:
     """The words of every text."""
-    return _split(block, SPACE[block.data])
+    return split_pieces(block, SPACE[block.data])
 
 
 def split_lines(block: Block) -> Pieces:
     """The non-empty lines of every text, without their line ends."""
-    return _split(block, block.data == 10)
+    return split_pieces(block, block.data == 10)
 
 
-def _split(block: Block, gap: np.ndarray) -> Pieces:
+def split_pieces(block: Block, gap: np.ndarray) -> Pieces:
+    """The maximal runs of bytes that are not flagged in ``gap``, text by text."""
     inside = ~gap
     begins, closes = inside.copy(), inside.copy()
     begins[1:] &= gap[:-1]
@@ -189,7 +190,8 @@ def as_bytes(column: str | Column) -> Column:
     return (F.col(column) if isinstance(column, str) else column).cast("binary")
 
 
-def measured(measure: Callable[[Block], dict[str, np.ndarray]], schema: str, text: str | Column = "text") -> Column:
+def measured(measure: Callable[[Block], dict[str, np.ndarray]], schema: str, text: str | Column = "text",
+             limit: int = BLOCK_BYTES) -> Column:
     """A struct for every text; ``measure`` gives one array for each field of ``schema``.
 
     The function is marked so that the optimizer never evaluates it twice for one row.
@@ -197,7 +199,7 @@ def measured(measure: Callable[[Block], dict[str, np.ndarray]], schema: str, tex
     names = [field.split()[0] for field in schema.split(",")]
 
     def evaluate(texts: pa.Array) -> pa.Array:
-        parts = [measure(block) for block in blocks(texts)]
+        parts = [measure(block) for block in blocks(texts, limit)]
         return pa.StructArray.from_arrays(
             [pa.concat_arrays([pa.array(p[n]) for p in parts]) for n in names], names=names)
 
