@@ -60,7 +60,7 @@ class ByteBpe:
         order = [model["vocab"]["".join(m)] for m in pairs]
         if order != sorted(order) or len(set(order)) != len(order) or len(ranks) != len(order) + 256:
             return None
-        self.nul = ranks[b"\0"]
+        self.nul, self.n_plain = ranks[b"\0"], len(ranks)
         return tiktoken.Encoding("words", pat_str=r"[^\x00]+|\x00", mergeable_ranks=ranks, special_tokens={})
 
     def _class_of(self, points: np.ndarray) -> np.ndarray:
@@ -112,10 +112,15 @@ class ByteBpe:
         starts = at[begin]
         return tb.Pieces(starts, np.r_[starts[1:], len(data)][:len(starts)], np.searchsorted(starts, block.bounds))
 
+    def has_special(self, block: tb.Block) -> bool:
+        """Whether the string of a special token stands anywhere in the block."""
+        raw = block.data.tobytes()
+        return any(s in raw for s in self.special)
+
     def encode(self, block: tb.Block) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end (uint32), and where each text's ids begin (and the last end)."""
         raw = block.data.tobytes()
-        if self.by_word is None or b"\0" in raw or any(s in raw for s in self.special):
+        if self.by_word is None or b"\0" in raw or self.has_special(block):
             whole = self.library.encode_batch_fast([block.text(i).decode() for i in range(len(block))], add_special_tokens=False)
             lists = [np.array(x.ids, dtype=np.uint32) for x in whole]
             return np.concatenate(lists), np.r_[0, np.cumsum([len(x) for x in lists])]
