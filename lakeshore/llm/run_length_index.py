@@ -133,23 +133,32 @@ def _deal_surroundings(targets: int):
     return task
 
 
+def _ordered(key: np.ndarray, key_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions in the order of their keys, and the keys in order."""
+    place_bits = len(key).bit_length()
+    if key_bits + place_bits > 64:
+        order = np.argsort(key)
+        return order, key[order]
+    # Sorting whole numbers that end in the position is many times faster than sorting positions by key.
+    both = np.sort(key << np.uint64(place_bits) | np.arange(len(key), dtype=np.uint64))
+    return (both & np.uint64((1 << place_bits) - 1)).astype(np.int64), both >> np.uint64(place_bits)
+
+
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """Start positions of all suffixes of a text of small integers (below 512, the last one unique), in order."""
-    n = len(text)
-    padded = np.r_[text.astype(np.int64), np.zeros(7, np.int64)]
-    key = np.zeros(n, dtype=np.int64)
-    for i in range(7):
-        key = key << 9 | padded[i:i + n]
-    depth = 7
+    n, depth = len(text), 4
+    padded = np.r_[text.astype(np.uint64), np.zeros(depth, np.uint64)]
+    key, bits, rank_bits = np.zeros(n, dtype=np.uint64), 9 * depth, (n + 1).bit_length()
+    for i in range(depth):
+        key = key << np.uint64(9) | padded[i:i + n]
     while True:
-        order = np.argsort(key)
-        ranked = key[order]
-        rank = np.empty(n, dtype=np.int64)
-        rank[order] = np.cumsum(np.r_[0, ranked[1:] != ranked[:-1]])
+        order, ranked = _ordered(key, bits)
+        rank = np.empty(n, dtype=np.uint64)
+        rank[order] = np.cumsum(np.r_[False, ranked[1:] != ranked[:-1]]).astype(np.uint64)
         if rank[order[-1]] == n - 1:
             return order
-        key = rank * (n + 1)
-        key[:n - depth] += rank[depth:] + 1
+        key, bits = rank << np.uint64(rank_bits), 2 * rank_bits
+        key[:n - depth] |= rank[depth:] + np.uint64(1)
         depth *= 2
 
 
@@ -219,13 +228,14 @@ def _mark_repeats(targets: int):
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """found_in (a doc_id), with start and bits: where strings begin that a document with a smaller id has too."""
     targets = ex.n_targets(docs.sparkSession) // 2
+    indexes = 8 * targets  # small enough for an index to be sorted quickly
     texts = docs.select("doc_id", "text")
     dealt = texts.select("doc_id", tb.as_bytes("text").alias("text")).mapInArrow(_deal_anchors(targets), ex.schema({"docs": 0}, {"anchors": 0, "at": 0}))
     shared = (dealt.groupBy("target").applyInArrow(_shared_anchors(targets), ex.schema({"docs": 0}, {"anchors": 0, "at": 0}))
               .groupBy("target").applyInArrow(_by_document({"anchors": np.uint64, "at": np.uint32}), "found_in long, anchors binary, at binary"))
     around = (texts.join(shared, texts["doc_id"] == shared["found_in"])
               .select("doc_id", tb.as_bytes("text").alias("text"), "anchors", "at")
-              .mapInArrow(_deal_surroundings(targets), ex.schema({"docs": 0}, {"start": 0, "size": 0, "around": 0})))
+              .mapInArrow(_deal_surroundings(indexes), ex.schema({"docs": 0}, {"start": 0, "size": 0, "around": 0})))
     return (around.groupBy("target").applyInArrow(_mark_repeats(targets), ex.schema({"docs": 0}, {"start": 0, "bits": 0}))
             .groupBy("target").applyInArrow(_by_document({"start": np.uint32, "bits": np.uint32}), "found_in long, start binary, bits binary"))
 
@@ -256,9 +266,13 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     cut. Rows that share an id are one document, which never repeats itself.
     """
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    found = repeated_strings(texts.filter("doc_id is not null"))
+    named = texts.filter("doc_id is not null")
+    found = repeated_strings(named)
     cut = F.arrow_udf(_cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept_sha256:string,kept:binary>").asNondeterministic()
-    return texts.join(found, texts["doc_id"] == found["found_in"], "left").select("doc_id", cut(tb.as_bytes("text"), "start", "bits").alias("cut"))
+    # Both joins of the texts go by id, so they share one shuffle; rows without an id need none.
+    joined = named.join(found, named["doc_id"] == found["found_in"], "left").select("doc_id", "text", "start", "bits")
+    rest = texts.filter("doc_id is null").select("doc_id", "text", F.lit(None).cast("binary").alias("start"), F.lit(None).cast("binary").alias("bits"))
+    return joined.unionByName(rest).select("doc_id", cut(tb.as_bytes("text"), "start", "bits").alias("cut"))
 
 
 def run_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
