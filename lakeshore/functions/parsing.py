@@ -1,7 +1,7 @@
 """Parsing of landed text and broker payloads into typed columns.
 
 All parsers are built-in Spark expressions (regular expressions, casts,
-``from_json``), so they run inside whole-stage code generation and never
+``try_parse_json``), so they run inside whole-stage code generation and never
 raise on bad input: unreadable values become null.
 """
 
@@ -51,13 +51,25 @@ def decode_utf8(value: str | Column) -> Column:
 def parse_event_json(text: str | Column) -> Column:
     """Broker JSON text to a struct of the seven transaction fields.
 
-    A field that is missing, JSON null or of the wrong kind (a quoted amount)
-    is null on its own; text that is not one JSON object (truncated, plain
-    words, an array, trailing junk) gives null in every field.
+    A field that is missing, JSON null or of the wrong kind (a quoted amount, a
+    number as id) is null on its own. Text that is not exactly one JSON object
+    (truncated, plain words, an array, anything after the object, an object
+    that repeats a key) gives null in every field. Blanks around the object are
+    fine.
     """
-    t = _col(text)
-    # json_object_keys is null unless the text parses as a JSON object; the parser stops after
-    # the object, so text running on past its closing brace is caught by the last check.
-    is_object = F.json_object_keys(t).isNotNull() & F.rtrim(t).endswith("}")
-    parsed = F.from_json(t, MESSAGE_SCHEMA, {"allowNonNumericNumbers": "false", "mode": "PERMISSIVE"})
-    return F.when(is_object, parsed)
+    # Inside an array with a closing mark, whatever follows the object shows: it is a further element or an error.
+    whole = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"end"]')))
+
+    def field(value: Column, name: str, kind: str) -> Column:
+        found = F.try_variant_get(value, f"$[0].{name}", "variant")
+        is_kind = F.schema_of_variant(found).rlike("^STRING$" if kind == "string" else "^(BIGINT|DECIMAL|DOUBLE|FLOAT)")
+        return F.when(is_kind, F.try_variant_get(found, "$", kind)).alias(name)
+
+    def fields(value: Column) -> Column:
+        one_object = (F.schema_of_variant(F.try_variant_get(value, "$[0]", "variant")).startswith("OBJECT")
+                      & (F.try_variant_get(value, "$[1]", "string") == "end")
+                      & F.try_variant_get(value, "$[2]", "variant").isNull())
+        return F.when(one_object, F.struct(*[field(value, f.name, f.dataType.simpleString()) for f in MESSAGE_SCHEMA.fields]))
+
+    # The lambda binds the parsed text, so that each message is parsed once for all its fields.
+    return F.transform(F.array(whole), fields)[0]

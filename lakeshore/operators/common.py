@@ -11,26 +11,15 @@ from pyspark.sql import functions as F
 
 from lakeshore.session import shared_dir
 
-DEFAULT_SALT_BUCKETS = 32
 
-
-def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int,
-                    tie_cols: list[str], rank_col: str = "rank",
-                    salt_buckets: int = DEFAULT_SALT_BUCKETS) -> DataFrame:
+def top_k_per_group(df: DataFrame, group_cols: list[str], order: list[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows of each group by ``order``, numbered from 1 in ``rank_col``.
 
-    A first pass keeps the top ``k`` of each (group, salt) slice, where the salt
-    hashes the tie-break columns; a second pass ranks the at most
-    ``k * salt_buckets`` survivors of each group. A hot group is therefore
-    spread over ``salt_buckets`` tasks instead of one.
+    Spark cuts every group to its first ``k`` rows in each task before the
+    shuffle, so a hot group costs at most ``k`` rows a task.
     """
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*tie_cols), F.lit(salt_buckets)))
-    first = Window.partitionBy(*group_cols, "_salt").orderBy(*order)
-    survivors = (salted.withColumn("_pre", F.row_number().over(first))
-                 .filter(F.col("_pre") <= k).drop("_pre", "_salt"))
-    final = Window.partitionBy(*group_cols).orderBy(*order)
-    return (survivors.withColumn(rank_col, F.row_number().over(final).cast("int"))
-            .filter(F.col(rank_col) <= k))
+    ranked = df.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order)))
+    return ranked.filter(F.col(rank_col) <= k).withColumn(rank_col, F.col(rank_col).cast("int"))
 
 
 def with_global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> DataFrame:

@@ -129,7 +129,7 @@ def market_silver(feed: DataFrame, snapshots: int | None = None) -> DataFrame:
 def snapshot_top(feed: DataFrame, top: int = 100) -> DataFrame:
     """Per snapshot, the ``top`` largest assets by market cap (nulls last, ties by id), fields as sent."""
     merged = merge_copies(feed)
-    ranked = top_k_per_group(merged, ["snapshot_id"], [F.desc_nulls_last("market_cap"), F.asc("id")], top, ["id"])
+    ranked = top_k_per_group(merged, ["snapshot_id"], [F.desc_nulls_last("market_cap"), F.asc("id")], top)
     return ranked.select("snapshot_id", "rank", "fetched_at", "id", *FEED_FIELDS)
 
 
@@ -214,26 +214,26 @@ def volatility_warning(quality: DataFrame, rate: float = 15.0, spikes: int = 3)
 
 
 def top_gainers(silver: DataFrame, k: int = 5) -> DataFrame:
-    ranked = top_k_per_group(silver, ["snapshot_id"], [F.desc("price_change_24h"), F.asc("id")], k, ["id"])
+    ranked = top_k_per_group(silver, ["snapshot_id"], [F.desc("price_change_24h"), F.asc("id")], k)
     return ranked.select("snapshot_id", "rank", "id", "symbol", "name", "price_usd", "price_change_24h")
 
 
 def top_losers(silver: DataFrame, k: int = 5) -> DataFrame:
-    ranked = top_k_per_group(silver, ["snapshot_id"], [F.asc("price_change_24h"), F.asc("id")], k, ["id"])
+    ranked = top_k_per_group(silver, ["snapshot_id"], [F.asc("price_change_24h"), F.asc("id")], k)
     return ranked.select("snapshot_id", "rank", "id", "symbol", "name", "price_usd", "price_change_24h")
 
 
 def momentum_picks(silver: DataFrame, k: int = 3, tiers: tuple[str, ...] = ("Large Cap", "Mid Cap")) -> DataFrame:
     """Large or mid cap assets with a positive change, strongest first."""
     rows = silver.filter(F.col("category").isin(*tiers) & (F.col("price_change_24h") > 0))
-    ranked = top_k_per_group(rows, ["snapshot_id"], [F.desc("price_change_24h"), F.asc("id")], k, ["id"])
+    ranked = top_k_per_group(rows, ["snapshot_id"], [F.desc("price_change_24h"), F.asc("id")], k)
     return ranked.select("snapshot_id", "rank", "id", "symbol", "name", "price_change_24h", "category")
 
 
 def trade_alerts(silver: DataFrame, k: int = 3) -> DataFrame:
     """Flagged assets (price anomaly or volume spike) with the highest signed change."""
     rows = silver.filter(F.col("is_anomaly") | F.col("volume_spike"))
-    ranked = top_k_per_group(rows, ["snapshot_id"], [F.desc("price_change_24h"), F.asc("id")], k, ["id"])
+    ranked = top_k_per_group(rows, ["snapshot_id"], [F.desc("price_change_24h"), F.asc("id")], k)
     note = F.when(F.col("volume_spike"), SPIKE_NOTE).otherwise(ANOMALY_NOTE)
     return ranked.select("snapshot_id", "rank", "id", "symbol", "name", "price_change_24h", "volume_24h",
                          "is_anomaly", "volume_spike", note.alias("note"))
@@ -249,7 +249,7 @@ def caution_list(losers: DataFrame, k: int = 3, drop: float = -8.0) -> DataFrame
 def snapshot_preview(feed: DataFrame, n: int = 5) -> DataFrame:
     """Per snapshot, the first ``n`` merged assets in feed order (cap descending, ties by id)."""
     rows = normalize_feed(merge_copies(feed))
-    ranked = top_k_per_group(rows, ["snapshot_id"], [F.desc("market_cap"), F.asc("id")], n, ["id"])
+    ranked = top_k_per_group(rows, ["snapshot_id"], [F.desc("market_cap"), F.asc("id")], n)
     return ranked.select("snapshot_id", "rank", "symbol", "name", "price_usd", "price_change_24h", "category")
 
 

@@ -134,7 +134,7 @@ def health_snapshot(events: DataFrame, log: DataFrame, offsets: DataFrame, span_
     """All health metrics as labelled samples: one row per (metric, labels), like a metrics scrape."""
     def labelled(df: DataFrame, metric: str, labels: list[str], value: str) -> DataFrame:
         pairs = [F.lit(k) for k in labels]
-        vals = [F.coalesce(F.col(k).cast("string"), F.lit("")) for k in labels]
+        vals = [F.col(k).cast("string") for k in labels]  # a null label is not an empty one
         label_map = F.map_from_arrays(F.array(*pairs), F.array(*vals)) if labels else \
             F.create_map().cast("map<string,string>")
         return df.select(F.lit(metric).alias("metric"), label_map.alias("labels"),

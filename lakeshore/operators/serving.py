@@ -36,6 +36,15 @@ def _null_key(cols: list[str]) -> Column:
     return cond
 
 
+def _overflows(schema: T.StructType, df: DataFrame) -> Column:
+    """Whether a money value is too large for its column (or not a number at all)."""
+    cond = F.lit(False)
+    for field in schema.fields:
+        if isinstance(field.dataType, T.DecimalType) and field.name in df.columns:
+            cond = cond | (F.col(field.name).isNotNull() & F.col(field.name).try_cast(field.dataType).isNull())
+    return cond
+
+
 # Serving table layouts: column types, and the default for a column the input lacks
 # ("now" is the load time of the run).
 DAILY_SERVING_SCHEMA = T.StructType([
@@ -76,24 +85,25 @@ def conform_serving(df: DataFrame, schema: T.StructType, defaults: dict, now: da
     return df.select(*cols)
 
 
+def _split(rows: DataFrame, reason: Column, schema: T.StructType, defaults: dict, now: datetime,
+           stamp: str) -> tuple[DataFrame, DataFrame]:
+    marked = rows.withColumn("reason", reason)
+    loadable = conform_serving(marked.filter(F.col("reason").isNull()), schema, defaults, now, stamp=(stamp,))
+    return loadable, marked.filter(F.col("reason").isNotNull())
+
+
 def conform_daily(daily: DataFrame, loaded_at: datetime) -> tuple[DataFrame, DataFrame]:
-    """Split daily gold rows into serving rows and rejected rows (null key or over-long text)."""
-    rejected_if = _null_key(DAILY_KEYS) | _too_long(["region", "category"])
-    marked = daily.withColumn("_reject", rejected_if)
-    loadable = conform_serving(marked.filter(~F.col("_reject")), DAILY_SERVING_SCHEMA, DAILY_SERVING_DEFAULTS,
-                               loaded_at, stamp=("loaded_at",))
-    reason = F.when(_null_key(DAILY_KEYS), "null_key").otherwise("over_length")
-    rejected = marked.filter(F.col("_reject")).drop("_reject").withColumn("reason", reason)
-    return loadable, rejected
+    """Split daily gold rows into serving rows and rejected rows (null key, over-long text or too much money)."""
+    reason = (F.when(_null_key(DAILY_KEYS), "null_key").when(_too_long(["region", "category"]), "over_length")
+              .when(_overflows(DAILY_SERVING_SCHEMA, daily), "money_overflow"))
+    return _split(daily, reason, DAILY_SERVING_SCHEMA, DAILY_SERVING_DEFAULTS, loaded_at, "loaded_at")
 
 
 def conform_profiles(flagged: DataFrame, updated_at: datetime) -> tuple[DataFrame, DataFrame]:
-    """Split churn-flagged profiles into serving rows and rejected rows (user_id over 64 characters)."""
-    marked = flagged.withColumn("_reject", _too_long(["user_id"]))
-    loadable = conform_serving(marked.filter(~F.col("_reject")), PROFILE_SERVING_SCHEMA, PROFILE_SERVING_DEFAULTS,
-                               updated_at, stamp=("updated_at",))
-    rejected = marked.filter(F.col("_reject")).drop("_reject").withColumn("reason", F.lit("over_length"))
-    return loadable, rejected
+    """Split churn-flagged profiles into serving rows and rejected rows (over-long user_id or too much money)."""
+    reason = (F.when(_too_long(["user_id"]), "over_length")
+              .when(_overflows(PROFILE_SERVING_SCHEMA, flagged), "money_overflow"))
+    return _split(flagged, reason, PROFILE_SERVING_SCHEMA, PROFILE_SERVING_DEFAULTS, updated_at, "updated_at")
 
 
 def upsert_by_key(target: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:

@@ -111,10 +111,6 @@ def landing_date(source_file_col: str = "source_file"):
     return F.to_date(F.regexp_extract(F.col(source_file_col), r"dt=([0-9]{4}-[0-9]{2}-[0-9]{2})", 1))
 
 
-def _same_date(left: DataFrame, right: DataFrame):
-    return left["event_date"].eqNullSafe(right["event_date"])
-
-
 def _overwrite_days(daily: DataFrame, daily_table: str) -> None:
     # Aggregated rows per date are bounded (regions x categories), so clustering the write by date is safe.
     (daily.repartition("event_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -164,12 +160,15 @@ def refresh_from_state(spark: SparkSession, new_landed: DataFrame, state: str, d
     fresh = candidates.join(seen, candidates["id"].eqNullSafe(seen["_seen_id"]), "left_anti")
     write_epoch(fresh, run, f"{state}/first_copies", [])
     added = _append_silver(spark, state, run)
-    touched = F.broadcast(added.select("event_date").distinct())
+    # The calendar bounds the touched dates, and as constants they prune the partitions that are read.
+    dates = [r["event_date"] for r in added.select("event_date").distinct().collect()]
+    touched = F.col("event_date").isin([d for d in dates if d is not None])
+    if None in dates:
+        touched = touched | F.col("event_date").isNull()
     silver = cleaning.flag_sigma(read_epoch_table(spark, f"{state}/silver"), "amount", 3.0)
-    _overwrite_days(transactions.daily_events(silver.join(touched, _same_date(silver, touched), "left_semi")),
-                    daily_table)
+    _overwrite_days(transactions.daily_events(silver.filter(touched)), daily_table)
     table = spark.read.parquet(daily_table).select(*DAILY_COLUMNS)
-    return table.join(touched, _same_date(table, touched), "left_semi")
+    return table.filter(touched)
 
 
 def run_refresh_touched_days(spark: SparkSession, root: str, since: str = "2026-01-25") -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,58 +14,73 @@ from lakeshore.session import run_dir, shared_dir
 from lakeshore.sources.tables import read_table
 
 
-def write_serving_table(df: DataFrame, target: str, keys: list[str], jdbc_properties: dict | None = None) -> None:
-    """Write a keyed serving table: over JDBC when ``target`` is a jdbc: URL, else as Parquet sorted by key."""
-    if target.startswith("jdbc:"):
-        props = dict(jdbc_properties or {})
-        table = props.pop("dbtable")
-        df.write.mode("overwrite").option("truncate", "true").jdbc(target, table, properties=props)
+@dataclass(frozen=True)
+class ServingTarget:
+    """Where a serving table lives: a folder, or a jdbc: address with a table name and connection properties."""
+
+    location: str
+    table: str
+    properties: dict[str, str] = field(default_factory=dict)
+
+
+def write_serving_table(df: DataFrame, target: ServingTarget, keys: list[str]) -> None:
+    """Replace a keyed serving table: over JDBC for a jdbc: address, else as Parquet sorted by key."""
+    if target.location.startswith("jdbc:"):
+        (df.write.mode("overwrite").option("truncate", "true")
+         .jdbc(target.location, target.table, properties=target.properties))
         return
-    df.sortWithinPartitions(*keys).write.mode("overwrite").parquet(target)
+    df.sortWithinPartitions(*keys).write.mode("overwrite").parquet(f"{target.location}/{target.table}")
 
 
-def load_daily(spark: SparkSession, daily: DataFrame, out: str, loaded_at: datetime | None = None) -> DataFrame:
-    """Load daily gold rows into the serving table; rejected rows go to ``<out>/rejected``.
+def load_daily(spark: SparkSession, daily: DataFrame, target: ServingTarget, rejected_to: str,
+               loaded_at: datetime | None = None) -> DataFrame:
+    """Load daily gold rows into the serving table; returns them. Rejected rows go to the folder ``rejected_to``.
 
     The gold rows are checkpointed first (one row per day, region and
     category), so the two writes do not recompute them.
     """
     shared_dir(spark)
     loadable, rejected = serving.conform_daily(daily.checkpoint(), loaded_at or datetime.now(timezone.utc))
-    write_serving_table(loadable, f"{out}/daily_events", DAILY_KEYS)
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
-    return spark.read.parquet(f"{out}/daily_events")
+    write_serving_table(loadable, target, DAILY_KEYS)
+    rejected.write.mode("overwrite").parquet(rejected_to)
+    return loadable
 
 
-def load_profiles(spark: SparkSession, profiles: DataFrame, out: str, updated_at: datetime | None = None) -> DataFrame:
-    """Load churn-flagged profiles into the serving table; rejected rows go to ``<out>/rejected``.
+def load_profiles(spark: SparkSession, profiles: DataFrame, target: ServingTarget, rejected_to: str,
+                  updated_at: datetime | None = None) -> DataFrame:
+    """Load churn-flagged profiles into the serving table; returns them. Rejected rows go to ``rejected_to``.
 
     The profiles (one row per user) are checkpointed first so both writes read them once.
     """
     shared_dir(spark)
     flagged = transactions.flag_churn(profiles.checkpoint())
     loadable, rejected = serving.conform_profiles(flagged, updated_at or datetime.now(timezone.utc))
-    write_serving_table(loadable, f"{out}/user_profiles", ["user_id"])
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
-    return spark.read.parquet(f"{out}/user_profiles")
+    write_serving_table(loadable, target, ["user_id"])
+    rejected.write.mode("overwrite").parquet(rejected_to)
+    return loadable
 
 
 def run_serving_load_daily(spark: SparkSession, root: str) -> DataFrame:
     """Load the daily gold table into the keyed serving table; returns the loaded rows."""
-    return load_daily(spark, transactions.daily_events(silver(spark, root, DAILY_INPUTS)),
-                      run_dir(spark, "serving_load_daily"))
+    out = run_dir(spark, "serving_load_daily")
+    load_daily(spark, transactions.daily_events(silver(spark, root, DAILY_INPUTS)),
+               ServingTarget(out, "daily_events"), f"{out}/rejected")
+    return spark.read.parquet(f"{out}/daily_events")
 
 
 def run_serving_load_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Load churn-flagged user profiles into the keyed serving table; returns the loaded rows."""
-    return load_profiles(spark, transactions.user_profiles(silver(spark, root, PROFILE_INPUTS)),
-                         run_dir(spark, "serving_load_profiles"))
+    out = run_dir(spark, "serving_load_profiles")
+    load_profiles(spark, transactions.user_profiles(silver(spark, root, PROFILE_INPUTS)),
+                  ServingTarget(out, "user_profiles"), f"{out}/rejected")
+    return spark.read.parquet(f"{out}/user_profiles")
 
 
 def run_upsert_user_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Merge this run's profiles into the stored profile table, written to a new location."""
     out = run_dir(spark, "upsert_user_profiles")
-    updates = load_profiles(spark, transactions.user_profiles(silver(spark, root, PROFILE_INPUTS)), f"{out}/load")
+    updates = load_profiles(spark, transactions.user_profiles(silver(spark, root, PROFILE_INPUTS)),
+                            ServingTarget(f"{out}/load", "user_profiles"), f"{out}/rejected")
     target = read_table(spark, root, "profile_store")
     merged = serving.upsert_by_key(target, updates, ["user_id"])
     merged.write.mode("overwrite").parquet(f"{out}/profiles")

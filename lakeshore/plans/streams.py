@@ -76,7 +76,7 @@ def run_stream_dedupe_by_id(spark: SparkSession, root: str) -> DataFrame:
     """The stream with repeated sends dropped: one row per event id."""
     out = run_dir(spark, "stream_dedupe_by_id")
     finish(jobs.dedupe_stream(_records(spark, root), f"{out}/unique", f"{out}/checkpoint", available_now=True))
-    return spark.read.parquet(f"{out}/unique")
+    return jobs.read_stream_table(spark, f"{out}/unique")
 
 
 def run_stream_daily_rollup(spark: SparkSession, root: str) -> DataFrame:

@@ -8,6 +8,7 @@ only place the library ever creates one.
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -44,12 +45,14 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide checkpoint folder; a new temporary one only when the session has none."""
+    """The cluster-wide checkpoint folder; a new temporary one only in a local session that has none."""
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
         configured = tempfile.mkdtemp(prefix="lakeshore-")
     spark.sparkContext.setCheckpointDir(configured)
     return spark.sparkContext.getCheckpointDir().rstrip("/")

@@ -6,6 +6,8 @@ and a batch over the same input give the same rows.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
@@ -107,20 +109,37 @@ def active_users_stream(records: DataFrame, out: str, checkpoint: str, *, span:
     return with_trigger(writer, processing_time, available_now).start()
 
 
-def dedupe_stream(records: DataFrame, out: str, checkpoint: str, *, delay: str = "10 minutes",
+def dedupe_stream(records: DataFrame, out: str, checkpoint: str, *, repeat_within_days: int = 1,
                   processing_time: str | None = None, available_now: bool = False) -> StreamingQuery:
-    """One row per event id; repeated sends (same values, seconds apart) are dropped.
-
-    Dedup state is kept per id only while the broker-time watermark allows a
-    repeat to arrive, so it stays bounded however long the stream runs.
+    """One row per event id; repeated sends are dropped, late rows are not.
+
+    A micro-batch is reduced to the earliest copy of each id (combined inside
+    each task first) and compared with the ids already stored, of which only
+    the days within ``repeat_within_days`` of the batch's broker times are
+    read. A partition that lags behind the others therefore loses nothing. The
+    batch's own epoch is left out of the comparison and replaced, so a replay
+    writes the same rows again.
     """
-    rows = _with_broker_time(records)
-    unique = (rows.filter(F.col("id").isNotNull())
-              .withWatermark("broker_ts", delay)
-              .dropDuplicatesWithinWatermark(["id"])
-              .select(*ev.STREAM_COLUMNS))
-    writer = (unique.writeStream.format("parquet").outputMode("append")
-              .option("path", out).option("checkpointLocation", checkpoint))
+    spark = records.sparkSession
+    place = F.struct("broker_ts", "partition", "offset")
+    kept = F.struct("broker_ts", *ev.STREAM_COLUMNS)
+    rows = _with_broker_time(records).filter(F.col("id").isNotNull())
+
+    def write_new(batch: DataFrame, epoch_id: int) -> None:
+        first = (batch.groupBy("id").agg(F.min_by(kept, place).alias("row")).select("row.*")
+                 .withColumn("broker_date", F.to_date("broker_ts"))).persist()
+        low, high = first.agg(F.min("broker_date"), F.max("broker_date")).first()
+        # An append without rows makes sure that the table exists.
+        dated = first.withColumn(EPOCH_COLUMN, F.lit(epoch_id).cast("long"))
+        dated.limit(0).write.mode("append").partitionBy("broker_date", EPOCH_COLUMN).parquet(out)
+        if low is not None:
+            near = timedelta(days=repeat_within_days)
+            stored = (spark.read.schema(dated.schema).parquet(out)
+                      .filter(F.col("broker_date").between(low - near, high + near) & (F.col(EPOCH_COLUMN) != epoch_id)))
+            write_epoch(first.join(stored.select("id"), "id", "left_anti"), epoch_id, out, ["broker_date"])
+        first.unpersist()
+
+    writer = rows.writeStream.foreachBatch(write_new).option("checkpointLocation", checkpoint)
     return with_trigger(writer, processing_time, available_now).start()
 
 

@@ -19,8 +19,9 @@ def with_trigger(writer: DataStreamWriter, processing_time: str | None, availabl
 
 
 def finish(query: StreamingQuery, timeout_s: float | None = None) -> StreamingQuery:
-    """Wait for an available-now query to end and surface its error, if any."""
-    query.awaitTermination(timeout_s)
+    """Wait for an available-now query to end and surface its error, if any; raise if it takes longer than allowed."""
+    if query.awaitTermination(timeout_s) is False:
+        raise TimeoutError(f"stream {query.name or query.id} still runs after {timeout_s} s")
     if query.exception() is not None:
         raise RuntimeError(f"stream {query.name or query.id} failed: {query.exception()}")
     return query

@@ -14,7 +14,7 @@ def test_top_k_per_group_matches_brute_force(spark):
     rows = [("hot" if rng.random() < 0.6 else f"g{rng.randint(0, 9)}", f"id{i:05d}", float(rng.randint(0, 50)))
             for i in range(3000)]
     df = spark.createDataFrame(rows, "g string, id string, v double")
-    got = top_k_per_group(df, ["g"], [F.desc("v"), F.asc("id")], 7, ["id"], salt_buckets=8).toPandas()
+    got = top_k_per_group(df, ["g"], [F.desc("v"), F.asc("id")], 7).toPandas()
     pdf = pd.DataFrame(rows, columns=["g", "id", "v"]).sort_values(["g", "v", "id"], ascending=[True, False, True])
     pdf["rank"] = pdf.groupby("g").cumcount() + 1
     want = pdf[pdf["rank"] <= 7]

@@ -156,3 +156,33 @@ def test_conform_serving_fills_absent_columns(spark):
     row = serving.conform_serving(partial, serving.PROFILE_SERVING_SCHEMA, serving.PROFILE_SERVING_DEFAULTS,
                                   at).first()
     assert tuple(row) == ("u1", 0, Decimal("2.68"), Decimal("0.0000"), None, False, at)
+
+
+def test_money_that_does_not_fit_is_rejected(spark):
+    at = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
+    rows = [(dt.date(2026, 1, 1), "us-east", c, 1, v, v, 1, 0) for c, v in (("food", 5.0), ("travel", 1e17))]
+    daily = spark.createDataFrame(rows, "event_date date, region string, category string, total_events long, total_revenue double, "
+                                        "avg_order double, unique_users long, anomaly_count long")
+    loadable, rejected = serving.conform_daily(daily, at)
+    assert [r.category for r in loadable.collect()] == ["food"]
+    assert [(r.category, r.reason) for r in rejected.collect()] == [("travel", "money_overflow")]
+
+
+def test_jdbc_targets_get_their_table_and_properties():
+    from lakeshore.plans.serving import ServingTarget, write_serving_table
+
+    class Writer:  # stands in for a DataFrameWriter, so that no database is needed
+        calls = []
+
+        def mode(self, _):
+            return self
+
+        def option(self, *_):
+            return self
+
+        def jdbc(self, url, table, properties):
+            self.calls.append((url, table, properties))
+
+    frame = type("Frame", (), {"write": Writer()})()
+    write_serving_table(frame, ServingTarget("jdbc:postgresql://db/gold", "daily_events", {"user": "etl"}), ["event_date"])
+    assert Writer.calls == [("jdbc:postgresql://db/gold", "daily_events", {"user": "etl"})]

@@ -1,5 +1,9 @@
 """The shared folder comes from the session's checkpoint setting and is never replaced."""
 
+from types import SimpleNamespace
+
+import pytest
+
 from lakeshore.session import run_dir, shared_dir, table_path
 
 
@@ -14,5 +18,12 @@ def test_each_run_gets_its_own_folder(spark):
     assert first != second and first.startswith(shared_dir(spark))
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(getCheckpointDir=lambda: None, master="spark://host:7077")
+    session = SimpleNamespace(sparkContext=context, conf={})
+    with pytest.raises(ValueError, match="spark.checkpoint.dir"):
+        shared_dir(session)
+
+
 def test_table_path_accepts_uris():
     assert table_path("s3a://bucket/tables/", "market_feed") == "s3a://bucket/tables/market_feed.parquet"

@@ -110,6 +110,23 @@ def test_dedupe_stream_keeps_one_row_per_id(spark, scratch):
     assert sorted(ids) == sorted(f"e{i}" for i in range(8))
 
 
+def test_dedupe_stream_keeps_rows_of_a_lagging_partition(spark, scratch):
+    inbox, out, ckpt = (os.path.join(scratch, x) for x in ("inbox", "unique", "c"))
+
+    def run():
+        finish(jobs.dedupe_stream(broker_stream(spark, folder=inbox, max_files_per_trigger=1), out, ckpt, available_now=True))
+        return sorted(r.id for r in jobs.read_stream_table(spark, out).collect())
+
+    records = [message(i) for i in range(30)]
+    late = [("transactions", r[1], r[2], r[3] - dt.timedelta(hours=1), r[4]) for r in records[10:]]
+    land_records(spark, inbox, "p1", records[:10])
+    land_records(spark, inbox, "p2", late[:10])
+    land_records(spark, inbox, "p3", late[10:])
+    assert run() == sorted(f"e{i}" for i in range(30))
+    land_records(spark, inbox, "p4", records[:5])
+    assert run() == sorted(f"e{i}" for i in range(30))
+
+
 def test_active_users_stream_emits_closed_windows(spark, scratch):
     records = [message(i, user=f"user_{i % 3:04d}") for i in range(60)]
     inbox = os.path.join(scratch, "inbox")
