@@ -75,3 +75,13 @@ def test_market_fetch_documents(spark, scratch):
     assert {r.fetched_at for r in rows} == {dt.datetime(2026, 1, 2, 18, 55, 34, 821339)}
     assert sorted((r.symbol, r.current_price) for r in rows) == [("VOTE", 5.3), ("vote", None)]
     assert rows[0].name == "Vøtémøri"
+
+
+def test_special_characters_in_a_landed_file_name_survive(spark, scratch):
+    import os
+
+    from lakeshore.sources.landed import read_landed_csv
+
+    with open(os.path.join(scratch, "a b%1+c.csv"), "w", encoding="utf-8") as out:
+        out.write('id,user_id,category,region,amount,event_type,timestamp\n"e1","u1","food","us-east","1.0","purchase","2026-01-01T00:00:00"\n')
+    assert [(r.source_file, r.line_no) for r in read_landed_csv(spark, scratch, scratch).collect()] == [("a b%1+c.csv", 2)]
