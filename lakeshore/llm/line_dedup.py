@@ -62,7 +62,7 @@ def _without(size: int):
                         kept.append(line)
                     index += 1
                 body = "\n".join(kept)
-                out.append((body if removed < index else "", index, removed))
+                out.append((body if removed < index or not removed else "", index, removed))
             yield pd.DataFrame(out, columns=["text", "n_lines", "n_removed"])
     return F.pandas_udf(cut, "text string, n_lines long, n_removed long").asNondeterministic()
 
