@@ -35,6 +35,8 @@ SIMILAR_PERCENT = 75
 OVERLAP_FRAGMENTS = 8
 # Turns that join groups cheaply before all remaining candidates are compared; they change the work, not the result.
 LEADER_TURNS = 4
+# The sets that share an n-gram are dealt into so many blocks by their name when remaining pairs are listed.
+PAIR_BLOCKS = 128
 
 _OWNERS = {"nodes": np.int64, "sizes": np.int32}
 
@@ -200,13 +202,34 @@ def _leaders(placed: DataFrame, turn: int, percent: int) -> DataFrame:
     return named.groupBy("a").agg(F.max_by("b", F.struct("votes", "b")).alias("b"))
 
 
+def _remaining_pairs(placed: DataFrame, percent: int) -> DataFrame:
+    """Every candidate pair of sets from different components, once.
+
+    For each n-gram, the sets outside its largest component meet all others in
+    blocks, so that a pair found by many n-grams is one row and not many.
+    """
+    members = placed.groupBy("gram", "component").agg(F.count(F.lit(1)).alias("k"))
+    largest = (members.groupBy("gram").agg(F.max(F.struct("k", "component"))["component"].alias("main"), F.count(F.lit(1)).alias("parts"))
+               .filter("parts > 1").select("gram", "main"))
+    mixed = placed.join(largest, "gram").withColumn("in_main", F.col("component") == F.col("main"))
+    other = F.struct("node", "n", "m", "at", "component", "in_main")
+    blocked = (mixed.groupBy("gram", F.pmod(F.xxhash64("node"), F.lit(PAIR_BLOCKS)).alias("block"))
+               .agg(F.collect_list(other).alias("others")))
+    # The last line bounds what the first shared n-gram and all later ones can add up to.
+    fits = F.expr(f"""transform(filter(others, o -> o.component <> component and (o.in_main or node < o.node)
+        and 100 * least(n, o.n) >= {percent} * greatest(n, o.n)
+        and (100 + {percent}) * least(m - at, o.m - o.at) >= {percent} * (n + o.n)), o -> o.node)""")
+    return (mixed.filter("not in_main").join(blocked, "gram").select(F.col("node").alias("a"), "block", fits.alias("found"))
+            .filter("size(found) > 0").groupBy("a", "block").agg(F.array_distinct(F.flatten(F.collect_list("found"))).alias("found"))
+            .select("a", F.explode("found").alias("b")))
+
+
 def linked_sets(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     """``node`` and ``component`` of every set that is linked with a smaller-named one.
 
     In turns, sets are compared with leaders, which joins groups of near copies
-    at about one pair for each member. Then all
-    candidate pairs that still lie in different components are compared, so
-    that no connection is missed.
+    at about one pair for each member. Then all candidate pairs that still lie
+    in different components are compared, so that no connection is missed.
     """
     openings = stored(_openings(sets, percent), "ngram_join")
     known = None
@@ -215,17 +238,7 @@ def linked_sets(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
         if found.isEmpty():
             break
         known = components(_with_known(found, known))
-    placed = _placed(openings, known)
-    mixed = placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    open_ = placed.join(mixed.select("gram"), "gram", "left_semi")
-    one = open_.select("gram", *[F.col(c).alias(f"{c}_a") for c in ("node", "n", "m", "at", "component")])
-    two = open_.select("gram", *[F.col(c).alias(f"{c}_b") for c in ("node", "n", "m", "at", "component")])
-    # What the first shared n-gram and all later ones can add up to at most.
-    enough = f"(100 + {percent}) * least(m_a - at_a, m_b - at_b) >= {percent} * (n_a + n_b)"
-    rest = (one.join(two, "gram").filter("component_a < component_b")
-            .filter(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)").filter(enough)
-            .select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct())
-    rest = stored(rest, "ngram_join")
+    rest = stored(_remaining_pairs(_placed(openings, known), percent), "ngram_join")
     more = stored(similar_pairs(rest, sets, percent), "ngram_join")
     if not more.isEmpty():
         known = components(_with_known(more, known))
