@@ -33,6 +33,7 @@ LENGTH = 50
 ANCHOR = 24
 _BEFORE = LENGTH - ANCHOR  # an anchor's strings begin at most so many bytes before it
 _WIDTH = _BEFORE + LENGTH
+INDEXES = 8  # a task's surroundings are split by anchor into so many indexes, which are sorted quickly
 _AROUND = np.dtype(("V", _WIDTH))
 
 
@@ -126,9 +127,11 @@ def _deal_surroundings(targets: int):
                     part = slice(a, a + (1 << 18))
                     around = padded[start[part, None] + np.arange(_WIDTH)]
                     around[np.arange(_WIDTH) >= size[part, None]] = 0
-                    yield from ex.pack(ex.target_of(tb.mix(anchors[part]), targets), owner[part],
+                    index = ex.target_of(tb.mix(anchors[part]), targets * INDEXES)
+                    yield from ex.pack(index // INDEXES, owner[part],
                                        {"docs": docs[block.first:block.first + len(block)]},
                                        {"start": (start - block.bounds[owner])[part].astype(np.uint32), "size": size[part].astype(np.uint8),
+                                        "index": (index % INDEXES).astype(np.uint8),
                                         "around": np.ascontiguousarray(around).view(_AROUND).ravel()})
     return task
 
@@ -187,37 +190,46 @@ def matching_statistics(n: int, at: np.ndarray, length: np.ndarray) -> np.ndarra
     return np.maximum(length[head] - (np.arange(n) - at[head]), 0)
 
 
-def _mark_repeats(targets: int):
+def earlier_strings(docs: np.ndarray, around: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """For each surrounding, the strings in it (by their start, as bits) that a document with a smaller id has too."""
+    edges = np.arange(len(around) + 1) * _WIDTH
+    names = np.concatenate([tb.hash_pieces(part.ravel(), tb.Pieces(edges[:len(part)], edges[1:len(part) + 1], edges))
+                            for part in np.split(around, range(1 << 15, len(around), 1 << 15))]) + sizes
+    _, first, which = np.unique(names, return_index=True, return_inverse=True)
+    least = np.full(len(first), np.iinfo(np.int64).max)
+    np.minimum.at(least, which, docs)
+    # One text of all different surroundings, each closed by a 1, and a 0 at the end.
+    codes = np.c_[around[first].astype(np.int16) + 2, np.ones(len(first), np.int16)]
+    size = sizes[first].astype(np.int64)
+    codes[np.arange(len(first)), size] = 1
+    inside = np.arange(_WIDTH + 1) <= size[:, None]
+    text = np.r_[codes[inside], np.int16(0)]
+    order = suffix_order(text)
+    matched = matching_statistics(len(text), *match_heads(text, order))
+    groups = np.flatnonzero(matched[order] < LENGTH)
+    string = np.r_[np.repeat(np.arange(len(first)), size + 1), 0]
+    smallest = np.minimum.reduceat(np.r_[least, 0][string[order]], groups)
+    smallest_at = np.empty(len(text), dtype=np.int64)
+    smallest_at[order] = np.repeat(smallest, np.diff(np.r_[groups, len(text)]))
+    begins = np.r_[0, np.cumsum(size + 1)][:-1]
+    bits = np.zeros(len(docs), dtype=np.uint32)
+    for i in range(_BEFORE + 1):
+        there = i + LENGTH <= size
+        earliest = np.where(there, smallest_at[np.minimum(begins + i, len(text) - 1)], np.iinfo(np.int64).max)
+        bits |= (earliest[which] < docs).astype(np.uint32) << np.uint32(i)
+    return bits
+
+
+def _mark_repeats(targets: int):
+    """The strings of a target's surroundings that an earlier document has too, sent on by document."""
     def task(table: pa.Table) -> pa.Table:
-        x = ex.unpack(table, {"docs": np.int64, "counts": np.int32, "start": np.uint32, "size": np.uint8, "around": np.uint8})
+        x = ex.unpack(table, {"docs": np.int64, "counts": np.int32, "start": np.uint32, "size": np.uint8, "index": np.uint8, "around": np.uint8})
         owner = np.repeat(np.arange(len(x["docs"])), x["counts"])
         docs, around = x["docs"][owner], x["around"].reshape(-1, _WIDTH)
-        edges = np.arange(len(around) + 1) * _WIDTH
-        names = np.concatenate([tb.hash_pieces(part.ravel(), tb.Pieces(edges[:len(part)], edges[1:len(part) + 1], edges))
-                                for part in np.split(around, range(1 << 15, len(around), 1 << 15))]) + x["size"]
-        _, first, which = np.unique(names, return_index=True, return_inverse=True)
-        least = np.full(len(first), np.iinfo(np.int64).max)
-        np.minimum.at(least, which, docs)
-        # One text of all different surroundings, each closed by a 1, and a 0 at the end.
-        codes = np.c_[around[first].astype(np.int16) + 2, np.ones(len(first), np.int16)]
-        size = x["size"][first].astype(np.int64)
-        codes[np.arange(len(first)), size] = 1
-        inside = np.arange(_WIDTH + 1) <= size[:, None]
-        text = np.r_[codes[inside], np.int16(0)]
-        order = suffix_order(text)
-        matched = matching_statistics(len(text), *match_heads(text, order))
-        groups = np.flatnonzero(matched[order] < LENGTH)
-        string = np.r_[np.repeat(np.arange(len(first)), size + 1), 0]
-        smallest = np.minimum.reduceat(np.r_[least, 0][string[order]], groups)
-        smallest_at = np.empty(len(text), dtype=np.int64)
-        smallest_at[order] = np.repeat(smallest, np.diff(np.r_[groups, len(text)]))
-        begins = np.r_[0, np.cumsum(size + 1)][:-1]
         bits = np.zeros(len(docs), dtype=np.uint32)
-        for i in range(_BEFORE + 1):
-            there = i + LENGTH <= size
-            earliest = np.where(there, smallest_at[np.minimum(begins + i, len(text) - 1)], np.iinfo(np.int64).max)
-            bits |= (earliest[which] < docs).astype(np.uint32) << np.uint32(i)
+        for i in np.unique(x["index"]):
+            mine = np.flatnonzero(x["index"] == i)
+            bits[mine] = earlier_strings(docs[mine], around[mine], x["size"][mine])
         hit = np.flatnonzero(bits)
         rows = ex.pack(ex.target_of(tb.mix(x["docs"].view(np.uint64)), targets)[owner[hit]], owner[hit], {"docs": x["docs"]},
                        {"start": x["start"][hit], "bits": bits[hit]})
@@ -228,14 +240,13 @@ def _mark_repeats(targets: int):
 def repeated_strings(docs: DataFrame) -> DataFrame:
     """found_in (a doc_id), with start and bits: where strings begin that a document with a smaller id has too."""
     targets = ex.n_targets(docs.sparkSession) // 2
-    indexes = 8 * targets  # small enough for an index to be sorted quickly
     texts = docs.select("doc_id", "text")
     dealt = texts.select("doc_id", tb.as_bytes("text").alias("text")).mapInArrow(_deal_anchors(targets), ex.schema({"docs": 0}, {"anchors": 0, "at": 0}))
     shared = (dealt.groupBy("target").applyInArrow(_shared_anchors(targets), ex.schema({"docs": 0}, {"anchors": 0, "at": 0}))
               .groupBy("target").applyInArrow(_by_document({"anchors": np.uint64, "at": np.uint32}), "found_in long, anchors binary, at binary"))
     around = (texts.join(shared, texts["doc_id"] == shared["found_in"])
               .select("doc_id", tb.as_bytes("text").alias("text"), "anchors", "at")
-              .mapInArrow(_deal_surroundings(indexes), ex.schema({"docs": 0}, {"start": 0, "size": 0, "around": 0})))
+              .mapInArrow(_deal_surroundings(targets), ex.schema({"docs": 0}, {"start": 0, "size": 0, "index": 0, "around": 0})))
     return (around.groupBy("target").applyInArrow(_mark_repeats(targets), ex.schema({"docs": 0}, {"start": 0, "bits": 0}))
             .groupBy("target").applyInArrow(_by_document({"start": np.uint32, "bits": np.uint32}), "found_in long, start binary, bits binary"))
 
