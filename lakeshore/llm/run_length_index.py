@@ -24,6 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshore.llm import exchange as ex
 from lakeshore.llm import text_blocks as tb
@@ -63,33 +64,39 @@ def anchors_of(block: tb.Block) -> tuple[np.ndarray, np.ndarray]:
     return chosen, hashes[chosen]
 
 
+def _named_anchors(block: tb.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Anchor positions in a block, the text of each, and their hashes spread evenly (an anchor's own hash is small)."""
+    at, hashes = anchors_of(block)
+    return at, np.searchsorted(block.bounds, at, side="right") - 1, tb.mix(hashes)
+
+
 def _deal_anchors(targets: int):
+    """The low half of every anchor's hash; the high half picks the target. A chance match only costs a later comparison."""
     def task(batches):
         for batch in batches:
             docs = batch.column("doc_id").to_numpy()
             for block in tb.blocks(batch.column("text")):
-                at, hashes = anchors_of(block)
-                owner = np.searchsorted(block.bounds, at, side="right") - 1
-                yield from ex.pack(ex.target_of(hashes, targets), owner, {"docs": docs[block.first:block.first + len(block)]},
-                                   {"anchors": hashes, "at": (at - block.bounds[owner]).astype(np.uint32)})
+                _, owner, names = _named_anchors(block)
+                yield from ex.pack(ex.target_of(names, targets), owner, {"docs": docs[block.first:block.first + len(block)]},
+                                   {"anchors": names.astype(np.uint32)})
     return task
 
 
 def _shared_anchors(targets: int):
     """Anchors that occur in two documents or more, sent on by document."""
     def task(table: pa.Table) -> pa.Table:
-        x = ex.unpack(table, {"docs": np.int64, "counts": np.int32, "anchors": np.uint64, "at": np.uint32})
+        x = ex.unpack(table, {"docs": np.int64, "counts": np.int32, "anchors": np.uint32})
         owner = np.repeat(np.arange(len(x["docs"])), x["counts"])
         mine = x["docs"][owner]
-        again = np.flatnonzero(tb.repeated(x["anchors"]))
+        again = np.flatnonzero(tb.repeated(x["anchors"].astype(np.uint64) << np.uint64(32)))
         _, which = np.unique(x["anchors"][again], return_inverse=True)
         low, high = np.full(which.max(initial=-1) + 1, np.iinfo(np.int64).max), np.full(which.max(initial=-1) + 1, np.iinfo(np.int64).min)
         np.minimum.at(low, which, mine[again])
         np.maximum.at(high, which, mine[again])
         kept = again[(low < high)[which]]
         rows = ex.pack(ex.target_of(tb.mix(x["docs"].view(np.uint64)), targets)[owner[kept]], owner[kept], {"docs": x["docs"]},
-                       {"anchors": x["anchors"][kept], "at": x["at"][kept]})
-        return pa.Table.from_batches(list(rows), schema=_schema("docs", "counts", "anchors", "at"))
+                       {"anchors": x["anchors"][kept]})
+        return pa.Table.from_batches(list(rows), schema=_schema("docs", "counts", "anchors"))
     return task
 
 
@@ -109,17 +116,22 @@ def _by_document(values: dict[str, type]):
     return task
 
 
+def _of_text(text: np.ndarray, names: np.ndarray) -> np.ndarray:
+    """Anchor and text as one number."""
+    return names.astype(np.uint64) << np.uint64(32) | text.astype(np.uint64)
+
+
 def _deal_surroundings(targets: int):
     """The bytes around each shared anchor, dealt out by anchor."""
     def task(batches):
         for batch in batches:
             docs = batch.column("doc_id").to_numpy()
             for block in tb.blocks(batch.column("text")):
-                rows = range(block.first, block.first + len(block))
-                places = [np.frombuffer(batch.column("at")[i].as_py(), np.uint32).astype(np.int64) for i in rows]
-                anchors = np.frombuffer(b"".join(batch.column("anchors")[i].as_py() for i in rows), np.uint64)
-                owner = np.repeat(np.arange(len(block)), [len(p) for p in places])
-                at = np.concatenate(places) + block.bounds[owner]
+                shared = [np.frombuffer(batch.column("anchors")[block.first + i].as_py(), np.uint32) for i in range(len(block))]
+                known = np.repeat(np.arange(len(block)), [len(s) for s in shared])
+                at, owner, names = _named_anchors(block)
+                found = tb.member(_of_text(owner, names), np.sort(_of_text(known, np.concatenate(shared))))
+                at, owner, names = at[found], owner[found], names[found]
                 start = np.maximum(at - _BEFORE, block.bounds[owner])
                 size = np.minimum(at + LENGTH, block.bounds[owner + 1]) - start
                 padded = np.r_[block.data, np.zeros(_WIDTH, np.uint8)]
@@ -127,7 +139,7 @@ def _deal_surroundings(targets: int):
                     part = slice(a, a + (1 << 18))
                     around = padded[start[part, None] + np.arange(_WIDTH)]
                     around[np.arange(_WIDTH) >= size[part, None]] = 0
-                    index = ex.target_of(tb.mix(anchors[part]), targets * INDEXES)
+                    index = ex.target_of(names[part], targets * INDEXES)
                     yield from ex.pack(index // INDEXES, owner[part],
                                        {"docs": docs[block.first:block.first + len(block)]},
                                        {"start": (start - block.bounds[owner])[part].astype(np.uint32), "size": size[part].astype(np.uint8),
@@ -241,11 +253,11 @@ def repeated_strings(docs: DataFrame) -> DataFrame:
     """found_in (a doc_id), with start and bits: where strings begin that a document with a smaller id has too."""
     targets = ex.n_targets(docs.sparkSession) // 2
     texts = docs.select("doc_id", "text")
-    dealt = texts.select("doc_id", tb.as_bytes("text").alias("text")).mapInArrow(_deal_anchors(targets), ex.schema({"docs": 0}, {"anchors": 0, "at": 0}))
-    shared = (dealt.groupBy("target").applyInArrow(_shared_anchors(targets), ex.schema({"docs": 0}, {"anchors": 0, "at": 0}))
-              .groupBy("target").applyInArrow(_by_document({"anchors": np.uint64, "at": np.uint32}), "found_in long, anchors binary, at binary"))
+    dealt = texts.select("doc_id", tb.as_bytes("text").alias("text")).mapInArrow(_deal_anchors(targets), ex.schema({"docs": 0}, {"anchors": 0}))
+    shared = (dealt.groupBy("target").applyInArrow(_shared_anchors(targets), ex.schema({"docs": 0}, {"anchors": 0}))
+              .groupBy("target").applyInArrow(_by_document({"anchors": np.uint32}), "found_in long, anchors binary"))
     around = (texts.join(shared, texts["doc_id"] == shared["found_in"])
-              .select("doc_id", tb.as_bytes("text").alias("text"), "anchors", "at")
+              .select("doc_id", tb.as_bytes("text").alias("text"), "anchors")
               .mapInArrow(_deal_surroundings(targets), ex.schema({"docs": 0}, {"start": 0, "size": 0, "index": 0, "around": 0})))
     return (around.groupBy("target").applyInArrow(_mark_repeats(targets), ex.schema({"docs": 0}, {"start": 0, "bits": 0}))
             .groupBy("target").applyInArrow(_by_document({"start": np.uint32, "bits": np.uint32}), "found_in long, start binary, bits binary"))
@@ -276,7 +288,9 @@ def drop_repeated_strings(docs: DataFrame) -> DataFrame:
     A null text is an empty one. Rows with a null id are neither searched nor
     cut. Rows that share an id are one document, which never repeats itself.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    texts = docs.select("doc_id", "text")
+    if texts.schema["doc_id"].dataType != T.LongType():  # a needless cast would keep the joins from sharing a shuffle
+        texts = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
     named = texts.filter("doc_id is not null")
     found = repeated_strings(named)
     cut = F.arrow_udf(_cut, "struct<n_bytes:long,n_removed:long,n_spans:long,kept_sha256:string,kept:binary>").asNondeterministic()
