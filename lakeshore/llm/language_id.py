@@ -82,7 +82,8 @@ def fit(labelled: DataFrame, sample: Sample = Sample()) -> Model | None:
     # A threshold on the hash that lets through about twice as many different texts as needed; the exact cut follows.
     different = known.select("lang", "_order").distinct().groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     share = F.least(F.lit(1.0), F.lit(2.0 * sample.texts) / F.col("n"))
-    near = (known.join(different, "lang").filter(F.col("_order") <= (share * 2 - 1) * F.lit(float(2**63 - 1)))
+    # One row for each language, of which the driver keeps whole samples: small enough to send to every task.
+    near = (known.join(F.broadcast(different), "lang").filter(F.col("_order") <= (share * 2 - 1) * F.lit(float(2**63 - 1)))
             .dropDuplicates(["lang", "_order"]))
     rows = near.select("lang", "_order", _features(near).alias("bits")).collect()
     by_lang: dict[str, list] = {}
