@@ -4,15 +4,15 @@ Every statistic is computed within its own snapshot: a per-snapshot
 aggregate (partially aggregated in each task) joined back on snapshot_id.
 The aggregate has one row per snapshot, so adaptive execution broadcasts it
 whenever its measured size is small and falls back to a shuffle join when it
-is not. Per-snapshot rankings use the salted two-pass top-k, so a very large
-snapshot is never ranked in a single task.
+is not. Rankings cut every snapshot to its best rows in each task, before the
+shuffle.
 """
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeshore.functions.market import cap_tier, direction_label, tier_order
@@ -223,11 +223,41 @@ def top_losers(silver: DataFrame, k: int = 5) -> DataFrame:
     return ranked.select("snapshot_id", "rank", "id", "symbol", "name", "price_usd", "price_change_24h")
 
 
+def _strongest(silver: DataFrame, k: int, tiers: tuple[str, ...]) -> DataFrame:
+    rows = silver.filter(F.col("category").isin(*tiers) & (F.col("price_change_24h") > 0))
+    return top_k_per_group(rows, ["snapshot_id"], [F.desc("price_change_24h"), F.asc("id")], k)
+
+
 def momentum_picks(silver: DataFrame, k: int = 3, tiers: tuple[str, ...] = ("Large Cap", "Mid Cap")) -> DataFrame:
     """Large or mid cap assets with a positive change, strongest first."""
-    rows = silver.filter(F.col("category").isin(*tiers) & (F.col("price_change_24h") > 0))
-    ranked = top_k_per_group(rows, ["snapshot_id"], [F.desc("price_change_24h"), F.asc("id")], k)
-    return ranked.select("snapshot_id", "rank", "id", "symbol", "name", "price_change_24h", "category")
+    return _strongest(silver, k, tiers).select("snapshot_id", "rank", "id", "symbol", "name", "price_change_24h", "category")
+
+
+def pick_returns(silver: DataFrame, k: int = 3, tiers: tuple[str, ...] = ("Large Cap", "Mid Cap")) -> DataFrame:
+    """Each momentum pick's return until the asset's next snapshot, beside the mean return of its snapshot's assets.
+
+    An asset that is never listed again has no exit and no return; the pick stays.
+    """
+    later = Window.partitionBy("id").orderBy("timestamp", "snapshot_id")
+    held = (silver.withColumn("exit_snapshot_id", F.lead("snapshot_id").over(later))
+            .withColumn("exit_usd", F.lead("price_usd").over(later))
+            .withColumn("return_pct", (F.col("exit_usd") / F.col("price_usd") - 1) * 100))
+    market = held.groupBy("snapshot_id").agg(F.avg("return_pct").alias("market_return_pct"))
+    return (_strongest(held, k, tiers).join(market, "snapshot_id")
+            .select("snapshot_id", "rank", "id", F.col("price_usd").alias("entry_usd"), "exit_snapshot_id", "exit_usd",
+                    "return_pct", "market_return_pct"))
+
+
+def price_history(silver: DataFrame) -> DataFrame:
+    """Per asset and UTC day: open, high, low and close of its snapshots, and the return since its last listed day."""
+    place = F.struct("timestamp", "snapshot_id")
+    days = (silver.groupBy("id", F.to_date("timestamp").alias("price_date"))
+            .agg(F.min_by("price_usd", place).alias("open_usd"), F.max("price_usd").alias("high_usd"),
+                 F.min("price_usd").alias("low_usd"), F.max_by("price_usd", place).alias("close_usd"),
+                 F.max_by("market_cap", place).alias("market_cap"), F.max_by("volume_24h", place).alias("volume_24h"),
+                 F.count(F.lit(1)).alias("snapshots")))
+    before = F.lag("close_usd").over(Window.partitionBy("id").orderBy("price_date"))
+    return days.withColumn("return_pct", (F.col("close_usd") / before - 1) * 100)
 
 
 def trade_alerts(silver: DataFrame, k: int = 3) -> DataFrame:

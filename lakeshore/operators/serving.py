@@ -116,6 +116,38 @@ def upsert_by_key(target: DataFrame, updates: DataFrame, keys: list[str]) -> Dat
     return kept.unionByName(updates.select(*target.columns))
 
 
+PROFILE_VALUES = ["total_orders", "lifetime_value", "avg_order", "last_seen", "is_churned"]
+# A profile has changed when one of these has; the mean follows from them.
+_COMPARED = ["total_orders", "lifetime_value", "last_seen", "is_churned"]
+HISTORY_COLUMNS = ["user_id", "version", *PROFILE_VALUES, "valid_from", "valid_to", "is_current"]
+
+
+def first_versions(profiles: DataFrame) -> DataFrame:
+    """Stored profiles as the start of a history: version 1 of each user, valid since it was updated."""
+    return profiles.select("user_id", F.lit(1).alias("version"), *PROFILE_VALUES, F.col("updated_at").alias("valid_from"),
+                           F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"))
+
+
+def add_versions(history: DataFrame, load: DataFrame, loaded_at: datetime) -> DataFrame:
+    """The history after a load: changed users get a new version and their last one ends; all else stays.
+
+    Null equals null when profiles are compared, so repeating a load changes
+    nothing. Users who are not in the load keep their current version.
+    """
+    at = F.lit(loaded_at).cast("timestamp")
+    compared = F.struct(*_COMPARED)
+    current = history.filter("is_current").select("user_id", F.col("version").alias("_last"), compared.alias("_old"))
+    changed = (load.join(current, "user_id", "left")
+               .filter(F.col("_last").isNull() | ~compared.eqNullSafe(F.col("_old"))))
+    new = changed.select("user_id", (F.coalesce("_last", F.lit(0)) + 1).alias("version"), *PROFILE_VALUES,
+                         at.alias("valid_from"), F.lit(None).cast("timestamp").alias("valid_to"), F.lit(True).alias("is_current"))
+    ended = changed.select("user_id", F.col("_last").alias("version"), F.lit(True).alias("_ended"))
+    old = (history.join(ended, ["user_id", "version"], "left")
+           .withColumn("valid_to", F.when(F.col("_ended"), at).otherwise(F.col("valid_to")))
+           .withColumn("is_current", F.col("is_current") & F.col("_ended").isNull()))
+    return old.select(*HISTORY_COLUMNS).unionByName(new)
+
+
 def constraint_violations(df: DataFrame, table_name: str, keys: list[str], text_cols: list[str],
                           money_cols: list[str]) -> DataFrame:
     """Count rows a keyed serving table would reject: null keys, duplicate keys, long text, money overflow."""

@@ -13,6 +13,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeshore.functions.parsing import parse_amount
 from lakeshore.operators.common import with_global_rank
 
 DAILY_KEYS = ["event_date", "region", "category"]
@@ -130,6 +131,40 @@ def top_spenders(profiles: DataFrame, k: int = 3) -> DataFrame:
                        "total_orders")
 
 
+def cohort_retention(silver: DataFrame) -> DataFrame:
+    """Per weekly starting cohort and week since: the cohort's users, and how many of them had an event in that week.
+
+    A user's weeks (Mondays, UTC) are gathered in one set, which the calendar
+    bounds, so the events are shuffled once, already combined by user.
+    """
+    week = F.date_trunc("week", "timestamp").cast("date")
+    users = silver.filter(F.col("timestamp").isNotNull()).groupBy("user_id").agg(F.collect_set(week).alias("weeks"))
+    pairs = users.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    since = F.floor(F.date_diff("week", "cohort_week") / 7).cast("int")
+    counts = pairs.groupBy("cohort_week", since.alias("weeks_since")).agg(F.count(F.lit(1)).alias("active_users"))
+    # All users of a cohort are active in its first week.
+    everyone = F.max(F.when(F.col("weeks_since") == 0, F.col("active_users"))).over(Window.partitionBy("cohort_week"))
+    return (counts.withColumn("cohort_users", everyone)
+            .select("cohort_week", "weeks_since", "cohort_users", "active_users",
+                    (F.col("active_users") / F.col("cohort_users")).alias("retention")))
+
+
+def amount_corrections(landed: DataFrame) -> DataFrame:
+    """Event ids that landed with two or more different readable amounts: copies, first and last amount, difference.
+
+    Every row of an id counts, but rows without a readable amount have no say
+    in which came first or last.
+    """
+    amount = parse_amount("amount")
+    placed = F.when(amount.isNotNull(), F.struct("source_file", "line_no", amount.alias("amount")))
+    return (landed.filter(F.col("id").isNotNull()).groupBy("id")
+            .agg(F.count(F.lit(1)).alias("copies"), F.min(placed)["amount"].alias("first_amount"),
+                 F.max(placed)["amount"].alias("last_amount"), F.min(amount).alias("_low"), F.max(amount).alias("_high"))
+            .filter(F.col("_low") < F.col("_high"))
+            .select("id", "copies", "first_amount", "last_amount",
+                    (F.col("last_amount") - F.col("first_amount")).alias("difference")))
+
+
 def layer_counts(bronze: DataFrame, silver: DataFrame, gold_daily: DataFrame, gold_users: DataFrame) -> DataFrame:
     """Rows per medallion layer, and silver's anomaly count on the silver row."""
     def count_of(df: DataFrame, layer: str, anomalies=None) -> DataFrame:

@@ -66,10 +66,10 @@ def write_market_silver(rows: DataFrame, out: str) -> None:
 
     A folder per snapshot would mean millions of tiny folders over time; a
     folder per day keeps files large while still pruning by date. Rows are
-    clustered by date and snapshot so each day's files hold whole snapshots.
+    clustered by date, and a day too large for one task is written by several.
     """
     (rows.withColumn("snapshot_date", F.to_date("timestamp"))
-     .repartition("snapshot_date").sortWithinPartitions("snapshot_id", "id")
+     .hint("rebalance", "snapshot_date").sortWithinPartitions("snapshot_id", "id")
      .write.mode("overwrite").partitionBy("snapshot_date").parquet(out))
 
 
@@ -122,6 +122,18 @@ def run_momentum_picks(spark: SparkSession, root: str) -> DataFrame:
     return market.momentum_picks(silver(spark, root))
 
 
+def run_pick_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the momentum picks paid off by the asset's next snapshot, beside the market's mean return."""
+    return market.pick_returns(silver(spark, root))
+
+
+def run_price_history(spark: SparkSession, root: str) -> DataFrame:
+    """Daily open, high, low, close and return per asset, written as a table and read back."""
+    out = f"{run_dir(spark, 'market_price_history')}/history"
+    market.price_history(silver(spark, root)).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def run_trade_alerts(spark: SparkSession, root: str) -> DataFrame:
     """Per snapshot, up to three flagged assets with the highest signed change and a note."""
     return market.trade_alerts(silver(spark, root))
@@ -144,14 +156,13 @@ def _nested(rows: DataFrame, order_col: str, fields: list[str], name: str) -> Da
             .select("snapshot_id", F.transform("_items", lambda x: x.dropFields("_order")).alias(name)))
 
 
-def market_report(raw: DataFrame) -> DataFrame:
-    """One nested analyst report per snapshot.
+def market_report(raw: DataFrame, silver_rows: DataFrame) -> DataFrame:
+    """One nested analyst report per snapshot, from the feed and its (stored) silver rows.
 
     Every part is a per-snapshot result with a bounded number of rows
     (profile, quality, four tiers, five movers each way, three picks, alerts
     and cautions), joined on snapshot_id.
     """
-    silver_rows = market.market_silver(raw)
     normalized = market.normalize_feed(raw)
     profile = market.bronze_profile(normalized)
     quality = market.silver_quality(raw, silver_rows)
@@ -183,9 +194,9 @@ def market_report(raw: DataFrame) -> DataFrame:
         report = report.join(part, "snapshot_id", "left")
     empty = F.array()
     vol_text = F.when(F.col("high_volatility"), F.format_string(
-        "High volatility: %.1f%% of coins flagged as anomalies, %d volume spikes.",
+        "Expect wide swings: %.1f%% of the assets moved unusually far and %d traded unusually much.",
         F.coalesce(F.col("anomaly_rate_pct"), F.lit(0.0)), F.col("volume_spikes"))).otherwise(F.format_string(
-            "Volatility within normal range: %.1f%% anomaly rate, %d volume spikes.",
+            "Calm prices: %.1f%% of the assets moved unusually far and %d traded unusually much.",
             F.coalesce(F.col("anomaly_rate_pct"), F.lit(0.0)), F.col("volume_spikes")))
     return report.select(
         "snapshot_id",
@@ -205,5 +216,7 @@ def market_report(raw: DataFrame) -> DataFrame:
 
 
 def run_market_report(spark: SparkSession, root: str) -> DataFrame:
-    """One nested analyst report per snapshot."""
-    return market_report(feed(spark, root))
+    """One nested analyst report per snapshot; market silver is written once and read by every part."""
+    out = f"{run_dir(spark, 'market_report')}/silver"
+    write_market_silver(silver(spark, root), out)
+    return market_report(feed(spark, root), spark.read.parquet(out).select(*market.SILVER_COLUMNS))

@@ -198,3 +198,31 @@ SELECT snapshot_id, timezone('UTC', fetched_at) AS fetched_at, id, symbol, name,
        total_volume, price_change_percentage_24h, price_change_percentage_7d_in_currency, high_24h, low_24h
 FROM market_feed
 """
+
+PICK_RETURNS_SQL = f"""
+WITH {SILVER_CTE},
+held AS (
+    SELECT *, lead(snapshot_id) OVER later AS exit_snapshot_id, lead(price_usd) OVER later AS exit_usd
+    FROM silver WINDOW later AS (PARTITION BY id ORDER BY timestamp, snapshot_id)
+),
+market AS (SELECT snapshot_id, avg((exit_usd / price_usd - 1) * 100) AS market_return_pct FROM held GROUP BY snapshot_id),
+picks AS (
+    SELECT *, row_number() OVER (PARTITION BY snapshot_id ORDER BY price_change_24h DESC, id) AS rank
+    FROM held WHERE category IN ('Large Cap', 'Mid Cap') AND price_change_24h > 0
+)
+SELECT snapshot_id, rank, id, price_usd AS entry_usd, exit_snapshot_id, exit_usd,
+       (exit_usd / price_usd - 1) * 100 AS return_pct, market_return_pct
+FROM picks JOIN market USING (snapshot_id) WHERE rank <= 3
+"""
+
+PRICE_HISTORY_SQL = f"""
+WITH {SILVER_CTE},
+days AS (
+    SELECT id, CAST(timestamp AS DATE) AS price_date, first(price_usd ORDER BY timestamp, snapshot_id) AS open_usd,
+           max(price_usd) AS high_usd, min(price_usd) AS low_usd, last(price_usd ORDER BY timestamp, snapshot_id) AS close_usd,
+           last(market_cap ORDER BY timestamp, snapshot_id) AS market_cap,
+           last(volume_24h ORDER BY timestamp, snapshot_id) AS volume_24h, count(*) AS snapshots
+    FROM silver GROUP BY id, price_date
+)
+SELECT *, (close_usd / lag(close_usd) OVER (PARTITION BY id ORDER BY price_date) - 1) * 100 AS return_pct FROM days
+"""

@@ -6,10 +6,11 @@ from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lakeshore.operators import serving, transactions
+from lakeshore.operators import cleaning, serving, transactions
 from lakeshore.operators.transactions import DAILY_KEYS
-from lakeshore.plans.transactions import DAILY_INPUTS, PROFILE_INPUTS, silver
+from lakeshore.plans.transactions import DAILY_INPUTS, PROFILE_INPUTS, landed, silver
 from lakeshore.session import run_dir, shared_dir
 from lakeshore.sources.tables import read_table
 
@@ -87,6 +88,31 @@ def run_upsert_user_profiles(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(f"{out}/profiles")
 
 
+# Load times of the profile history; each load sees the files landed before its day, the last one all files.
+PROFILE_LOADS = (datetime(2026, 1, 25, tzinfo=timezone.utc), datetime(2026, 2, 1, tzinfo=timezone.utc))
+
+
+def run_profile_history(spark: SparkSession, root: str, loads: tuple[datetime, ...] = PROFILE_LOADS) -> DataFrame:
+    """Every version of each user's profile with the time span in which it was valid, load after load.
+
+    A load reads the history that the one before it stored and writes its own
+    to a new folder, so a load that fails can run again.
+    """
+    out = run_dir(spark, "profile_history")
+    history = serving.first_versions(read_table(spark, root, "profile_store"))
+    rows = landed(spark, root)
+    landed_on = F.regexp_extract("source_file", r"dt=(\d{4}-\d{2}-\d{2})", 1)
+    for i, at in enumerate(loads):
+        seen = rows if i == len(loads) - 1 else rows.filter(landed_on < at.date().isoformat())
+        clean = cleaning.clean_transactions(seen.select(*cleaning.landed_columns_for(PROFILE_INPUTS)))
+        flagged = transactions.flag_churn(transactions.user_profiles(clean), at)
+        # Stored first: the load is used twice, and a sum of doubles must not come out differently.
+        serving.conform_profiles(flagged, at)[0].write.parquet(f"{out}/load_{i}")
+        serving.add_versions(history, spark.read.parquet(f"{out}/load_{i}"), at).write.parquet(f"{out}/history_{i}")
+        history = spark.read.parquet(f"{out}/history_{i}")
+    return history
+
+
 def run_serving_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the daily and user gold tables that the keyed serving tables would reject."""
     rows = silver(spark, root, DAILY_INPUTS + PROFILE_INPUTS)

@@ -18,7 +18,7 @@ from lakeshore.session import run_dir, use_utc
 from lakeshore.sources.broker import broker_records, broker_stream
 from lakeshore.sources.tables import read_table_stream
 from lakeshore.streaming import jobs
-from lakeshore.streaming.sinks import EPOCH_COLUMN, finish, read_epoch_table
+from lakeshore.streaming.sinks import EPOCH_COLUMN, finish, land_progress, read_epoch_table
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
@@ -48,6 +48,14 @@ def run_stream_epoch_log(spark: SparkSession, root: str) -> DataFrame:
     return jobs.epoch_log(spark, f"{out}/table").select("job", "epoch_id", "rows_written", "written_at")
 
 
+def run_stream_latency(spark: SparkSession, root: str) -> DataFrame:
+    """Rows and processing time of each micro-batch of the ingest stream, landed from the stream's own progress."""
+    out = run_dir(spark, "stream_latency")
+    query = finish(jobs.ingest_stream(_records(spark, root), f"{out}/table", f"{out}/checkpoint", available_now=True))
+    land_progress(spark, query, f"{out}/progress")
+    return spark.read.parquet(f"{out}/progress")
+
+
 def run_events_processed(spark: SparkSession, root: str) -> DataFrame:
     """Running count of stream events by region and category kept in streaming state."""
     out = run_dir(spark, "events_processed")

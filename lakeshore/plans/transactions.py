@@ -155,6 +155,16 @@ def run_top_spenders(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     return transactions.top_spenders(transactions.user_profiles(silver(spark, root, PROFILE_INPUTS)), k)
 
 
+def run_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many users of each weekly starting cohort are still active in later weeks."""
+    return transactions.cohort_retention(silver(spark, root, PROFILE_INPUTS))
+
+
+def run_amount_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Events that landed again with another amount, which silver ignores because it keeps the first copy."""
+    return transactions.amount_corrections(landed(spark, root).select("id", "amount", "source_file", "line_no"))
+
+
 def run_layer_counts(spark: SparkSession, root: str) -> DataFrame:
     """Rows per medallion layer and silver's anomaly count."""
     bronze = landed(spark, root)

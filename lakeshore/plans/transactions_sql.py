@@ -273,3 +273,25 @@ SELECT event_date, region, category, count(*) AS total_events FROM silver GROUP
 LANDED_ROWS_SQL = """
 SELECT id, user_id, category, region, amount, event_type, timestamp, source_file, line_no FROM txn_landed
 """
+
+COHORT_RETENTION_SQL = f"""
+WITH {SILVER_CTE},
+weeks AS (SELECT DISTINCT user_id, CAST(date_trunc('week', timestamp) AS DATE) AS week FROM silver WHERE timestamp IS NOT NULL),
+cohorts AS (SELECT user_id, min(week) AS cohort_week FROM weeks GROUP BY user_id),
+sizes AS (SELECT cohort_week, count(*) AS cohort_users FROM cohorts GROUP BY cohort_week)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_since, cohort_users, count(*) AS active_users,
+       count(*) / cohort_users AS retention
+FROM weeks JOIN cohorts USING (user_id) JOIN sizes USING (cohort_week)
+GROUP BY cohort_week, weeks_since, cohort_users
+"""
+
+AMOUNT_CORRECTIONS_SQL = f"""
+WITH amounts AS (SELECT id, source_file, line_no, {_AMOUNT} AS parsed FROM txn_landed WHERE id IS NOT NULL),
+corrected AS (
+    SELECT id, count(*) AS copies,
+           first(parsed ORDER BY source_file, line_no) FILTER (WHERE parsed IS NOT NULL) AS first_amount,
+           last(parsed ORDER BY source_file, line_no) FILTER (WHERE parsed IS NOT NULL) AS last_amount
+    FROM amounts GROUP BY id HAVING count(DISTINCT parsed) > 1
+)
+SELECT id, copies, first_amount, last_amount, last_amount - first_amount AS difference FROM corrected
+"""

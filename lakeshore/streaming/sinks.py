@@ -62,7 +62,7 @@ def progress_rows(spark: SparkSession, query: StreamingQuery) -> DataFrame:
     """The query's recent micro-batches as rows: batch id, input rows, rows per second and batch duration.
 
     Spark keeps a bounded number of recent progress reports on the driver, so
-    this table is small; land it next to the sink to keep a history.
+    this table is small; :func:`land_progress` keeps a history.
     """
     rows = [(int(p["batchId"]), int(p.get("numInputRows", 0)), float(p.get("processedRowsPerSecond", 0.0)),
              int(p.get("durationMs", {}).get("triggerExecution", 0)), p["timestamp"])
@@ -70,3 +70,16 @@ def progress_rows(spark: SparkSession, query: StreamingQuery) -> DataFrame:
     return (spark.createDataFrame(rows, "batch_id long, input_rows long, rows_per_second double, "
                                         "duration_ms long, at string")
             .withColumn("at", F.col("at").try_cast("timestamp")))
+
+
+def land_progress(spark: SparkSession, query: StreamingQuery, log_path: str) -> None:
+    """Append the query's micro-batches that ``log_path`` does not hold yet; those without input are left out.
+
+    Call it after a run, or regularly while a stream runs: more often than
+    Spark forgets reports (``spark.sql.streaming.numRecentProgressUpdates``).
+    Batch ids go on after a restart, so every batch is landed once.
+    """
+    recent = progress_rows(spark, query).filter("input_rows > 0").dropDuplicates(["batch_id"])
+    recent.limit(0).write.mode("append").parquet(log_path)  # makes sure that the table exists
+    landed = spark.read.schema(recent.schema).parquet(log_path).select("batch_id")
+    recent.join(landed, "batch_id", "left_anti").coalesce(1).write.mode("append").parquet(log_path)

@@ -102,7 +102,8 @@ def test_report_has_one_row_per_snapshot(spark):
     rows = [feed_row(s, f"c{i}", chg=float(i - 5), cap=float(10 ** (7 + i % 5))) for s in (1, 2) for i in range(12)]
     from lakeshore.plans.market import market_report
 
-    report = market_report(spark.createDataFrame(rows, FEED)).orderBy("snapshot_id").collect()
+    feed = spark.createDataFrame(rows, FEED)
+    report = market_report(feed, market.market_silver(feed)).orderBy("snapshot_id").collect()
     assert [r.snapshot_id for r in report] == [1, 2]
     first = report[0]
     assert first.silver.rows_out == 12 and len(first.gold.top_gainers) == 5

@@ -37,6 +37,8 @@ CASES = [
     (tx.run_churn_summary, tsql.CHURN_SUMMARY_SQL),
     (tx.run_layer_counts, tsql.LAYER_COUNTS_SQL),
     (tx.run_top_spenders, tsql.TOP_SPENDERS_SQL),
+    (tx.run_cohort_retention, tsql.COHORT_RETENTION_SQL),
+    (tx.run_amount_corrections, tsql.AMOUNT_CORRECTIONS_SQL),
     (md.run_medallion, tsql.DAILY_PURCHASES_SQL),
     (md.run_refresh_touched_days, tsql.TOUCHED_DAYS_SQL),
     (sv.run_serving_constraint_violations, tsql.CONSTRAINT_VIOLATIONS_SQL),
@@ -54,6 +56,8 @@ CASES = [
     (mk.run_top_gainers, msql.TOP_GAINERS_SQL),
     (mk.run_top_losers, msql.TOP_LOSERS_SQL),
     (mk.run_momentum_picks, msql.MOMENTUM_PICKS_SQL),
+    (mk.run_pick_returns, msql.PICK_RETURNS_SQL),
+    (mk.run_price_history, msql.PRICE_HISTORY_SQL),
     (mk.run_trade_alerts, msql.TRADE_ALERTS_SQL),
     (mk.run_caution_list, msql.CAUTION_LIST_SQL),
     (mk.run_snapshot_preview, msql.SNAPSHOT_PREVIEW_SQL),
@@ -184,7 +188,8 @@ def test_market_report_has_every_snapshot(spark, folder, con):
 
 ODD_CASES = [(job, sql) for job, sql in CASES if job in (
     tx.run_clean_transactions, tx.run_quarantine, tx.run_dedupe, tx.run_coerce_amounts, tx.run_derive_event_dates,
-    tx.run_daily_events, tx.run_user_profiles, mk.run_market_silver, mk.run_market_snapshot_top100,
+    tx.run_daily_events, tx.run_user_profiles, tx.run_cohort_retention, tx.run_amount_corrections, mk.run_market_silver,
+    mk.run_pick_returns, mk.run_price_history, mk.run_market_snapshot_top100,
     mk.run_silver_quality, st.run_parse_event_messages, st.run_stream_ingest, ops.run_rows_per_epoch,
     ops.run_consumer_lag, ops.run_latency_histogram)]
 

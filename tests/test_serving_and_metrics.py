@@ -40,6 +40,31 @@ def test_upsert_is_idempotent_and_updates_win_whole(spark):
     assert sorted(map(tuple, twice.collect())) == rows
 
 
+def test_profile_history_keeps_replaced_versions(spark):
+    days = [dt.datetime(2026, 1, d) for d in range(1, 6)]
+    values = "total_orders long, lifetime_value decimal(18,2), avg_order decimal(18,4), last_seen timestamp, is_churned boolean"
+
+    def profiles(*rows):
+        return spark.createDataFrame([(u, n, Decimal(n), Decimal(1), seen, False, days[0]) for u, n, seen in rows],
+                                     f"user_id string, {values}, updated_at timestamp")
+
+    history = serving.first_versions(profiles(("same", 1, None), ("grows", 1, days[0]), ("absent", 1, None)))
+    load = profiles(("same", 1, None), ("grows", 2, days[1]), ("new", 1, None))
+    once = serving.add_versions(history, load, days[2])
+    twice = serving.add_versions(once, load, days[3])
+    last = serving.add_versions(twice, profiles(("grows", 3, days[3])), days[4])
+
+    def spans(df):
+        return sorted((r.user_id, r.version, r.total_orders, r.valid_from, r.valid_to, r.is_current) for r in df.collect())
+
+    kept = [("absent", 1, 1, days[0], None, True), ("new", 1, 1, days[2], None, True), ("same", 1, 1, days[0], None, True)]
+    assert spans(once) == spans(twice) == sorted(
+        kept + [("grows", 1, 1, days[0], days[2], False), ("grows", 2, 2, days[2], None, True)], key=lambda r: r[:2])
+    assert spans(last) == sorted(
+        kept + [("grows", 1, 1, days[0], days[2], False), ("grows", 2, 2, days[2], days[4], False),
+                ("grows", 3, 3, days[4], None, True)], key=lambda r: r[:2])
+
+
 def test_constraint_violations(spark):
     df = spark.createDataFrame([("u1", 1.0), ("u1", 2.0), (None, 3.0), ("x" * 70, 4.0), ("u2", 1e17)],
                                "user_id string, lifetime_value double")

@@ -13,7 +13,7 @@ from lakeshore.operators import metrics
 from lakeshore.schemas import BROKER_RECORD_SCHEMA
 from lakeshore.sources.broker import broker_stream
 from lakeshore.streaming import jobs
-from lakeshore.streaming.sinks import EPOCH_COLUMN, finish, progress_rows, read_epoch_table, write_epoch
+from lakeshore.streaming.sinks import EPOCH_COLUMN, finish, land_progress, progress_rows, read_epoch_table, write_epoch
 
 T0 = dt.datetime(2026, 1, 10, 12, 0)
 
@@ -63,6 +63,25 @@ def test_ingest_equals_batch_and_restart_adds_nothing_twice(spark, scratch):
     assert dt.date(2026, 1, 8) in dates  # late rows land in their own date
 
 
+def test_landed_progress_counts_every_batch_once_across_restarts(spark, scratch):
+    inbox, table, ckpt, log = (os.path.join(scratch, x) for x in ("inbox", "table", "ckpt", "log"))
+
+    def run():
+        query = finish(jobs.ingest_stream(broker_stream(spark, folder=inbox, max_files_per_trigger=1), table, ckpt, available_now=True))
+        land_progress(spark, query, log)
+        land_progress(spark, query, log)
+        return sorted((r.batch_id, r.input_rows) for r in spark.read.parquet(log).collect())
+
+    for i, name in enumerate(("p1", "p2")):
+        land_records(spark, inbox, name, [message(j) for j in range(10 * i, 10 * i + 5 + i)])
+    first = run()
+    assert sorted(n for _, n in first) == [5, 6]
+    assert run() == first
+    land_records(spark, inbox, "p3", [message(j) for j in range(30, 37)])
+    assert [n for _, n in run()][-1] == 7
+    assert len({b for b, _ in run()}) == 3
+
+
 def test_replayed_epoch_is_not_written_twice(spark, scratch):
     rows = batch_rows(spark, [message(i) for i in range(6)])
     table = os.path.join(scratch, "t")
