@@ -48,11 +48,11 @@ def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
     return out
 
 
-def anchors_of(block: tb.Block) -> tuple[np.ndarray, np.ndarray]:
-    """Byte positions of all anchors of a block's texts, and their hashes."""
+def anchors_of(block: tb.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Byte positions of all anchors of a block's texts, their hashes, and the anchor's hash for each string by its start."""
     n = len(block.data)
     if n < LENGTH:
-        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64), np.zeros(0, np.uint64)
     at = np.arange(n - ANCHOR + 1)
     hashes = tb.hash_pieces(block.data, tb.Pieces(at, at + ANCHOR, at))
     least = _sliding(hashes, _BEFORE + 1, np.minimum)  # of each string of LENGTH bytes
@@ -61,13 +61,23 @@ def anchors_of(block: tb.Block) -> tuple[np.ndarray, np.ndarray]:
     least = np.where(whole, least, np.uint64(0))
     edge = np.zeros(_BEFORE, dtype=np.uint64)
     chosen = np.flatnonzero(_sliding(np.r_[edge, least, edge], _BEFORE + 1, np.maximum) == hashes)
-    return chosen, hashes[chosen]
+    return chosen, hashes[chosen], least
 
 
-def _named_anchors(block: tb.Block) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Anchor positions in a block, the text of each, and their hashes spread evenly (an anchor's own hash is small)."""
-    at, hashes = anchors_of(block)
-    return at, np.searchsorted(block.bounds, at, side="right") - 1, tb.mix(hashes)
+def strings_of(at: np.ndarray, hashes: np.ndarray, least: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Starts of the first and the last string that each anchor stands for; all between them are its own too."""
+    first, last = at.copy(), at - _BEFORE
+    padded = np.r_[np.zeros(_BEFORE, np.uint64), least, np.zeros(LENGTH, np.uint64)]
+    for i in range(_BEFORE + 1):
+        own = padded[at - i + _BEFORE] == hashes
+        first[own] = at[own] - i
+        last[own] = np.maximum(last[own], at[own] - i)
+    return first, last
+
+
+def _named_anchors(block: tb.Block, at: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The text of each anchor, and the anchors' hashes spread evenly (an anchor's own hash is small)."""
+    return np.searchsorted(block.bounds, at, side="right") - 1, tb.mix(hashes)
 
 
 def _deal_anchors(targets: int):
@@ -76,7 +86,8 @@ def _deal_anchors(targets: int):
         for batch in batches:
             docs = batch.column("doc_id").to_numpy()
             for block in tb.blocks(batch.column("text")):
-                _, owner, names = _named_anchors(block)
+                at, hashes, _ = anchors_of(block)
+                owner, names = _named_anchors(block, at, hashes)
                 yield from ex.pack(ex.target_of(names, targets), owner, {"docs": docs[block.first:block.first + len(block)]},
                                    {"anchors": names.astype(np.uint32)})
     return task
@@ -122,18 +133,19 @@ def _of_text(text: np.ndarray, names: np.ndarray) -> np.ndarray:
 
 
 def _deal_surroundings(targets: int):
-    """The bytes around each shared anchor, dealt out by anchor."""
+    """The strings that each shared anchor stands for, as one stretch of bytes, dealt out by anchor."""
     def task(batches):
         for batch in batches:
             docs = batch.column("doc_id").to_numpy()
             for block in tb.blocks(batch.column("text")):
                 shared = [np.frombuffer(batch.column("anchors")[block.first + i].as_py(), np.uint32) for i in range(len(block))]
                 known = np.repeat(np.arange(len(block)), [len(s) for s in shared])
-                at, owner, names = _named_anchors(block)
+                at, hashes, least = anchors_of(block)
+                owner, names = _named_anchors(block, at, hashes)
                 found = tb.member(_of_text(owner, names), np.sort(_of_text(known, np.concatenate(shared))))
                 at, owner, names = at[found], owner[found], names[found]
-                start = np.maximum(at - _BEFORE, block.bounds[owner])
-                size = np.minimum(at + LENGTH, block.bounds[owner + 1]) - start
+                start, last = strings_of(at, hashes[found], least)
+                size = last + LENGTH - start
                 padded = np.r_[block.data, np.zeros(_WIDTH, np.uint8)]
                 for a in range(0, len(at), 1 << 18):
                     part = slice(a, a + (1 << 18))
