@@ -42,6 +42,25 @@ def schema(owners: dict[str, type], values: dict[str, type]) -> str:
     return ", ".join(["target int", *(f"{n} binary" for n in owners), "counts binary", *(f"{n} binary" for n in values)])
 
 
+def _to_bytes(values: np.ndarray) -> bytes:
+    """All lowest bytes first, then all second ones, and so on; strings of bytes stay as they are."""
+    if values.dtype.kind == "V" or values.itemsize == 1:
+        return values.tobytes()
+    return np.ascontiguousarray(values).view(np.uint8).reshape(-1, values.itemsize).T.tobytes()
+
+
+def _from_bytes(rows: list[bytes], kind: np.dtype) -> np.ndarray:
+    if kind.itemsize == 1:
+        return np.frombuffer(b"".join(rows), dtype=kind)
+    out = np.empty((sum(map(len, rows)) // kind.itemsize, kind.itemsize), dtype=np.uint8)
+    done = 0
+    for row in rows:
+        n = len(row) // kind.itemsize
+        out[done:done + n] = np.frombuffer(row, dtype=np.uint8).reshape(kind.itemsize, n).T
+        done += n
+    return out.view(kind).ravel()
+
+
 def pack(target: np.ndarray, owner: np.ndarray, owners: dict[str, np.ndarray],
          values: dict[str, np.ndarray]) -> Iterator[pa.RecordBatch]:
     """Rows for each target. ``owner`` is the index in the ``owners`` arrays of each value's owner, grouped by owner."""
@@ -56,15 +75,15 @@ def pack(target: np.ndarray, owner: np.ndarray, owners: dict[str, np.ndarray],
         cut = runs(owner[a:b])
         heads = owner[a:b][cut[:-1]]
         rows["target"].append(int(target[a]))
-        rows["counts"].append(np.diff(cut).astype(np.int32).tobytes())
+        rows["counts"].append(_to_bytes(np.diff(cut).astype(np.int32)))
         for n, v in owners.items():
-            rows[n].append(v[heads].tobytes())
+            rows[n].append(_to_bytes(v[heads]))
         for n, v in values.items():
-            rows[n].append(v[a:b].tobytes())
+            rows[n].append(_to_bytes(v[a:b]))
     yield pa.RecordBatch.from_arrays(
         [pa.array(v, type=pa.int32() if n == "target" else pa.binary()) for n, v in rows.items()], names=list(rows))
 
 
 def unpack(table: pa.Table, types: dict[str, type]) -> dict[str, np.ndarray]:
     """The binary columns of a target's rows, each joined into one array."""
-    return {n: np.frombuffer(b"".join(table.column(n).to_pylist()), dtype=t) for n, t in types.items()}
+    return {n: _from_bytes(table.column(n).to_pylist(), np.dtype(t)) for n, t in types.items()}
