@@ -138,16 +138,15 @@ def reject_reasons(landed: DataFrame, kept: DataFrame | None = None) -> DataFram
     return losers.unionByName(failed)
 
 
-def route_landed_rows(landed: DataFrame, k: float = 3.0) -> DataFrame:
+def route_landed_rows(landed: DataFrame, k: float = 3.0, kept: DataFrame | None = None) -> DataFrame:
     """Every landed row once, routed to ``outcome`` 'silver' or 'quarantine', in a single plan.
 
     Silver rows carry the silver columns, quarantined rows their reason and
-    amount text; both keep source_file and line_no. The deduplication is one
-    shuffle whose output feeds the silver rows, the three-sigma statistics and
-    the losing copies alike, so writing this frame partitioned by outcome
-    reads and shuffles the landed rows once.
+    amount text; both keep source_file and line_no. Silver, its three-sigma
+    statistics and the losing copies all start from the deduplicated rows: pass
+    them as ``kept``, stored, so that they are computed once.
     """
-    kept = dedupe_first_landed(landed)
+    kept = kept if kept is not None else dedupe_first_landed(landed)
     silver = (validate_kept(kept).transform(flag_sigma, "amount", k)
               .withColumn("amount_text", F.lit(None).cast("string"))
               .withColumn("reason", F.lit(None).cast("string"))

@@ -48,11 +48,16 @@ def run_clean_transactions(spark: SparkSession, root: str) -> DataFrame:
 def run_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Silver and the landed rows that do not reach it, written side by side.
 
-    One write routes every landed row to ``outcome=silver`` or
-    ``outcome=quarantine``, so the deduplication shuffle runs once for both.
+    The deduplicated rows are stored first. One write then routes every landed
+    row to ``outcome=silver`` or ``outcome=quarantine``, so the landed rows are
+    read twice: to deduplicate them and to find the losing copies.
     """
-    out = f"{run_dir(spark, 'quarantine')}/landed_outcomes"
-    routed = cleaning.stamp_time(cleaning.route_landed_rows(landed(spark, root)), "_processed_at",
+    folder = run_dir(spark, "quarantine")
+    out = f"{folder}/landed_outcomes"
+    rows = landed(spark, root)
+    cleaning.dedupe_first_landed(rows).write.parquet(f"{folder}/first_copies")
+    kept = spark.read.schema(rows.schema).parquet(f"{folder}/first_copies")
+    routed = cleaning.stamp_time(cleaning.route_landed_rows(rows, kept=kept), "_processed_at",
                                  datetime.now(timezone.utc))
     routed.write.mode("overwrite").partitionBy("outcome").parquet(out)
     return (spark.read.parquet(out).filter(F.col("outcome") == "quarantine")
