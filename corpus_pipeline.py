@@ -22,7 +22,7 @@ def reject_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take passages of three and more lines out of all documents but the first that has them.
+    """Take long passages and runs of three and more lines out of all documents but the first that has them.
 
     Documents of which nothing is left go; ``n_chars`` follows the new text.
     """

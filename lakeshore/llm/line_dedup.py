@@ -1,79 +1,149 @@
-"""Line deduplication over overlapping windows of three lines.
-
-Every run of three consecutive lines (blank lines aside) is hashed. A window
-that also occurs earlier in the corpus, by document id and then position, is a
-repeat, and all its lines go. Repeats that overlap merge into one removed
-passage. Single lines that recur by themselves, such as a greeting, stay.
+"""Line deduplication over overlapping windows of three units.
+
+A unit ends with its line, and inside a line at the end of a sentence or clause
+that is not very short, so that a passage is also found when it begins or ends
+inside a line. Every run of three consecutive units (blank ones aside) is
+hashed. A window that also occurs earlier in the corpus, by document id and then
+position, is a repeat; repeats that overlap or touch merge into one passage. A
+passage goes if it holds three whole lines or is long. Single lines and short
+phrases that recur by themselves, such as a greeting, stay.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.llm import text_blocks as tb
 from lakeshore.session import table_path
 
 WINDOW_LINES = 3
+# Some thirty words. Shorter passages go only if they hold three whole lines.
+PASSAGE_BYTES = 180
+# A unit ends inside a line only after so many bytes without any mark. That looks at nothing further back, so equal
+# passages are cut alike wherever they stand.
+UNIT_BYTES = 20
+MARKS = np.zeros(256, dtype=bool)
+MARKS[list(b"\n.!?,;:")] = True
+WIDE_MARKS = np.array([int.from_bytes(x.encode()) for x in "。！？，；"])
+PLAIN = np.where(tb.SPACE, 32, np.arange(256)).astype(np.uint8)
 # Named so that they can't clash with the columns of the documents.
 ID, BODY, STARTS = "_line_doc", "_line_body", "_line_starts"
 
 
+def split_units(block: tb.Block) -> tb.Pieces:
+    """The units of every text, without blank ones and the blanks around them."""
+    data = block.data
+    marks = np.flatnonzero(MARKS[data])
+    lead = np.flatnonzero((data[:-2] == 0xE3) | (data[:-2] == 0xEF)) if len(data) > 2 else marks[:0]
+    wide = lead[np.isin(data[lead].astype(np.int64) << 16 | data[lead + 1].astype(np.int64) << 8 | data[lead + 2], WIDE_MARKS)]
+    # A text's end comes as a mark without bytes.
+    at = np.r_[marks, wide, block.bounds]
+    stops = np.r_[marks + 1, wide + 3, block.bounds]
+    kind = np.repeat([0, 1, 2], [len(marks), len(wide), len(block.bounds)])
+    order = np.argsort(stops, kind="stable")
+    at, stops, kind = at[order], stops[order], kind[order]
+    roomy = np.r_[False, at[1:] - stops[:-1] >= UNIT_BYTES]
+    spaced = np.r_[data, 0][stops] == 32
+    line_end = (kind == 0) & (np.r_[data, 0][at] == 10)
+    edges = stops[line_end | (kind == 2) | roomy & (spaced | (kind == 1))]
+    full = np.flatnonzero(~tb.SPACE[data])
+    place = np.searchsorted(full, edges)
+    some = place[1:] > place[:-1]
+    starts, ends = full[place[:-1][some]], full[place[1:][some] - 1] + 1
+    return tb.Pieces(starts, ends, np.searchsorted(starts, block.bounds))
+
+
 def _windows(docs: DataFrame, size: int) -> DataFrame:
-    """One row for each window: document id, hash of its text, index of its first line, and two hashes as key."""
-    lines = F.filter(F.transform(F.split("text", "\n", -1), lambda x: F.trim(F.regexp_replace(x, r"[\t\r\x0b\x0c]", " "))),
-                     lambda x: x != "")
-    hashed = docs.select(F.col("doc_id").alias(ID), F.xxhash64("text").alias(BODY),
-                         F.transform(lines, lambda x: F.struct(F.xxhash64(x).alias("a"), F.hash(x).alias("b"))).alias("h"))
-    at = F.explode(F.sequence(F.lit(0), F.size("h") - size)).alias("at")
-    key = F.struct(F.xxhash64(*[F.col("h")[F.col("at") + i]["a"] for i in range(size)]).alias("a"),
-                   F.hash(*[F.col("h")[F.col("at") + i]["b"] for i in range(size)]).alias("b"))
-    return hashed.filter(F.size("h") >= size).select(ID, BODY, "h", at).select(ID, BODY, "at", key.alias("key"))
+    """One row for each window: document id, hash of its text, index of its first unit, and its hash and bytes as key."""
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in tb.blocks(batch.column("text")):
+                units = split_units(block)
+                first = np.flatnonzero(tb.window_starts(units.bounds, size))
+                keys = tb.hash_windows(tb.hash_pieces(PLAIN[block.data], units), size)[first]
+                total = np.r_[0, np.cumsum(units.ends - units.starts)]
+                owner = units.owners()[first]
+                rows = pa.array(owner + block.first)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(ID).take(rows), batch.column(BODY).take(rows), pa.array((first - units.bounds[owner]).astype(np.int32)),
+                     pa.array(keys.view(np.int64)), pa.array(total[first + size] - total[first])], names=[ID, BODY, "at", "hash", "bytes"])
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return (docs.select(F.col("doc_id").alias(ID), F.xxhash64("text").alias(BODY), tb.as_bytes("text").alias("text"))
+            .mapInArrow(task, f"{ID} {kind}, {BODY} long, at int, hash long, bytes long"))
 
 
 def repeated_windows(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
-    """Windows that occur earlier in the corpus, as the sorted first lines of each document that has any."""
+    """Windows that occur earlier in the corpus, as the sorted first units of each document that has any."""
     windows = _windows(docs, size)
     place = F.struct(ID, BODY, "at")
     # Combined within each task first, so a window found everywhere costs one row a task.
-    first = (windows.groupBy("key").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-             .filter("n > 1").select("key", "first"))
-    return (windows.join(first, "key").filter(place > F.col("first"))
+    first = (windows.groupBy("hash", "bytes").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
+             .filter("n > 1").select("hash", "bytes", "first"))
+    return (windows.join(first, ["hash", "bytes"]).filter(place > F.col("first"))
             .groupBy(ID, BODY).agg(F.sort_array(F.collect_set("at")).alias(STARTS)))
 
 
+def _repeated_units(lines: np.ndarray, sizes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """Flags for the units that go, given each unit's line and bytes, and the first units of the repeated windows."""
+    gone = np.zeros(len(lines), dtype=bool)
+    for run in np.split(starts, np.flatnonzero(np.diff(starts) > size) + 1):
+        first, end = run[0], run[-1] + size
+        whole = (lines[end - 1] - lines[first] + 1 - (first > 0 and lines[first - 1] == lines[first])
+                 - (end < len(lines) and lines[end] == lines[end - 1]))
+        if whole >= size or sizes[first:end].sum() >= PASSAGE_BYTES:
+            gone[first:end] = True
+    return gone
+
+
+def _cut(text: str, starts: np.ndarray, size: int) -> tuple[str, int, int]:
+    """The text that is left, the number of lines, and how many of them lost text."""
+    data = text.encode()
+    block = tb.Block(0, np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+    units = split_units(block)
+    row = np.searchsorted(np.flatnonzero(block.data == 10), units.starts)
+    full, lines = np.unique(row, return_inverse=True)
+    gone = _repeated_units(lines, units.ends - units.starts, starts, size)
+    if gone.all():
+        return "", len(full), len(full)
+    kept, n_removed, place = [], 0, 0
+    bounds = np.searchsorted(row, np.arange(row[-1] + 2))
+    for i, line in enumerate(data.split(b"\n")):
+        here = slice(*bounds[i:i + 2]) if i <= row[-1] else slice(0, 0)
+        begin, place = place, place + len(line) + 1
+        if gone[here].any():
+            n_removed += 1
+            edges = [*(units.starts[here] - begin), len(line)]
+            edges[0] = 0
+            line = b"".join(line[a:b] for a, b, out in zip(edges, edges[1:], gone[here]) if not out).rstrip(b" ")
+            if gone[here].all():
+                continue
+        kept.append(line)
+    return b"\n".join(kept).decode(), len(full), n_removed
+
+
 def _without(size: int):
     def cut(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.DataFrame]:
         for texts, starts in parts:
-            out = []
-            for text, at in zip(texts, starts):
-                kept, removed, index, covered, i = [], 0, 0, -1, 0
-                for line in ("" if text is None else text).split("\n"):
-                    if not line.strip(" \t\r\x0b\x0c"):
-                        kept.append(line)
-                        continue
-                    while i < len(at) and at[i] <= index:
-                        covered, i = at[i] + size - 1, i + 1
-                    if index <= covered:
-                        removed += 1
-                    else:
-                        kept.append(line)
-                    index += 1
-                body = "\n".join(kept)
-                out.append((body if removed < index or not removed else "", index, removed))
+            out = [(text, sum(bool(x.strip(" \t\r\x0b\x0c")) for x in (text or "").split("\n")), 0) if text is None or at is None
+                   else _cut(text, np.asarray(at), size) for text, at in zip(texts, starts)]
             yield pd.DataFrame(out, columns=["text", "n_lines", "n_removed"])
     return F.pandas_udf(cut, "text string, n_lines long, n_removed long").asNondeterministic()
 
 
 def drop_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
-    """``docs`` with the repeated lines taken out of ``text``, and the struct ``line_dedup`` (n_lines, n_removed) added.
+    """``docs`` with the repeated passages taken out of ``text``, and the struct ``line_dedup`` (n_lines, n_removed) added.
 
-    Null texts stay null and texts of fewer than ``size`` lines stay as they
+    ``n_removed`` counts the lines that lost all or some of their text.
+    Null texts stay null and texts of fewer than ``size`` units stay as they
     are. A null id sorts before all others. Rows with the same id and text are
     one document, so they don't repeat each other. A document whose lines all
-    go keeps an empty text.
+    go whole keeps an empty text.
     """
     return _cleaned(docs, size).withColumn("text", F.coalesce(F.col("line_dedup.text"), F.col("text"))).withColumn(
         "line_dedup", F.when(F.col("line_dedup").isNotNull(),
@@ -83,13 +153,12 @@ def drop_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
 def _cleaned(docs: DataFrame, size: int) -> DataFrame:
     starts = repeated_windows(docs, size)
     same: Column = docs["doc_id"].eqNullSafe(starts[ID]) & (F.xxhash64(docs["text"]) == starts[BODY])
-    none = F.array().cast("array<int>")
     return (docs.join(starts, same, "left").drop(ID, BODY)
             .withColumn("line_dedup", F.when(F.col("text").isNotNull(),
-                                             _without(size)("text", F.coalesce(STARTS, none)))).drop(STARTS))
+                                             _without(size)("text", STARTS))).drop(STARTS))
 
 
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document with its repeated passages of three and more lines removed, and how many lines went."""
+    """Every document with its repeated passages removed, and how many lines lost text."""
     docs = spark.read.parquet(table_path(folder, "documents")).select("doc_id", "text")
     return drop_repeated_lines(docs).select("doc_id", "line_dedup.*", "text")

@@ -57,6 +57,22 @@ def test_later_windows_of_three_lines_go(docs, texts):
         assert (got[i].text, got[i].n_removed) == (kept, len(gone))
 
 
+def test_long_passages_inside_lines_go(spark):
+    # Made-up sentences.
+    passage = " ".join(f"The {x} boat left the harbour at dawn with nine people and a dog on board." for x in ("red", "blue", "green", "old"))
+    short = "We thank you for reading this, please come again soon, and tell all your friends about us."
+    rows = {1: f"An opening of its own. {passage} An ending of its own.\n{short}",
+            2: f"Quite another first sentence 😀 stands here. {passage} Then it goes on.\n\n{short}",
+            3: f"{short}\nNothing here is found in any other text, so all of it stays.  Really. \n",
+            4: f"{passage}\n \nOne more line."}
+    got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(
+        spark.createDataFrame(list(rows.items()), "doc_id long, text string")).select("doc_id", "text", "line_dedup.*").collect()}
+    assert (got[1].text, got[3].text) == (rows[1], rows[3])
+    assert got[2].text == f"Quite another first sentence 😀 stands here. Then it goes on.\n\n{short}"
+    assert got[4].text == " \nOne more line."
+    assert [(got[i].n_lines, got[i].n_removed) for i in rows] == [(2, 0), (2, 1), (2, 0), (2, 1)]
+
+
 def test_line_dedup_with_odd_rows(spark, odd_docs, empty_docs):
     assert line_dedup.drop_repeated_lines(odd_docs).count() == odd_docs.count()
     assert line_dedup.drop_repeated_lines(empty_docs).count() == 0
