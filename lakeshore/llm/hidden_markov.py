@@ -26,8 +26,7 @@ CLASSES = 1 << CLASS_BITS
 END = CLASSES  # the class that holds only the end of a text
 STATES = 8
 ROUNDS = 4
-# Training reads the corpus as runs of so many words; scoring never cuts a text.
-RUN_WORDS = 256
+TRAIN_BLOCK_BYTES = 4 << 20
 SCORE_BLOCK_BYTES = 8 << 20
 _PLACE = np.uint64(64 - CLASS_BITS)
 
@@ -105,39 +104,40 @@ def _add_up(table: pa.Table) -> pa.Table:
                     schema=pa.schema([("part", pa.int32()), ("vector", pa.binary())]))
 
 
-def expected_counts(model: Model, kinds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Baum-Welch counts (start, move, emit) of runs of classes, one run a row; -1 fills up the last run."""
-    runs, length = kinds.shape
+def expected_counts(model: Model, kinds: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Baum-Welch counts (start, move, emit) of whole sequences of classes, all sequences a step at a time."""
+    lengths = np.diff(bounds)
+    order = np.argsort(-lengths, kind="stable")
+    first, left = bounds[:-1][order], lengths[order]
     k = len(model.start)
-    emit = np.c_[model.emit, np.ones(k)].T  # the filler, as the last class, says nothing
-    ahead = np.empty((length, runs, k))
-    after_end = np.zeros((length, runs, 1), dtype=bool)
-    after_end[0] = True
-    after_end[1:] = (kinds[:, :-1].T == END)[:, :, None]
-    for t in range(length):
-        come = model.start if t == 0 else np.where(after_end[t], model.start, ahead[t - 1] @ model.move)
-        ahead[t] = come * emit[kinds[:, t]]
-        ahead[t] /= ahead[t].sum(axis=1, keepdims=True)
-    back = np.ones((runs, k))
-    moves, starts = np.zeros((k, k)), np.zeros(k)
-    counts = np.zeros((k, CLASSES + 2))
-    shares = np.empty((length, runs, k))
-    for t in range(length - 1, -1, -1):
-        share = ahead[t] * back
-        share /= share.sum(axis=1, keepdims=True)
-        shares[t] = share
-        if t:
-            here = emit[kinds[:, t]] * back
-            inside = ~after_end[t][:, 0] & (kinds[:, t] >= 0)
-            scale = ((ahead[t - 1] @ model.move) * here).sum(axis=1, keepdims=True)
-            moves += (ahead[t - 1][inside]).T @ (here / scale)[inside] * model.move
-            back = np.where(after_end[t], 1.0, here @ model.move.T)
-            back /= back.sum(axis=1, keepdims=True)
-        starts += share[after_end[t][:, 0]].sum(axis=0)
-    flat = np.where(kinds.T < 0, CLASSES + 1, kinds.T).ravel()
-    for s in range(k):
-        counts[s] = np.bincount(flat, weights=shares[:, :, s].ravel(), minlength=CLASSES + 2)
-    return starts, moves, counts[:, :-1]
+    alive = np.searchsorted(-left, -np.arange(int(left[0]) if len(left) else 0), side="left")
+    # Rows are kept step by step: those of step t begin at place[t], longest sequence first.
+    place = np.r_[0, np.cumsum(alive)]
+    row = np.arange(place[-1]) - np.repeat(place[:-1], alive)
+    flat = kinds[first[row] + np.repeat(np.arange(len(alive)), alive)]
+    emit = np.ascontiguousarray(model.emit.T)[flat]
+    ahead, back = np.empty((len(flat), k)), np.ones((len(flat), k))
+    come = np.tile(model.start, (len(left), 1))
+    for t, n in enumerate(alive):
+        here = come[:n] * emit[place[t]:place[t + 1]]
+        here /= here.sum(axis=1, keepdims=True)
+        ahead[place[t]:place[t + 1]] = here
+        come = here @ model.move
+    turned = np.ascontiguousarray(model.move.T)
+    for t in range(len(alive) - 1, 0, -1):
+        here = slice(place[t], place[t + 1])
+        come = (emit[here] * back[here]) @ turned
+        back[place[t - 1]:place[t - 1] + alive[t]] = come / come.sum(axis=1, keepdims=True)
+    begin = int(alive[0]) if len(alive) else 0
+    before = ahead[np.repeat(place[:-2], alive[1:]) + row[begin:]] if len(alive) > 1 else ahead[:0]
+    emit *= back
+    after = emit[begin:]
+    after /= ((before @ model.move) * after).sum(axis=1, keepdims=True)
+    moves = before.T @ after * model.move
+    ahead *= back
+    ahead /= ahead.sum(axis=1, keepdims=True)
+    counts = np.stack([np.bincount(flat, weights=ahead[:, s], minlength=CLASSES + 1) for s in range(k)])
+    return ahead[:begin].sum(axis=0), moves, counts
 
 
 def _kinds_with_ends(block: tb.Block) -> tuple[np.ndarray, np.ndarray]:
@@ -151,11 +151,8 @@ def _expect(model: Model):
     def task(batches):
         total = None
         for batch in batches:
-            for block in tb.blocks(batch.column("text")):
-                kinds, _ = _kinds_with_ends(block)
-                runs = np.full((-(-len(kinds) // RUN_WORDS), RUN_WORDS), -1, dtype=np.int32)
-                runs.ravel()[:len(kinds)] = kinds
-                start, move, emit = expected_counts(model, runs)
+            for block in tb.blocks(batch.column("text"), TRAIN_BLOCK_BYTES):
+                start, move, emit = expected_counts(model, *_kinds_with_ends(block))
                 rows = np.c_[start, move, emit]
                 total = rows if total is None else total + rows
         if total is not None:

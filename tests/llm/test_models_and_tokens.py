@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -65,6 +66,35 @@ def test_forward_pass_is_the_sum_over_all_paths():
     assert got == pytest.approx([math.log10(total), math.log10(start @ emit[:, hidden_markov.END])])
 
 
+def test_training_counts_whole_texts():
+    rng = np.random.default_rng(4)
+    start, move, emit = (x / x.sum(-1, keepdims=True) for x in (rng.random(3), rng.random((3, 3)), rng.random((3, hidden_markov.CLASSES + 1))))
+    model = hidden_markov.Model(start, move, emit)
+    seen = [5, 9, 5, hidden_markov.END]
+    want = [np.zeros(3), np.zeros((3, 3)), np.zeros((3, hidden_markov.CLASSES + 1))]
+    paths = {p: start[p[0]] * math.prod(move[a, b] for a, b in zip(p, p[1:])) * math.prod(emit[a, x] for a, x in zip(p, seen))
+             for p in itertools.product(range(3), repeat=4)}
+    for path, weight in paths.items():
+        share = weight / sum(paths.values())
+        want[0][path[0]] += share
+        for a, b in zip(path, path[1:]):
+            want[1][a, b] += share
+        for a, x in zip(path, seen):
+            want[2][a, x] += share
+    got = hidden_markov.expected_counts(model, np.array(seen), np.array([0, 4]))
+    assert all(np.allclose(a, b) for a, b in zip(got, want))
+
+    texts = [("some words " * 700).encode(), b"", b"one", ("other " * 300).encode()]
+
+    def counts(groups):
+        batches = [pa.RecordBatch.from_arrays([pa.array(g, pa.binary())], names=["text"]) for g in groups]
+        return sum(np.stack([np.frombuffer(v.as_py()) for v in out.column("vector")]) for b in batches for out in hidden_markov._expect(model)([b]))
+    together = counts([texts])
+    assert together[:, 0].sum() == pytest.approx(4)
+    assert together[:, 1:4].sum() == pytest.approx(1400 + 1 + 300)
+    assert np.allclose(together, counts([[x] for x in texts]))
+
+
 def test_language_model_counts_and_improves_on_word_frequencies(spark, empty_docs):
     rng = random.Random(3)
     kinds = (("ba", "ko", "ri", "tu"), ("me", "lo", "sa", "ni"))
