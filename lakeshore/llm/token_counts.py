@@ -135,14 +135,22 @@ def _transducer(path: str) -> Transducer:
 def count_block(path: str, block: tb.Block) -> np.ndarray:
     """Tokens of each text of a block, as the tokenizers library counts them."""
     bpe = load(path)
-    if bpe.by_word is None or bpe.has_special(block):
-        whole = bpe.library.encode_batch_fast([block.text(i).decode() for i in range(len(block))], add_special_tokens=False)
-        return np.array([len(x.ids) for x in whole])
+
+    def by_library(texts: list[bytes]) -> list[int]:
+        return [len(x.ids) for x in bpe.library.encode_batch_fast([x.decode() for x in texts], add_special_tokens=False)]
+
+    if bpe.by_word is None:
+        return np.array(by_library([block.text(i) for i in range(len(block))]))
     words = bpe.words(block)
     _, first, which = np.unique(tb.hash_pieces(block.data, words), return_index=True, return_inverse=True)
     different = tb.Pieces(words.starts[first], words.ends[first], words.bounds)
     total = np.r_[0, np.cumsum(_transducer(path).counts(block.data, different)[which])]
-    return np.diff(total[words.bounds])
+    counts = np.diff(total[words.bounds])
+    if bpe.has_special(block):
+        # Special tokens are not made by merges, so the texts that hold one are left to the library.
+        special = [i for i in range(len(block)) if any(x in block.text(i) for x in bpe.special)]
+        counts[special] = by_library([block.text(i) for i in special])
+    return counts
 
 
 def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:

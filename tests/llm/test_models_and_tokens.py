@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.llm import harmonic_packing, hidden_markov, language_id, token_counts
+from lakeshore.llm import text_blocks as tb
 from lakeshore.llm.byte_bpe import load
 from tests.llm.conftest import SCHEMA, prose
 
@@ -66,6 +67,25 @@ def test_forward_pass_is_the_sum_over_all_paths():
     assert got == pytest.approx([math.log10(total), math.log10(start @ emit[:, hidden_markov.END])])
 
 
+def test_only_texts_with_special_strings_go_to_the_library(monkeypatch, tokenizer):
+    bpe = load(tokenizer)
+    texts = ["Made-up words.", f"one {bpe.special[0].decode()} two", "", "It's 12 more"]
+    library, asked = bpe.library, []
+
+    class Watched:
+        pre_tokenizer = library.pre_tokenizer
+
+        def encode_batch_fast(self, batch, **options):
+            asked.extend(batch)
+            return library.encode_batch_fast(batch, **options)
+
+    monkeypatch.setattr(bpe, "library", Watched())
+    block = next(tb.blocks(pa.array([x.encode() for x in texts], pa.binary())))
+    got = token_counts.count_block(tokenizer, block)
+    assert got.tolist() == [len(library.encode(x, add_special_tokens=False).ids) for x in texts]
+    assert asked == [texts[1]]
+
+
 def test_training_counts_whole_texts():
     rng = np.random.default_rng(4)
     start, move, emit = (x / x.sum(-1, keepdims=True) for x in (rng.random(3), rng.random((3, 3)), rng.random((3, hidden_markov.CLASSES + 1))))
