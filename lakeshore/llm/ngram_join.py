@@ -1,15 +1,15 @@
 """Jaccard similarity join over word n-grams, by vertical partitioning.
 
-The global order of all n-grams is cut into fragments, and every task works on
-one fragment of all documents:
+The global order of all n-grams is cut into fragments. In the first step every
+task works on one fragment of all documents:
 
 1. Each document's set of n-gram hashes is dealt out to the fragments. A
    fragment finds the n-grams that occur in two or more different sets. A set
    of which too few n-grams recur can't have a partner and is done.
 2. The remaining sets order their n-grams from rare to frequent. Two sets that
    are similar enough share one of the first few, which gives candidate pairs.
-3. The overlap of a candidate pair is counted in each fragment by itself, and
-   the partial counts are summed for each pair.
+3. The overlap of a candidate pair is counted in one row that holds both whole
+   sets, part by part.
 
 Equal sets are one node throughout, and pairs inside a component that is
 already known are never listed, so thousands of copies cost thousands of
@@ -165,7 +165,7 @@ def _openings(sets: DataFrame, percent: int) -> DataFrame:
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of nodes that are similar enough: overlaps are counted by fragment and summed."""
+    """The pairs (a, b) of nodes that are similar enough, by the overlap of their whole sets."""
     shift = 64 - (OVERLAP_FRAGMENTS - 1).bit_length()
     cut = sets.select("node", "n", F.transform(F.sequence(F.lit(0), F.lit(OVERLAP_FRAGMENTS - 1)), lambda f: F.filter(
         "grams", lambda g: F.shiftrightunsigned(g, shift) == f.cast("long"))).alias("parts"))
