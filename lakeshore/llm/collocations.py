@@ -28,6 +28,7 @@ from lakeshore.operators.common import with_global_rank
 from lakeshore.session import table_path
 
 UNDETERMINED = "und"
+MAX_BROADCAST_LANGS = 100_000
 ENDS = np.zeros(256, dtype=bool)
 ENDS[[ord(c) for c in ".,;:!?"]] = True
 ENDS[10:14] = True
@@ -249,7 +250,11 @@ def _ranked(phrases: DataFrame, words: DataFrame, wanted: int) -> DataFrame:
     ranked = with_global_rank(spelled, [F.col("lang_key"), F.col("score").desc(), F.col("a").desc(), F.col("phrase")], "place")
     begins = ranked.groupBy("lang_key").agg(F.min("place").alias("begin"))
     sizes = words.groupBy("lang_key").agg(F.sum("n").alias("n"), F.first("lang").alias("lang"))
-    return (ranked.join(begins.join(sizes, "lang_key"), "lang_key")
+    langs = begins.join(sizes, "lang_key")
+    # One row for each language. Few languages go to every task, so that a large one isn't gathered in one.
+    if langs.count() <= MAX_BROADCAST_LANGS:
+        langs = F.broadcast(langs)
+    return (ranked.join(langs, "lang_key")
             .withColumn("rank", (F.col("place") - F.col("begin") + 1).cast("long")).filter(F.col("rank") <= wanted)
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))
 

@@ -38,6 +38,8 @@ SENTENCE_ENDS = np.isin(np.arange(256), list(b".!?"))
 REACHES = [(i, j) for j in range(2, 5) for i in range(1, j)]
 GAP_WEIGHT = 0.6
 WIDTH = 0.2
+# Less likeness than this counts as none, so most words need no closer look.
+FAINT = 0.25
 # Word beginnings less telling than this are left out; chance alone hardly reaches it.
 TELLING = 7
 # Costs of an error that training tries; the one that ranks unseen texts best is kept.
@@ -49,10 +51,10 @@ BLOCK = 1 << 20
 class Sample:
     """How many different texts of each label train the model, how many landmarks it has, and sentences of a text it sees."""
 
-    toxic: int = 2000
-    clean: int = 4000
-    landmarks: int = 192
-    sentences: int = 8
+    toxic: int = 1500
+    clean: int = 3000
+    landmarks: int = 160
+    sentences: int = 6
 
 
 @dataclass(frozen=True)
@@ -101,8 +103,8 @@ def subsequences(codes: np.ndarray, word: np.ndarray) -> Iterator[tuple[np.ndarr
 
 def sharpen(alike: np.ndarray) -> np.ndarray:
     """A Gaussian of the distance from full likeness, so that many slight likenesses don't add up to an insult."""
-    floor = np.exp(-0.5 / WIDTH ** 2)
-    return (np.exp(-0.5 * ((1 - alike) / WIDTH) ** 2) - floor) / (1 - floor)
+    floor = np.exp(-0.5 * ((1 - FAINT) / WIDTH) ** 2)
+    return np.maximum(np.exp(-0.5 * ((1 - np.minimum(alike, 1)) / WIDTH) ** 2) - floor, 0) / (1 - floor)
 
 
 @dataclass(frozen=True)
@@ -114,6 +116,7 @@ class Landmarks:
     begins: np.ndarray
     landmark: np.ndarray
     weight: np.ndarray
+    most: np.ndarray  # largest weight of each subsequence
 
 
 def make_landmarks(words: list[bytes]) -> Landmarks:
@@ -132,13 +135,14 @@ def make_landmarks(words: list[bytes]) -> Landmarks:
     slots[list(lists)] = np.arange(len(lists))
     return Landmarks(len(words), slots, np.r_[0, np.cumsum([len(v) for v in lists.values()])].astype(np.int64),
                      np.array([k for v in lists.values() for k in v], dtype=np.int64),
-                     np.array([w for v in lists.values() for w in v.values()]))
+                     np.array([w for v in lists.values() for w in v.values()]),
+                     np.array([max(v.values()) for v in lists.values()]))
 
 
 def likeness(words: Words, marks: Landmarks) -> tuple[np.ndarray, np.ndarray]:
-    """Sharpened likeness of each different word to each landmark, and which of these rows belongs to each word."""
+    """Sharpened likeness to each landmark of the words that have any, and the row of each word; the last row is all 0."""
     if not len(words.sentence):
-        return np.zeros((0, marks.number)), words.sentence
+        return np.zeros((1, marks.number)), words.sentence
     _, first, which = np.unique(tb.hash_pieces(words.codes, words.pieces), return_index=True, return_inverse=True)
     size = words.pieces.ends - words.pieces.starts
     row = np.full(len(size), -1, dtype=np.int64)
@@ -147,16 +151,29 @@ def likeness(words: Words, marks: Landmarks) -> tuple[np.ndarray, np.ndarray]:
     row = np.repeat(row, size)
     chosen = np.flatnonzero(row >= 0)
     codes, row = words.codes[chosen], row[chosen]
-    out = np.zeros(len(first) * marks.number)
+    shared = []
+    bound = np.zeros(len(first))
     for at, found, weight in subsequences(codes, row):
         slot = marks.slots[found]
         hit = np.flatnonzero(slot >= 0)
-        slot, owner = slot[hit], row[at[hit]]
+        shared.append((slot[hit], row[at[hit]], weight))
+        bound += np.bincount(shared[-1][1], weights=weight * marks.most[shared[-1][0]], minlength=len(first))
+    near = np.flatnonzero(bound > FAINT)
+    place = np.full(len(first), len(near), dtype=np.int64)
+    place[near] = np.arange(len(near))
+    cells, shares = [np.zeros(0, dtype=np.int64)], [np.zeros(0)]
+    for slot, owner, weight in shared:
+        owner = place[owner]
+        slot, owner = slot[owner < len(near)], owner[owner < len(near)]
         n = marks.begins[slot + 1] - marks.begins[slot]
         entry = np.repeat(marks.begins[slot] - np.r_[0, np.cumsum(n)[:-1]], n) + np.arange(int(n.sum()))
-        out += np.bincount(np.repeat(owner * marks.number, n) + marks.landmark[entry],
-                           weights=weight * marks.weight[entry], minlength=len(out))
-    return sharpen(np.minimum(out, 1)).reshape(-1, marks.number), which
+        cells.append(np.repeat(owner * marks.number, n) + marks.landmark[entry])
+        shares.append(weight * marks.weight[entry])
+    out = np.bincount(np.concatenate(cells), weights=np.concatenate(shares), minlength=(len(near) + 1) * marks.number)
+    some = np.flatnonzero(out > FAINT)
+    sharp = np.zeros(len(out))
+    sharp[some] = sharpen(out[some])
+    return sharp.reshape(-1, marks.number), place[which]
 
 
 @dataclass(frozen=True)
@@ -175,7 +192,10 @@ class Model:
         words = fold_words(block)
         if len(words.sentence):
             alike, which = likeness(words, self.marks)
-            by_sentence = np.bincount(words.sentence, weights=(alike @ self.weights)[which])
+            some = np.flatnonzero(alike)
+            by_word = np.bincount(some // len(self.weights), weights=alike.ravel()[some] * self.weights[some % len(self.weights)],
+                                  minlength=len(alike))
+            by_sentence = np.bincount(words.sentence, weights=by_word[which])
             np.maximum.at(out, words.text_of_sentence, by_sentence + self.constant)
         return out
 
