@@ -9,16 +9,19 @@ functions with a timed trigger and a Kafka source.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeshore.operators import events as ev
 from lakeshore.operators import market
+from lakeshore.operators.serving import DAILY_SERVING_SCHEMA
 from lakeshore.plans.tables import mirror_table, publish_messages
 from lakeshore.plans.transactions import silver
 from lakeshore.session import run_dir, use_utc
 from lakeshore.sources.broker import broker_records, broker_stream
 from lakeshore.sources.tables import read_table_stream
-from lakeshore.streaming import jobs
-from lakeshore.streaming.sinks import EPOCH_COLUMN, finish, land_progress, read_epoch_table
+from lakeshore.streaming import file_table, jobs
+from lakeshore.streaming.dashboard import ServingTables, serve_stream
+from lakeshore.streaming.sinks import finish, finish_and_land_progress
 
 
 def _records(spark: SparkSession, root: str) -> DataFrame:
@@ -51,8 +54,8 @@ def run_stream_epoch_log(spark: SparkSession, root: str) -> DataFrame:
 def run_stream_latency(spark: SparkSession, root: str) -> DataFrame:
     """Rows and processing time of each micro-batch of the ingest stream, landed from the stream's own progress."""
     out = run_dir(spark, "stream_latency")
-    query = finish(jobs.ingest_stream(_records(spark, root), f"{out}/table", f"{out}/checkpoint", available_now=True))
-    land_progress(spark, query, f"{out}/progress")
+    query = jobs.ingest_stream(_records(spark, root), f"{out}/table", f"{out}/checkpoint", available_now=True)
+    finish_and_land_progress(spark, query, f"{out}/progress")
     return spark.read.parquet(f"{out}/progress")
 
 
@@ -95,21 +98,44 @@ def run_stream_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
     return jobs.read_rollup(spark, f"{out}/rollup")
 
 
+def run_stream_to_serving(spark: SparkSession, root: str) -> DataFrame:
+    """From the topic to the keyed daily serving table in one stream; returns the serving table."""
+    out = run_dir(spark, "stream_to_serving")
+    tables = ServingTables(out)
+    finish(serve_stream(_records(spark, root), tables, f"{out}/checkpoint", available_now=True))
+    return file_table.read(spark, tables.serving).select(*DAILY_SERVING_SCHEMA.names)
+
+
+def compact_stream_table(records: DataFrame, out: str, target: int = file_table.TARGET_BYTES) -> DataFrame:
+    """Ingest all waiting records in micro-batches under ``out``, then merge the small files that they leave.
+
+    One row for each event_date: its rows, and its files before and after.
+    """
+    spark, table = records.sparkSession, f"{out}/table"
+    finish(jobs.ingest_stream(records, table, f"{out}/checkpoint", available_now=True))
+    files = file_table.merge_small_files(spark, table, target)
+    day = F.split_part("partition", F.lit("="), F.lit(2)).try_cast("date")  # the folder of null dates gives null
+    counted = jobs.read_stream_table(spark, table).groupBy("event_date").agg(F.count(F.lit(1)).alias("rows_count"))
+    files = files.select(day.alias("_day"), "files_before", "files_after")
+    return (counted.join(files, counted["event_date"].eqNullSafe(files["_day"]))
+            .select("event_date", "rows_count", "files_before", "files_after"))
+
+
 def run_market_refresh_stream(spark: SparkSession, root: str) -> DataFrame:
     """Market silver built snapshot by snapshot from a stream of fetches."""
     use_utc(spark)
     out = run_dir(spark, "market_refresh_stream")
     snapshots = read_table_stream(spark, root, "market_feed")
     finish(jobs.market_refresh_stream(snapshots, f"{out}/silver", f"{out}/checkpoint", available_now=True))
-    return read_epoch_table(spark, f"{out}/silver").select(*market.SILVER_COLUMNS)
+    return file_table.read(spark, f"{out}/silver").select(*market.SILVER_COLUMNS)
 
 
 def run_mirror_table(spark: SparkSession, root: str) -> DataFrame:
     """Build the stream table, then mirror it to a second location and return the copy."""
     out = run_dir(spark, "mirror_table")
     finish(jobs.ingest_stream(_records(spark, root), f"{out}/table", f"{out}/checkpoint", available_now=True))
-    mirror_table(spark, f"{out}/table", f"{out}/copy", ["event_date", EPOCH_COLUMN])
-    return jobs.read_stream_table(spark, f"{out}/copy")
+    mirror_table(jobs.read_stream_table(spark, f"{out}/table"), f"{out}/copy", ["event_date"])
+    return spark.read.parquet(f"{out}/copy").select(*ev.STREAM_COLUMNS)
 
 
 def run_parse_event_messages(spark: SparkSession, root: str) -> DataFrame:

@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 
-def mirror_table(spark: SparkSession, source: str, destination: str, partition_cols: list[str],
-                 fmt: str = "parquet") -> None:
-    """Copy a table to another location (any Hadoop file system URI), keeping its partition layout.
+def mirror_table(rows: DataFrame, destination: str, by: list[str], fmt: str = "parquet") -> None:
+    """Copy a table's rows to another location (any Hadoop file system URI), laid out by the columns ``by``.
 
     The destination is replaced, so copying again after the source grew gives
     an equal copy, never a doubled one. The copy is a distributed read and
     write; nothing passes through the driver.
     """
-    table = spark.read.format(fmt).load(source)
-    (table.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(*partition_cols).save(destination))
+    (rows.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*by).save(destination))
 
 
 def publish_messages(messages: DataFrame, *, brokers: str | None = None, topic: str = "transactions",
@@ -49,8 +47,3 @@ def write_partitioned(df: DataFrame, path: str, by: str = "event_date", fmt: str
     """
     df.repartition(by).write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "static") \
         .partitionBy(by).save(path)
-
-
-def append_partitioned(df: DataFrame, path: str, by: str = "event_date", fmt: str = "parquet") -> None:
-    """Append rows to a table laid out one folder per value of ``by`` (Delta or Parquet)."""
-    df.write.format(fmt).mode("append").partitionBy(by).save(path)

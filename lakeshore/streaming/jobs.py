@@ -6,7 +6,7 @@ and a batch over the same input give the same rows.
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,14 +17,8 @@ from lakeshore.operators import market, metrics
 from lakeshore.operators.transactions import DAILY_KEYS
 from lakeshore.sources.broker import record_text
 from lakeshore.sources.landed import relative_path, with_line_numbers
-from lakeshore.streaming.sinks import (
-    EPOCH_COLUMN,
-    finish,
-    log_epoch,
-    read_epoch_table,
-    with_trigger,
-    write_epoch,
-)
+from lakeshore.streaming import file_table
+from lakeshore.streaming.sinks import EPOCH_COLUMN, finish, with_trigger, write_epoch
 
 
 def record_stream_to_table(records: DataFrame, out: str, checkpoint: str, *, processing_time: str | None = None,
@@ -40,30 +34,39 @@ def ingest_stream(records: DataFrame, table: str, checkpoint: str, *, limit: flo
                   job: str = "stream_ingest") -> StreamingQuery:
     """Broker JSON to typed, dated, flagged rows appended to a table partitioned by event_date.
 
-    Empty micro-batches are skipped, each epoch's partitions are replaced on a
-    replay (no row written twice) and rows written per epoch go to
+    The table keeps a list of its files (:mod:`lakeshore.streaming.file_table`):
+    an epoch is added once however often it is sent, and files can be merged while
+    the stream runs. Empty micro-batches are skipped; rows written per epoch go to
     ``<table>/_epoch_log``.
     """
     rows = ev.stream_rows(records, limit)
-    spark = records.sparkSession
 
     def write_batch(batch: DataFrame, epoch_id: int) -> None:
         # One pass over the batch: an empty batch writes no files and leaves no log record.
-        written = write_epoch(batch, epoch_id, table, ["event_date"])
-        if written:
-            log_epoch(spark, f"{table}/_epoch_log", epoch_id, written, job)
+        stream = file_table.stream_id(batch)
+        written = file_table.append(batch, table, ["event_date"], stream=stream, epoch=epoch_id)
+        if written.rows:
+            log_epoch(batch.sparkSession, f"{table}/_epoch_log", stream, epoch_id, written.rows, job)
 
     writer = rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     return with_trigger(writer, processing_time, available_now).start()
 
 
+def log_epoch(spark: SparkSession, log: str, stream: str, epoch_id: int, rows: int, job: str, seconds: float | None = None) -> None:
+    """Record one epoch, once: rows written, when, and how long it took if ``seconds`` are given."""
+    now = datetime.now(timezone.utc)
+    record = spark.createDataFrame([(job, int(epoch_id), int(rows), now, seconds, now.date())],
+                                   "job string, epoch_id long, rows_written long, written_at timestamp, seconds double, log_date date")
+    file_table.append(record.coalesce(1), log, ["log_date"], stream=stream, epoch=epoch_id)
+
+
 def read_stream_table(spark: SparkSession, table: str) -> DataFrame:
     """The stream table's rows in its declared column order."""
-    return read_epoch_table(spark, table).select(*ev.STREAM_COLUMNS)
+    return file_table.read(spark, table).select(*ev.STREAM_COLUMNS)
 
 
 def epoch_log(spark: SparkSession, table: str) -> DataFrame:
-    return read_epoch_table(spark, f"{table}/_epoch_log")
+    return file_table.read(spark, f"{table}/_epoch_log")
 
 
 def running_counts(records: DataFrame, kind: str, out: str, checkpoint: str, *, limit: float = 3000.0,
@@ -113,37 +116,41 @@ def dedupe_stream(records: DataFrame, out: str, checkpoint: str, *, repeat_withi
                   processing_time: str | None = None, available_now: bool = False) -> StreamingQuery:
     """One row per event id; repeated sends are dropped, late rows are not.
 
-    A micro-batch is reduced to the earliest copy of each id (combined inside
-    each task first) and compared with the ids already stored, of which only
-    the days within ``repeat_within_days`` of the batch's broker times are
-    read. A partition that lags behind the others therefore loses nothing. The
-    batch's own epoch is left out of the comparison and replaced, so a replay
-    writes the same rows again.
+    Only ids stored for the days within ``repeat_within_days`` of the batch's broker
+    times are compared, so a partition that lags behind the others loses nothing.
+    A batch that is sent again after a stop adds nothing.
     """
-    spark = records.sparkSession
-    place = F.struct("broker_ts", "partition", "offset")
-    kept = F.struct("broker_ts", *ev.STREAM_COLUMNS)
-    rows = _with_broker_time(records).filter(F.col("id").isNotNull())
-
     def write_new(batch: DataFrame, epoch_id: int) -> None:
-        first = (batch.groupBy("id").agg(F.min_by(kept, place).alias("row")).select("row.*")
-                 .withColumn("broker_date", F.to_date("broker_ts"))).persist()
-        low, high = first.agg(F.min("broker_date"), F.max("broker_date")).first()
-        # An append without rows makes sure that the table exists.
-        dated = first.withColumn(EPOCH_COLUMN, F.lit(epoch_id).cast("long"))
-        dated.limit(0).write.mode("append").partitionBy("broker_date", EPOCH_COLUMN).parquet(out)
-        if low is not None:
-            near = timedelta(days=repeat_within_days)
-            stored = (spark.read.schema(dated.schema).parquet(out)
-                      .filter(F.col("broker_date").between(low - near, high + near) & (F.col(EPOCH_COLUMN) != epoch_id)))
-            write_epoch(first.join(stored.select("id"), "id", "left_anti"), epoch_id, out, ["broker_date"])
-        first.unpersist()
-
-    writer = rows.writeStream.foreachBatch(write_new).option("checkpointLocation", checkpoint)
+        add_new_ids(batch, out, epoch_id, repeat_within_days)
+
+    writer = events_with_broker_time(records).writeStream.foreachBatch(write_new).option("checkpointLocation", checkpoint)
     return with_trigger(writer, processing_time, available_now).start()
 
 
-def _with_broker_time(records: DataFrame) -> DataFrame:
+def add_new_ids(batch: DataFrame, table: str, epoch_id: int, repeat_within_days: int = 1,
+                stream: str | None = None) -> file_table.Written:
+    """Store the earliest copy of each id of a micro-batch, unless the table has the id already.
+
+    The copies are combined inside each task before they are compared.
+    """
+    spark = batch.sparkSession
+    place = F.struct("broker_ts", "partition", "offset")
+    kept = F.struct("broker_ts", *ev.STREAM_COLUMNS)
+    first = (batch.filter(F.col("id").isNotNull()).groupBy("id").agg(F.min_by(kept, place).alias("row")).select("row.*")
+             .withColumn("broker_date", F.to_date("broker_ts"))).persist()
+    low, high = first.agg(F.min("broker_date"), F.max("broker_date")).first()
+    new = first
+    if low is not None and file_table.listing(spark, table).files:
+        near = timedelta(days=repeat_within_days)
+        stored = file_table.read(spark, table).filter(F.col("broker_date").between(low - near, high + near))
+        new = first.join(stored.select("id"), "id", "left_anti").select(first.columns)
+    written = file_table.append(new, table, ["broker_date"], stream=file_table.stream_id(batch) if stream is None else stream, epoch=epoch_id)
+    first.unpersist()
+    return written
+
+
+def events_with_broker_time(records: DataFrame) -> DataFrame:
+    """Decoded, typed and flagged events with the broker time, partition and offset of their message."""
     renamed = records.withColumnRenamed("timestamp", "broker_ts")
     decoded = ev.decode_messages(renamed, keep=["broker_ts", "partition", "offset"])
     return ev.enrich_events(decoded)
@@ -155,36 +162,48 @@ def daily_rollup_stream(records: DataFrame, partials: str, rollup: str, checkpoi
     """Keep a daily (event_date, region, category) rollup current as rows arrive, late ones included.
 
     Each micro-batch is reduced once to partial aggregates per (event_date,
-    region, category, user_id): events, amount sum, amount count and
-    anomalies. The partials are stored per date and epoch (a replayed epoch
-    replaces its own), and the rollup rows of just the dates the batch touched
-    are recomputed from the partials of those dates and overwritten. Distinct
-    users are counted over the whole day from the partials' user ids, never
-    summed across batches, and no raw row is read twice.
+    region, category, user_id), which are added to those stored for the same
+    dates; only these dates are read and written again. Distinct users are
+    counted from the partials' user ids, never summed across batches, and no raw
+    row is read twice.
     """
     rows = ev.stream_rows(records, limit).filter(F.col("event_date").isNotNull())
-    spark = records.sparkSession
 
     def refresh(batch: DataFrame, epoch_id: int) -> None:
-        reduced = (batch.groupBy(*DAILY_KEYS, "user_id")
-                   .agg(F.count(F.lit(1)).alias("events"), F.sum("amount").alias("amount_sum"),
-                        F.count("amount").alias("amount_count"),
-                        F.count_if(F.col("is_anomaly")).alias("anomalies")))
-        if not write_epoch(reduced, epoch_id, partials, ["event_date"]):
-            return
-        stored = spark.read.parquet(partials)
-        # Distinct dates are few by nature (bounded by the calendar), so they are broadcast.
-        touched = F.broadcast(stored.filter(F.col(EPOCH_COLUMN) == epoch_id).select("event_date").distinct())
-        day_partials = stored.join(touched, "event_date", "left_semi")
-        # One row per (date, region, category), so clustering the write by date is bounded.
-        (rollup_from_partials(day_partials).repartition("event_date")
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("event_date").parquet(rollup))
+        touched = fold_partials(batch, partials, epoch_id)
+        if touched:
+            # One row per (date, region, category), so clustering the write by date is bounded.
+            file_table.replace(rollup_of_days(batch.sparkSession, partials, touched).repartition("event_date"),
+                               rollup, "event_date", touched)
 
     writer = rows.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     return with_trigger(writer, processing_time, available_now).start()
 
 
+def fold_partials(batch: DataFrame, partials: str, epoch_id: int, stream: str | None = None) -> list[date]:
+    """Add a micro-batch's partial aggregates to the stored ones, once for each epoch; returns the dates it touches."""
+    spark = batch.sparkSession
+    by_user = [*DAILY_KEYS, "user_id"]
+    new = (batch.groupBy(*by_user)
+           .agg(F.count(F.lit(1)).alias("events"), F.sum("amount").alias("amount_sum"),
+                F.count("amount").alias("amount_count"), F.count_if(F.col("is_anomaly")).alias("anomalies"))).persist()
+    # The calendar bounds these.
+    touched = [r[0] for r in new.select("event_date").distinct().collect()]
+    if touched:
+        both = new
+        if file_table.listing(spark, partials).files:
+            both = file_table.read(spark, partials).filter(F.col("event_date").isin(touched)).unionByName(new)
+        sums = both.groupBy(*by_user).agg(*[F.sum(c).alias(c) for c in ("events", "amount_sum", "amount_count", "anomalies")])
+        file_table.replace(sums, partials, "event_date", touched, stream=file_table.stream_id(batch) if stream is None else stream,
+                           epoch=epoch_id)
+    new.unpersist()
+    return touched
+
+
+def rollup_of_days(spark: SparkSession, partials: str, days: list[date]) -> DataFrame:
+    return rollup_from_partials(file_table.read(spark, partials).filter(F.col("event_date").isin(days)))
+
+
 def rollup_from_partials(partials: DataFrame) -> DataFrame:
     """Daily rollup rows from per-user partial aggregates of any number of batches."""
     return (partials.groupBy(*DAILY_KEYS)
@@ -196,7 +215,7 @@ def rollup_from_partials(partials: DataFrame) -> DataFrame:
 
 
 def read_rollup(spark: SparkSession, rollup: str) -> DataFrame:
-    return spark.read.parquet(rollup).select(*DAILY_KEYS, "total_events", "total_revenue", "avg_order",
+    return file_table.read(spark, rollup).select(*DAILY_KEYS, "total_events", "total_revenue", "avg_order",
                                              "unique_users", "anomaly_count")
 
 
@@ -205,13 +224,12 @@ def market_refresh_stream(snapshots: DataFrame, out: str, checkpoint: str, *, pr
     """Score each market snapshot as it lands and append its silver rows once.
 
     Statistics are computed per snapshot inside the batch (all rows of a
-    snapshot arrive together). Rows land under the fetch date and the epoch,
-    and a replayed epoch replaces its own partitions, so a replay or restart
-    never repeats a snapshot.
+    snapshot arrive together). Rows land under the fetch date, each epoch once,
+    so a restart never repeats a snapshot.
     """
     def score(batch: DataFrame, epoch_id: int) -> None:
         scored = market.market_silver(batch).withColumn("snapshot_date", F.to_date("timestamp"))
-        write_epoch(scored, epoch_id, out, ["snapshot_date"])
+        file_table.append(scored, out, ["snapshot_date"], stream=file_table.stream_id(batch), epoch=epoch_id)
 
     writer = snapshots.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint)
     return with_trigger(writer, processing_time, available_now).start()

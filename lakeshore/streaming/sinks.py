@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timezone
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -43,16 +41,6 @@ def write_epoch(batch: DataFrame, epoch_id: int, path: str, partition_cols: list
     return int(seen.get.get("rows", 0))
 
 
-def log_epoch(spark: SparkSession, log_path: str, epoch_id: int, rows: int, job: str) -> None:
-    """Record rows written by one epoch; a replay replaces its own record."""
-    record = spark.createDataFrame(
-        [(job, int(epoch_id), int(rows), datetime.now(timezone.utc))],
-        "job string, epoch_id long, rows_written long, written_at timestamp")
-    (record.withColumn(EPOCH_COLUMN, F.col("epoch_id"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(EPOCH_COLUMN).parquet(log_path))
-
-
 def read_epoch_table(spark: SparkSession, path: str) -> DataFrame:
     """The rows of an epoch-partitioned table, without the epoch column."""
     return spark.read.parquet(path).drop(EPOCH_COLUMN)
@@ -83,3 +71,13 @@ def land_progress(spark: SparkSession, query: StreamingQuery, log_path: str) ->
     recent.limit(0).write.mode("append").parquet(log_path)  # makes sure that the table exists
     landed = spark.read.schema(recent.schema).parquet(log_path).select("batch_id")
     recent.join(landed, "batch_id", "left_anti").coalesce(1).write.mode("append").parquet(log_path)
+
+
+def finish_and_land_progress(spark: SparkSession, query: StreamingQuery, log_path: str, every_s: float = 10.0) -> StreamingQuery:
+    """Wait for a query to end and land its progress meanwhile, before Spark forgets the earlier micro-batches."""
+    try:
+        while not query.awaitTermination(every_s):
+            land_progress(spark, query, log_path)
+    finally:
+        land_progress(spark, query, log_path)
+    return query

@@ -13,6 +13,7 @@ from lakeshore.operators import metrics
 from lakeshore.schemas import BROKER_RECORD_SCHEMA
 from lakeshore.sources.broker import broker_stream
 from lakeshore.streaming import jobs
+from lakeshore.streaming import file_table
 from lakeshore.streaming.sinks import EPOCH_COLUMN, finish, land_progress, progress_rows, read_epoch_table, write_epoch
 
 T0 = dt.datetime(2026, 1, 10, 12, 0)
@@ -125,7 +126,7 @@ def test_dedupe_stream_keeps_one_row_per_id(spark, scratch):
     out = os.path.join(scratch, "unique")
     finish(jobs.dedupe_stream(broker_stream(spark, folder=inbox), out, os.path.join(scratch, "c"),
                               available_now=True))
-    ids = [r.id for r in spark.read.parquet(out).collect()]
+    ids = [r.id for r in jobs.read_stream_table(spark, out).collect()]
     assert sorted(ids) == sorted(f"e{i}" for i in range(8))
 
 
@@ -204,11 +205,11 @@ def test_market_refresh_stream_equals_batch_silver(spark, scratch):
     out = os.path.join(scratch, "silver")
     stream = read_table_stream(spark, scratch, "market_feed", max_files_per_trigger=1, folder=inbox)
     finish(jobs.market_refresh_stream(stream, out, os.path.join(scratch, "ckpt"), available_now=True))
-    got = read_epoch_table(spark, out).select(*market_ops.SILVER_COLUMNS)
+    got = file_table.read(spark, out).select(*market_ops.SILVER_COLUMNS)
     everything = [r for rows in snapshots.values() for r in rows]
     want = market_ops.market_silver(spark.createDataFrame(everything, MARKET_FEED_SCHEMA))
     assert sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
-    assert spark.read.parquet(out).select(EPOCH_COLUMN).distinct().count() == 3
+    assert file_table.listing(spark, out).version == 3
 
 
 def test_running_counts_continue_across_a_restart(spark, scratch):
