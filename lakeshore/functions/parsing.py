@@ -58,7 +58,9 @@ def parse_event_json(text: str | Column) -> Column:
     fine.
     """
     # Inside an array with a closing mark, whatever follows the object shows: it is a further element or an error.
-    whole = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"end"]')))
+    # The mark is the text's own hash, which the text can't contain to pass itself off as complete.
+    mark = F.xxhash64(_col(text)).cast("string")
+    whole = F.try_parse_json(F.concat(F.lit("["), _col(text), F.lit(',"'), mark, F.lit('"]')))
 
     def field(value: Column, name: str, kind: str) -> Column:
         found = F.try_variant_get(value, f"$[0].{name}", "variant")
@@ -67,7 +69,7 @@ def parse_event_json(text: str | Column) -> Column:
 
     def fields(value: Column) -> Column:
         one_object = (F.schema_of_variant(F.try_variant_get(value, "$[0]", "variant")).startswith("OBJECT")
-                      & (F.try_variant_get(value, "$[1]", "string") == "end")
+                      & (F.try_variant_get(value, "$[1]", "string") == mark)
                       & F.try_variant_get(value, "$[2]", "variant").isNull())
         return F.when(one_object, F.struct(*[field(value, f.name, f.dataType.simpleString()) for f in MESSAGE_SCHEMA.fields]))
 

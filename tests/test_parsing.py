@@ -96,7 +96,7 @@ def test_decoder_takes_exactly_one_object_and_each_field_by_kind(spark):
 
     whole = {'{"id":"a","amount":1}\n': ("a", 1.0), ' {"id":"a","amount":12.5} ': ("a", 12.5), '{"id":"a","amount":"3"}': ("a", None),
              '{"id":5,"amount":1e3}': (None, 1000.0), '{"id":true,"amount":null}': (None, None), '{"id":{"x":1},"amount":2}': (None, 2.0)}
-    broken = ['{"id":"a"} {"id":"b"}', '{"id":"a"} junk}', "{'id':'x'}", '{"id":"a"', '["id"]', "ping", "", '{"id":"a"},{"id":"b"}', None,
+    broken = ['{"id":"a"} {"id":"b"}', '{"id":"a"},"end"] junk', '{"id":"a"} junk}', "{'id':'x'}", '{"id":"a"', '["id"]', "ping", "", '{"id":"a"},{"id":"b"}', None,
               '{"id":"a","id":"b"}']
     df = spark.createDataFrame([(t,) for t in [*whole, *broken]], "t string").select("t", parse_event_json("t").alias("r"))
     got = {r.t: r.r for r in df.collect()}
