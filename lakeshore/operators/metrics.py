@@ -78,6 +78,19 @@ def failure_alarm(log: DataFrame, period_s: int = 300, threshold: int = 1) -> Da
                     "failed_tasks"))
 
 
+def failure_incidents(alarms: DataFrame, gap_s: int = 1800, period_s: int = 300) -> DataFrame:
+    """Alarm periods of one job that follow each other within ``gap_s`` seconds, joined into incidents.
+
+    ``alarms`` comes from :func:`failure_alarm` with the same ``period_s``. An incident has no maximum length.
+    """
+    # A session ends just before its gap is over, so a microsecond more lets periods exactly that far apart join.
+    session = F.session_window("period_start", f"{gap_s + period_s} seconds 1 microsecond")
+    return (alarms.groupBy("job", session.alias("_s"))
+            .agg(F.min("period_start").alias("incident_start"), F.max("period_end").alias("incident_end"),
+                 F.count(F.lit(1)).alias("alarm_periods"), F.sum("failed_tasks").alias("failed_tasks"))
+            .drop("_s"))
+
+
 def active_users(rows: DataFrame, span: str = "5 minutes", slide: str | None = None) -> DataFrame:
     """Exact distinct users per event-time window (tumbling, or sliding by ``slide``).
 

@@ -20,14 +20,13 @@ CUTOFF = datetime(2026, 1, 11, tzinfo=timezone.utc)
 
 
 def train_churn_model(signs: DataFrame, model_path: str) -> PipelineModel:
-    """Train on users who are not held out, and save the model in a new folder ``model_path``."""
+    """Train on users who are not held out, save the model in a new folder ``model_path``, and return it as saved."""
     known = signs.filter(~churn.is_held_out()).withColumn("label", F.col("is_churned").cast("double"))
     if known.isEmpty():
         raise ValueError("no user with an event at or before the cut-off to learn from")
     stages = [VectorAssembler(inputCols=churn.SIGNS, outputCol="features"), RandomForestClassifier(numTrees=60, maxDepth=6, seed=1)]
-    model = Pipeline(stages=stages).fit(known)
-    model.save(model_path)
-    return model
+    Pipeline(stages=stages).fit(known).save(model_path)
+    return PipelineModel.load(model_path)
 
 
 def score_churn(model: PipelineModel, signs: DataFrame) -> DataFrame:

@@ -35,6 +35,11 @@ def run_failure_alarm(spark: SparkSession, root: str) -> DataFrame:
     return metrics.failure_alarm(_log(spark, root))
 
 
+def run_failure_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Failure alarms that follow each other within half an hour, as incidents with start and end."""
+    return metrics.failure_incidents(metrics.failure_alarm(_log(spark, root)))
+
+
 def run_consumer_lag(spark: SparkSession, root: str) -> DataFrame:
     """Latest backlog per topic and consumer group, summed over partitions."""
     use_utc(spark)

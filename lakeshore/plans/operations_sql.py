@@ -40,6 +40,19 @@ SELECT job, period_start, period_start + INTERVAL 300 SECONDS AS period_end, CAS
 FROM periods GROUP BY job, period_start HAVING sum(failed_tasks) >= 1
 """
 
+FAILURE_INCIDENTS_SQL = f"""
+WITH alarms AS ({FAILURE_ALARM_SQL}),
+marked AS (
+    SELECT *, CASE WHEN period_start <= lag(period_end) OVER (PARTITION BY job ORDER BY period_start) + INTERVAL 1800 SECONDS
+                   THEN 0 ELSE 1 END AS is_first
+    FROM alarms
+),
+numbered AS (SELECT *, sum(is_first) OVER (PARTITION BY job ORDER BY period_start) AS incident FROM marked)
+SELECT job, min(period_start) AS incident_start, max(period_end) AS incident_end, count(*) AS alarm_periods,
+       CAST(sum(failed_tasks) AS BIGINT) AS failed_tasks
+FROM numbered GROUP BY job, incident
+"""
+
 CONSUMER_LAG_SQL = """
 WITH latest AS (
     SELECT topic, group_id, partition, arg_max(greatest(end_offset - committed_offset, 0), ts) AS lag, max(ts) AS ts

@@ -21,6 +21,7 @@ from lakeshore.sources.broker import broker_records, broker_stream
 from lakeshore.sources.tables import read_table_stream
 from lakeshore.streaming import file_table, jobs
 from lakeshore.streaming.dashboard import ServingTables, serve_stream
+from lakeshore.streaming.outliers import OUTLIER_COLUMNS, outlier_stream
 from lakeshore.streaming.sinks import finish, finish_and_land_progress
 
 
@@ -106,6 +107,13 @@ def run_stream_to_serving(spark: SparkSession, root: str) -> DataFrame:
     return file_table.read(spark, tables.serving).select(*DAILY_SERVING_SCHEMA.names)
 
 
+def run_stream_amount_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """Stream amounts more than three deviations from the mean of all earlier arrival dates."""
+    out = run_dir(spark, "stream_amount_outliers")
+    finish(outlier_stream(_records(spark, root), out, f"{out}/checkpoint", available_now=True))
+    return file_table.read(spark, f"{out}/outliers").select(*OUTLIER_COLUMNS)
+
+
 def compact_stream_table(records: DataFrame, out: str, target: int = file_table.TARGET_BYTES) -> DataFrame:
     """Ingest all waiting records in micro-batches under ``out``, then merge the small files that they leave.
 

@@ -95,15 +95,13 @@ def refresh_days(spark: SparkSession, tables: ServingTables, days: list[date]) -
     Groups that the serving table can't hold go to the table of rejected groups
     with the reason. A row whose figures stay the same keeps its load time.
     """
-    # One row per day, region and category, so clustering the write by day is bounded.
-    daily = jobs.rollup_of_days(spark, tables.partials, days).repartition("event_date")
-    file_table.replace(daily, tables.gold, "event_date", days)
+    file_table.replace(jobs.rollup_of_days(spark, tables.partials, days), tables.gold, "event_date", days)
     gold = file_table.read(spark, tables.gold).filter(F.col("event_date").isin(days))
     loadable, rejected = serving.conform_daily(gold, datetime.now(timezone.utc))
     if file_table.listing(spark, tables.serving).files:
         loadable = keep_load_times(file_table.read(spark, tables.serving).filter(F.col("event_date").isin(days)), loadable)
-    file_table.replace(loadable.repartition("event_date"), tables.serving, "event_date", days)
-    file_table.replace(rejected.repartition("event_date"), tables.rejected, "event_date", days)
+    file_table.replace(loadable, tables.serving, "event_date", days)
+    file_table.replace(rejected, tables.rejected, "event_date", days)
 
 
 def keep_load_times(stored: DataFrame, loaded: DataFrame) -> DataFrame:

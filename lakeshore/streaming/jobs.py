@@ -144,7 +144,7 @@ def add_new_ids(batch: DataFrame, table: str, epoch_id: int, repeat_within_days:
         near = timedelta(days=repeat_within_days)
         stored = file_table.read(spark, table).filter(F.col("broker_date").between(low - near, high + near))
         new = first.join(stored.select("id"), "id", "left_anti").select(first.columns)
-    written = file_table.append(new, table, ["broker_date"], stream=file_table.stream_id(batch) if stream is None else stream, epoch=epoch_id)
+    written = file_table.append(file_table.clustered(new, "broker_date"), table, ["broker_date"], stream=file_table.stream_id(batch) if stream is None else stream, epoch=epoch_id)
     first.unpersist()
     return written
 
@@ -172,9 +172,7 @@ def daily_rollup_stream(records: DataFrame, partials: str, rollup: str, checkpoi
     def refresh(batch: DataFrame, epoch_id: int) -> None:
         touched = fold_partials(batch, partials, epoch_id)
         if touched:
-            # One row per (date, region, category), so clustering the write by date is bounded.
-            file_table.replace(rollup_of_days(batch.sparkSession, partials, touched).repartition("event_date"),
-                               rollup, "event_date", touched)
+            file_table.replace(rollup_of_days(batch.sparkSession, partials, touched), rollup, "event_date", touched)
 
     writer = rows.writeStream.foreachBatch(refresh).option("checkpointLocation", checkpoint)
     return with_trigger(writer, processing_time, available_now).start()

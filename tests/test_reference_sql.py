@@ -75,6 +75,7 @@ CASES = [
     (ops.run_latency_histogram, osql.LATENCY_HISTOGRAM_SQL),
     (ops.run_consumer_lag, osql.CONSUMER_LAG_SQL),
     (ops.run_failure_alarm, osql.FAILURE_ALARM_SQL),
+    (ops.run_failure_incidents, osql.FAILURE_INCIDENTS_SQL),
     (ops.run_active_users, osql.ACTIVE_USERS_SQL),
 ]
 
