@@ -39,9 +39,23 @@ class Leak:
 
 
 def _words(block: tb.Block) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words (lower-cased before) and the first word of each text."""
-    pieces = tb.split_pieces(block, GAP[block.data])
-    return tb.hash_pieces(block.data, pieces), pieces.bounds
+    """Hashes of all words (lower-cased before) and the first word of each text.
+
+    Chinese and Japanese are written without blanks, so each of their characters counts as a word.
+    """
+    gap = GAP[block.data]
+    runs = tb.split_pieces(block, gap)
+    # These characters take three bytes, of which the first is one of E3 to E9.
+    alone = (block.data >= 0xE3) & (block.data <= 0xE9)
+    if not alone.any():
+        return tb.hash_pieces(block.data, runs), runs.bounds
+    begins = alone.copy()
+    begins[3:] |= alone[:-3] & ~gap[3:]
+    begins[runs.starts] = True
+    starts = np.flatnonzero(begins)
+    ends = np.minimum(np.r_[starts[1:], len(block.data)], runs.ends[np.searchsorted(runs.starts, starts, side="right") - 1])
+    bounds = np.searchsorted(starts, block.bounds)
+    return tb.hash_pieces(block.data, tb.Pieces(starts, ends, bounds)), bounds
 
 
 def seeds_of(hashes: np.ndarray, bounds: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:
@@ -141,6 +155,18 @@ def suspicious_passages(docs: DataFrame, table: np.ndarray, reach: int) -> DataF
             .mapInArrow(task, f"doc_id {kind}, body long, start long, words array<long>, at array<long>, seeds array<long>"))
 
 
+def best_stretch(same: np.ndarray, percent: int) -> tuple[int, int]:
+    """Begin and end of the stretch with the most agreeing words, of which at least ``percent`` percent agree."""
+    # Over a stretch these add up to zero or more if the share is reached.
+    total = np.r_[0, np.cumsum(np.where(same, 100 - percent, -percent))]
+    agree = np.r_[0, np.cumsum(same)]
+    # For each end, the earliest begin from which the share is reached.
+    begin = np.searchsorted(-np.minimum.accumulate(total), -total)
+    end = int(np.argmax(agree - agree[begin]))
+    inside = np.flatnonzero(same[begin[end]:end])
+    return (int(begin[end] + inside[0]), end) if len(inside) else (0, 0)
+
+
 def _lay_over(rule: Leak):
     """Lay a benchmark text over a passage at a given shift; find the stretch in which the words agree best."""
     def task(words: pa.Array, item: pa.Array, shift: pa.Array) -> pa.Array:
@@ -150,15 +176,10 @@ def _lay_over(rule: Leak):
             by = shift[i].as_py()  # word j of the benchmark text lies on word j + by of the passage
             low, high = max(0, -by), min(len(test), len(text) - by)
             same = text[low + by:high + by] == test[low:high]
-            # Best stretch: a word that agrees counts 1, one that doesn't -2.
-            total = np.r_[0, np.cumsum(np.where(same, 1, -2))]
-            floor = np.minimum.accumulate(total)
-            end = int(np.argmax(total - floor))
-            begin = int(np.flatnonzero(total[:end + 1] == floor[end])[-1])
-            agree, length = int(same[begin:end].sum()), end - begin
+            begin, end = best_stretch(same, rule.percent)
+            agree = int(same[begin:end].sum())
             needed = min(rule.words, -(-rule.short_percent * len(test) // 100))
-            out.append({"at": low + by + begin, "n_words": length, "n_agree": agree,
-                        "leaked": agree >= needed and 100 * agree >= rule.percent * length})
+            out.append({"at": low + by + begin, "n_words": end - begin, "n_agree": agree, "leaked": agree >= max(needed, 1)})
         return pa.array(out, type=pa.struct([("at", pa.int64()), ("n_words", pa.int64()), ("n_agree", pa.int64()), ("leaked", pa.bool_())]))
     return F.arrow_udf(task, "struct<at:long,n_words:long,n_agree:long,leaked:boolean>").asNondeterministic()
 
@@ -168,7 +189,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: Leak = Leak()) -> Da
 
     Columns: doc_id, body (hash of the document's text, to tell rows with one
     id apart), item_id, start (word at which the longest match begins), n_words
-    and n_agree. Words are runs of letters and digits, in lower case. Null and
+    and n_agree. Words are runs of letters and digits, in lower case, and single Chinese or Japanese characters. Null and
     empty texts, and benchmark texts shorter than every mask, match nothing; an
     empty benchmark gives an empty result. Repeated rows are reported once.
     """
