@@ -52,7 +52,7 @@ class Search:
     wanted: int = 2000
     covered_percent: int = 50
     frontier: int = 1 << 20
-    held: int = 4 << 20
+    held: int = 1 << 20
 
 
 def _runs_of_words(block: tb.Block, langs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, tb.Pieces]:
@@ -123,7 +123,7 @@ def count_words(docs: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             langs, names = batch.column("lang_key").to_numpy(), batch.column("lang")
-            for block in tb.blocks(batch.column("text"), 8 << 20):
+            for block in tb.blocks(batch.column("text")):
                 hashes, lang, _, words = _runs_of_words(block, langs)
                 _, first, n = np.unique(_combined([lang, hashes]), return_index=True, return_counts=True)
                 data = tb.LOWER[block.data].tobytes()
