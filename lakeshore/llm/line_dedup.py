@@ -1,12 +1,13 @@
 """Line deduplication over overlapping windows of three units.
 
-A unit ends with its line, and inside a line at the end of a sentence or clause
-that is not very short, so that a passage is also found when it begins or ends
-inside a line. Every run of three consecutive units (blank ones aside) is
-hashed. A window that also occurs earlier in the corpus, by document id and then
-position, is a repeat; repeats that overlap or touch merge into one passage. A
-passage goes if it holds three whole lines or is long. Single lines and short
-phrases that recur by themselves, such as a greeting, stay.
+A unit ends with its line. Inside a line it also ends at every word that ranks
+first in some run of twelve words; ends of sentences and clauses rank before all
+other words. Equal passages are therefore cut alike wherever they stand, and one
+of 51 words holds at least three whole units. Every run of three consecutive
+units is hashed. A window that also occurs earlier in the corpus, by document id
+and then position, is a repeat; repeats that overlap or touch merge into one
+passage. A passage goes if it holds three whole lines or is long. Single lines
+and short phrases that recur by themselves, such as a greeting, stay.
 """
 
 from __future__ import annotations
@@ -23,70 +24,107 @@ from lakeshore.llm import text_blocks as tb
 from lakeshore.session import table_path
 
 WINDOW_LINES = 3
-# Some thirty words. Shorter passages go only if they hold three whole lines.
-PASSAGE_BYTES = 180
-# A unit ends inside a line only after so many bytes without any mark. That looks at nothing further back, so equal
-# passages are cut alike wherever they stand.
-UNIT_BYTES = 20
+# Some forty words. Shorter passages go only if they hold three whole lines.
+PASSAGE_BYTES = 240
+# Words in a run of which the first-ranking one ends a unit.
+RUN_WORDS = 12
 MARKS = np.zeros(256, dtype=bool)
-MARKS[list(b"\n.!?,;:")] = True
+MARKS[list(b".!?,;:")] = True
 WIDE_MARKS = np.array([int.from_bytes(x.encode()) for x in "。！？，；"])
 PLAIN = np.where(tb.SPACE, 32, np.arange(256)).astype(np.uint8)
 # Named so that they can't clash with the columns of the documents.
-ID, BODY, STARTS = "_line_doc", "_line_body", "_line_starts"
+ID, STARTS, CUT = "_line_doc", "_line_starts", "_line_cut"
+# A place is a unit's index in its text, below so many bits of the text's hash that tell texts with one id apart.
+PLACE_BITS = 31
+
+
+def _words(block: tb.Block) -> tb.Pieces:
+    """The words of every text; Chinese and Japanese are written without blanks, so each character is a word."""
+    words = tb.split_words(block)
+    # These characters take three bytes, of which the first is one of E3 to E9.
+    alone = np.flatnonzero((block.data >= 0xE3) & (block.data <= 0xE9))
+    if not len(alone):
+        return words
+    after = alone + 3
+    after = after[after < words.ends[np.searchsorted(words.starts, alone, side="right") - 1]]
+    starts = np.unique(np.r_[words.starts, alone, after])
+    ends = np.minimum(np.r_[starts[1:], len(block.data)], words.ends[np.searchsorted(words.starts, starts, side="right") - 1])
+    return tb.Pieces(starts, ends, np.searchsorted(starts, block.bounds))
+
+
+def _ranks(data: np.ndarray, words: tb.Pieces) -> np.ndarray:
+    """A pseudo-random rank for every word by its bytes, with the ends of sentences and clauses before all others."""
+    marked = MARKS[data[words.ends - 1]]
+    long = np.flatnonzero(words.ends - words.starts >= 3)
+    last = [data[words.ends[long] - i].astype(np.int64) for i in (3, 2, 1)]
+    marked[long] |= np.isin(last[0] << 16 | last[1] << 8 | last[2], WIDE_MARKS)
+    return tb.hash_pieces(data, words) >> np.uint64(1) | (~marked).astype(np.uint64) << np.uint64(63)
+
+
+def first_in_runs(ranks: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
+    """Flags for the words that rank first in some run of ``size`` words of one text; of equals, the last."""
+    first = np.zeros(len(ranks), dtype=bool)
+    least, place, width = ranks, np.arange(len(ranks)), 1
+    while width < size and len(least):
+        step = min(width, size - width)
+        later = least[step:] <= least[:-step]
+        least = np.where(later, least[step:], least[:-step])
+        place = np.where(later, place[step:], place[:-step])
+        width += step
+    first[place[tb.window_starts(bounds, size)[:len(place)]]] = True
+    return first
 
 
 def split_units(block: tb.Block) -> tb.Pieces:
-    """The units of every text, without blank ones and the blanks around them."""
-    data = block.data
-    marks = np.flatnonzero(MARKS[data])
-    lead = np.flatnonzero((data[:-2] == 0xE3) | (data[:-2] == 0xEF)) if len(data) > 2 else marks[:0]
-    wide = lead[np.isin(data[lead].astype(np.int64) << 16 | data[lead + 1].astype(np.int64) << 8 | data[lead + 2], WIDE_MARKS)]
-    # A text's end comes as a mark without bytes.
-    at = np.r_[marks, wide, block.bounds]
-    stops = np.r_[marks + 1, wide + 3, block.bounds]
-    kind = np.repeat([0, 1, 2], [len(marks), len(wide), len(block.bounds)])
-    order = np.argsort(stops, kind="stable")
-    at, stops, kind = at[order], stops[order], kind[order]
-    roomy = np.r_[False, at[1:] - stops[:-1] >= UNIT_BYTES]
-    spaced = np.r_[data, 0][stops] == 32
-    line_end = (kind == 0) & (np.r_[data, 0][at] == 10)
-    edges = stops[line_end | (kind == 2) | roomy & (spaced | (kind == 1))]
-    full = np.flatnonzero(~tb.SPACE[data])
-    place = np.searchsorted(full, edges)
-    some = place[1:] > place[:-1]
-    starts, ends = full[place[:-1][some]], full[place[1:][some] - 1] + 1
-    return tb.Pieces(starts, ends, np.searchsorted(starts, block.bounds))
+    """The units of every text, without the blanks around them."""
+    words = _words(block)
+    if not len(words.starts):
+        return words
+    last = first_in_runs(_ranks(block.data, words), words.bounds, RUN_WORDS)
+    line = np.searchsorted(np.flatnonzero(block.data == 10), words.starts)
+    last[:-1] |= line[1:] != line[:-1]
+    last[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = True
+    ends = np.flatnonzero(last)
+    starts = words.starts[np.r_[0, ends[:-1] + 1]]
+    return tb.Pieces(starts, words.ends[ends], np.searchsorted(starts, block.bounds))
 
 
 def _windows(docs: DataFrame, size: int) -> DataFrame:
-    """One row for each window: document id, hash of its text, index of its first unit, and its hash and bytes as key."""
+    """One row for each window: document id, place of its first unit, and the hash of its units and their length."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            bodies = batch.column("body").to_numpy()
             for block in tb.blocks(batch.column("text")):
                 units = split_units(block)
                 first = np.flatnonzero(tb.window_starts(units.bounds, size))
-                keys = tb.hash_windows(tb.hash_pieces(PLAIN[block.data], units), size)[first]
                 total = np.r_[0, np.cumsum(units.ends - units.starts)]
+                length = (total[first + size] - total[first]).astype(np.uint64)
+                keys = tb.mix(tb.hash_windows(tb.hash_pieces(PLAIN[block.data], units), size)[first] + length)
                 owner = units.owners()[first]
-                rows = pa.array(owner + block.first)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(ID).take(rows), batch.column(BODY).take(rows), pa.array((first - units.bounds[owner]).astype(np.int32)),
-                     pa.array(keys.view(np.int64)), pa.array(total[first + size] - total[first])], names=[ID, BODY, "at", "hash", "bytes"])
+                    [batch.column(ID).take(pa.array(owner + block.first)),
+                     pa.array(bodies[owner + block.first] + (first - units.bounds[owner])), pa.array(keys.view(np.int64))],
+                    names=[ID, "place", "hash"])
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return (docs.select(F.col("doc_id").alias(ID), F.xxhash64("text").alias(BODY), tb.as_bytes("text").alias("text"))
-            .mapInArrow(task, f"{ID} {kind}, {BODY} long, at int, hash long, bytes long"))
+    return (docs.select(F.col("doc_id").alias(ID), _body().alias("body"), tb.as_bytes("text").alias("text"))
+            .mapInArrow(task, f"{ID} {kind}, place long, hash long"))
+
+
+def _body() -> Column:
+    """The part of a place that tells texts apart."""
+    return F.shiftleft(F.shiftrightunsigned(F.xxhash64("text"), PLACE_BITS + 1), PLACE_BITS)
 
 
 def repeated_windows(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
-    """Windows that occur earlier in the corpus, as the sorted first units of each document that has any."""
+    """Windows that occur earlier in the corpus, as the sorted first units of each text that has any."""
     windows = _windows(docs, size)
-    place = F.struct(ID, BODY, "at")
+    here = F.struct(ID, "place")
     # Combined within each task first, so a window found everywhere costs one row a task.
-    first = (windows.groupBy("hash", "bytes").agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n"))
-             .filter("n > 1").select("hash", "bytes", "first"))
-    return (windows.join(first, ["hash", "bytes"]).filter(place > F.col("first"))
-            .groupBy(ID, BODY).agg(F.sort_array(F.collect_set("at")).alias(STARTS)))
+    first = (windows.groupBy("hash").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("n"))
+             .filter("n > 1").select("hash", "first"))
+    body = F.shiftleft(F.shiftright("place", PLACE_BITS), PLACE_BITS)
+    return (windows.join(first, "hash").filter(here > F.col("first"))
+            .groupBy(ID, body.alias("_line_body")).agg(F.sort_array(F.collect_set((F.col("place") - body).cast("int"))).alias(STARTS)))
 
 
 def _repeated_units(lines: np.ndarray, sizes: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
@@ -136,26 +174,25 @@ def _without(size: int):
     return F.pandas_udf(cut, "text string, n_lines long, n_removed long").asNondeterministic()
 
 
-def drop_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
-    """``docs`` with the repeated passages taken out of ``text``, and the struct ``line_dedup`` (n_lines, n_removed) added.
+def drop_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES, report: str = "line_dedup") -> DataFrame:
+    """``docs`` with the repeated passages taken out of ``text``, and a struct (n_lines, n_removed) added as ``report``.
 
     ``n_removed`` counts the lines that lost all or some of their text.
     Null texts stay null and texts of fewer than ``size`` units stay as they
     are. A null id sorts before all others. Rows with the same id and text are
     one document, so they don't repeat each other. A document whose lines all
-    go whole keeps an empty text.
+    go whole keeps an empty text. A column already named like ``report`` is an
+    error, so that none is lost.
     """
-    return _cleaned(docs, size).withColumn("text", F.coalesce(F.col("line_dedup.text"), F.col("text"))).withColumn(
-        "line_dedup", F.when(F.col("line_dedup").isNotNull(),
-                             F.struct("line_dedup.n_lines", "line_dedup.n_removed")))
-
-
-def _cleaned(docs: DataFrame, size: int) -> DataFrame:
-    starts = repeated_windows(docs, size)
-    same: Column = docs["doc_id"].eqNullSafe(starts[ID]) & (F.xxhash64(docs["text"]) == starts[BODY])
-    return (docs.join(starts, same, "left").drop(ID, BODY)
-            .withColumn("line_dedup", F.when(F.col("text").isNotNull(),
-                                             _without(size)("text", STARTS))).drop(STARTS))
+    if report in docs.columns:
+        raise ValueError(f"the documents have a column {report}; pass another name as report")
+    starts = repeated_windows(docs.select("doc_id", "text"), size)
+    same: Column = docs["doc_id"].eqNullSafe(starts[ID]) & (_body() == starts["_line_body"])
+    return (docs.join(starts, same, "left")
+            .withColumn(CUT, F.when(F.col("text").isNotNull(), _without(size)("text", STARTS)))
+            .withColumn("text", F.col(f"{CUT}.text"))
+            .withColumn(report, F.when(F.col(CUT).isNotNull(), F.struct(f"{CUT}.n_lines", f"{CUT}.n_removed")))
+            .drop(ID, "_line_body", STARTS, CUT))
 
 
 def run_line_dedup(spark: SparkSession, folder: str) -> DataFrame:

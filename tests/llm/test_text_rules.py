@@ -1,11 +1,16 @@
 """Quality rules, line dedup and URL filters against plain Python."""
 
+import random
 import re
 from collections import Counter
+from itertools import groupby
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.llm import line_dedup, quality_rules, url_filters
+from lakeshore.llm import text_blocks as tb
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -39,22 +44,66 @@ def test_quality_rules_keep_odd_rows_and_columns(odd_docs, empty_docs):
     assert quality_rules.keep_good(empty_docs).count() == 0
 
 
-def test_later_windows_of_three_lines_go(docs, texts):
+def plain_units(text):
+    """(line, first byte, end) of each unit: every run of words is searched for the one that ranks first."""
+    data = text.encode()
+    block = tb.Block(0, np.frombuffer(data, np.uint8), np.array([0, len(data)]))
+    words = line_dedup._words(block)
+    ranks = line_dedup._ranks(block.data, words).tolist() if len(words.starts) else []
+    cuts = {max(range(k, k + line_dedup.RUN_WORDS), key=lambda i: (-ranks[i], i)) for k in range(len(ranks) - line_dedup.RUN_WORDS + 1)}
+    units, begin = [], None
+    for i, (a, b) in enumerate(zip(words.starts.tolist(), words.ends.tolist())):
+        begin = a if begin is None else begin
+        if i in cuts or i + 1 == len(ranks) or b"\n" in data[b:words.starts[i + 1]]:
+            units.append((data[:begin].count(b"\n"), begin, b))
+            begin = None
+    return units
+
+
+def test_later_windows_of_three_units_go(docs, texts):
     got = {r.doc_id: r for r in line_dedup.drop_repeated_lines(docs).select("doc_id", "text", "line_dedup.*").collect()}
-    seen = set()
+    seen, inside_lines = set(), 0
     for i, text in enumerate(texts):
         if text is None:
             assert got[i].text is None
             continue
-        lines = text.split("\n")
-        full = [k for k, x in enumerate(lines) if x.strip(" \t\r\x0b\x0c")]
-        gone = set()
-        for a, b, c in zip(full, full[1:], full[2:]):
-            window = tuple(lines[k].strip(" \t\r\x0b\x0c") for k in (a, b, c))
-            gone |= {a, b, c} if window in seen else set()
+        data, units = text.encode(), plain_units(text)
+        flags = [False] * len(units)
+        for k in range(len(units) - 2):
+            window = tuple(b" ".join(data[a:b].split()) if b" " in data[a:b] else data[a:b] for _, a, b in units[k:k + 3])
+            if window in seen:
+                flags[k:k + 3] = [True] * 3
             seen.add(window)
-        kept = "\n".join(x for k, x in enumerate(lines) if k not in gone) if len(gone) < len(full) or not full else ""
-        assert (got[i].text, got[i].n_removed) == (kept, len(gone))
+        runs = [list(g) for gone, g in groupby(range(len(units)), key=lambda k: flags[k]) if gone]
+        out = set()
+        for run in runs:
+            others = {units[k][0] for k in range(len(units)) if k not in run}
+            if len({units[k][0] for k in run} - others) >= 3 or sum(units[k][2] - units[k][1] for k in run) >= line_dedup.PASSAGE_BYTES:
+                out |= set(run)
+        left = [data[a:b] for k, (_, a, b) in enumerate(units) if k not in out]
+        assert got[i].text.encode().split() == b" ".join(left).split()
+        touched = {units[k][0] for k in out}
+        assert (got[i].n_lines, got[i].n_removed) == (len({u[0] for u in units}), len(touched))
+        inside_lines += bool(touched & {u[0] for k, u in enumerate(units) if k not in out})
+        if not out:
+            assert got[i].text == text
+    assert inside_lines > 3
+
+
+def test_units_of_texts_without_blanks_and_equal_cuts():
+    rng = random.Random(5)
+    chars = [chr(c) for c in range(0x4E00, 0x4F00)] + ["。", "，"]
+    for words, gap in ((chars, ""), ([f"w{i}" for i in range(300)] + ["end.", "so,"], " ")):
+        for _ in range(50):
+            passage = rng.choices(words, k=51)
+            cut = []
+            for _ in range(2):
+                text = gap.join(rng.choices(words, k=30) + passage + rng.choices(words, k=30)).encode()
+                units = line_dedup.split_units(tb.Block(0, np.frombuffer(text, np.uint8), np.array([0, len(text)])))
+                begin = text.index(gap.join(passage).encode())
+                end = begin + len(gap.join(passage).encode())
+                cut.append({(a - begin, b - begin) for a, b in zip(units.starts.tolist(), units.ends.tolist()) if begin <= a and b <= end})
+            assert len(cut[0] & cut[1]) >= 3
 
 
 def test_long_passages_inside_lines_go(spark):
@@ -78,6 +127,10 @@ def test_line_dedup_with_odd_rows(spark, odd_docs, empty_docs):
     assert line_dedup.drop_repeated_lines(empty_docs).count() == 0
     twice = spark.createDataFrame([(None, "a\nb\nc"), (1, "a\nb\nc"), (1, "a\nb\nc")], "doc_id long, text string")
     assert sorted((r.doc_id is None, r.text) for r in line_dedup.drop_repeated_lines(twice).collect()) == [(False, ""), (False, ""), (True, "a\nb\nc")]
+    named = twice.withColumn("line_dedup", F.lit("mine"))
+    with pytest.raises(ValueError):
+        line_dedup.drop_repeated_lines(named)
+    assert {r.line_dedup for r in line_dedup.drop_repeated_lines(named, report="cuts").collect()} == {"mine"}
 
 
 def test_url_verdicts(spark):
