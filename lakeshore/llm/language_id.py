@@ -110,15 +110,18 @@ def fit(labelled: DataFrame, sample: Sample = Sample()) -> Model | None:
     return Model(languages, landmarks, np.r_[whiten @ solved[:-1], solved[-1:]].astype(np.float32))
 
 
-def identify(docs: DataFrame, model: Model | None) -> DataFrame:
-    """``docs`` with the struct ``language``: lang_pred and score (0 to 1), from the text alone.
+def identify(docs: DataFrame, model: Model | None, result: str = "language") -> DataFrame:
+    """``docs`` with a struct named by ``result``: lang_pred and score (0 to 1), from the text alone.
 
     A text that is null or has no letter is ``und`` with score 0, and so is
-    every text if there is no model. Ids and repeated rows play no part.
+    every text if there is no model. Ids and repeated rows play no part. A
+    column already named like ``result`` is an error.
     """
+    if result in docs.columns:
+        raise ValueError(f"the documents have a column {result}; pass another name as result")
     none = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
     if model is None:
-        return docs.withColumn("language", none)
+        return docs.withColumn(result, none)
 
     def score(texts: pa.Array) -> pa.Array:
         best, share = [], []
@@ -131,8 +134,8 @@ def identify(docs: DataFrame, model: Model | None) -> DataFrame:
         return pa.StructArray.from_arrays([names, pa.array(np.concatenate(share).astype(np.float64))], names=["lang_pred", "score"])
 
     scored = F.arrow_udf(score, "struct<lang_pred:string,score:double>").asNondeterministic()(tb.as_bytes("text"))
-    return (docs.withColumn("language", scored)
-            .withColumn("language", F.when(F.col("text").rlike(r"\p{L}"), F.col("language")).otherwise(none)))
+    return (docs.withColumn(result, scored)
+            .withColumn(result, F.when(F.col("text").rlike(r"\p{L}"), F.col(result)).otherwise(none)))
 
 
 def run_language_id(spark: SparkSession, folder: str) -> DataFrame:

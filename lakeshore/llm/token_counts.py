@@ -153,15 +153,18 @@ def count_block(path: str, block: tb.Block) -> np.ndarray:
     return counts
 
 
-def count_tokens(docs: DataFrame, tokenizer: str) -> DataFrame:
-    """``docs`` with the struct ``tokens``: n_bytes (UTF-8) and n_tokens, without begin, end or padding.
+def count_tokens(docs: DataFrame, tokenizer: str, result: str = "tokens") -> DataFrame:
+    """``docs`` with a struct named by ``result``: n_bytes (UTF-8) and n_tokens, without begin, end or padding.
 
     Null and empty texts have none. Strings of special tokens inside a text
-    count as the library counts them by default. Each row stands for itself.
+    count as the library counts them by default. Each row stands for itself. A
+    column already named like ``result`` is an error.
     """
+    if result in docs.columns:
+        raise ValueError(f"the documents have a column {result}; pass another name as result")
     def measure(block: tb.Block) -> dict[str, np.ndarray]:
         return {"n_bytes": np.diff(block.bounds), "n_tokens": count_block(tokenizer, block)}
-    return docs.withColumn("tokens", tb.measured(measure, "n_bytes long, n_tokens long", limit=TOKEN_BLOCK_BYTES))
+    return docs.withColumn(result, tb.measured(measure, "n_bytes long, n_tokens long", limit=TOKEN_BLOCK_BYTES))
 
 
 def run_token_counts(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:

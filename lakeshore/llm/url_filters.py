@@ -104,28 +104,31 @@ def index_rules(rules: DataFrame, addresses: DataFrame) -> DataFrame:
     return rules.join(rarest, "rule", "left").withColumn("token", F.coalesce("token", F.lit("")))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame) -> DataFrame:
-    """``pages`` with host, path, rule (the deciding site rule or null) and verdict in the struct ``url_filter``.
+def judge_urls(pages: DataFrame, rules: DataFrame, verdict: str = "url_filter") -> DataFrame:
+    """``pages`` with host, path, rule (the deciding site rule or null) and verdict in a struct named by ``verdict``.
 
     The verdict depends on the address alone: equal addresses are judged once,
     and repeated rows or null ids make no difference. A null address, or one
     without ``://``, has an empty host and path, fits no site rule and is
-    allowed unless a pattern without literals blocks it.
+    allowed unless a pattern without literals blocks it. A column of ``pages``
+    already named like ``verdict`` is an error; all others are kept.
     """
+    if verdict in pages.columns:
+        raise ValueError(f"the pages have a column {verdict}; pass another name as verdict")
     host, path = host_of(F.col("url")), path_of(F.col("url"))
-    known = pages.withColumn("_address", F.coalesce(F.concat(host, path), F.lit("")))
-    addresses = known.select(F.col("_address").alias("address")).distinct()
+    known = pages.withColumn("_url_address", F.coalesce(F.concat(host, path), F.lit("")))
+    addresses = known.select(F.col("_url_address").alias("address")).distinct()
     candidates = (addresses.select("address", F.explode(_tokens(F.col("address"))).alias("token"))
                   .join(index_rules(rules, addresses), "token"))
     # Site rules before patterns, then the longest, then the first listed.
     rank = F.struct(F.col("site").isNotNull(), F.length(F.coalesce("site", F.lit(""))), -F.col("rule"))
-    decided = (candidates.filter(F.expr("address rlike pattern")).groupBy("address")
-               .agg(F.max_by(F.struct("site", "verdict"), rank).alias("best")))
-    return (known.join(decided, known["_address"] == decided["address"], "left")
-            .withColumn("url_filter", F.struct(
+    decided = (candidates.filter(F.expr("address rlike pattern")).groupBy(F.col("address").alias("_url_address"))
+               .agg(F.max_by(F.struct("site", "verdict"), rank).alias("_url_best")))
+    return (known.join(decided, "_url_address", "left")
+            .withColumn(verdict, F.struct(
                 F.coalesce(host, F.lit("")).alias("host"), F.coalesce(path, F.lit("")).alias("path"),
-                F.col("best.site").alias("rule"), F.coalesce("best.verdict", F.lit("allow")).alias("verdict")))
-            .drop("_address", "address", "best"))
+                F.col("_url_best.site").alias("rule"), F.coalesce("_url_best.verdict", F.lit("allow")).alias("verdict")))
+            .drop("_url_address", "_url_best"))
 
 
 def run_url_filters(spark: SparkSession, folder: str) -> DataFrame:

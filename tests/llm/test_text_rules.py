@@ -151,3 +151,14 @@ def test_url_verdicts(spark):
     for r in rows:
         assert (r.host, r.path, r.rule, r.verdict) == cases[r.url]
     assert url_filters.judge_urls(pages.limit(0), rules).count() == 0
+
+
+def test_url_filters_keep_clashing_columns(spark):
+    pages = spark.createDataFrame([(1, "http://a.com/x")], "page_id int, url string")
+    for name in ("address", "best", "host", "verdict", "rule", "token", "pattern"):
+        pages = pages.withColumn(name, F.lit(f"own {name}"))
+    rules = url_filters.rule_table(spark, url_filters.SITE_RULES)
+    row = url_filters.judge_urls(pages, rules).first()
+    assert row.url_filter.verdict == "allow" and all(row[c] == f"own {c}" for c in pages.columns[2:])
+    with pytest.raises(ValueError):
+        url_filters.judge_urls(pages, rules, verdict="address")
