@@ -84,24 +84,15 @@ def _z(col: str) -> Column:
     return (F.col(col) - F.col(f"_{col}_m")) / (F.col(f"_{col}_s") + F.lit(EPSILON))
 
 
-# Most snapshots whose statistics (one row of about 50 bytes each) are broadcast to every task.
-MAX_BROADCAST_SNAPSHOTS = 500_000
-
-
-def score_assets(rows: DataFrame, z_limit: float = 2.0, spike_limit: float = 3.0,
-                 snapshots: int | None = None) -> DataFrame:
+def score_assets(rows: DataFrame, z_limit: float = 2.0, spike_limit: float = 3.0) -> DataFrame:
     """Per snapshot: z-score of the 24 h change (3 places, ties to even), price anomaly and volume spike.
 
-    The statistics have one row per snapshot. When ``snapshots`` (a count
-    taken beforehand) is within :data:`MAX_BROADCAST_SNAPSHOTS` they are
-    broadcast and the asset rows are never shuffled for the join; otherwise
-    the join shuffles both sides on snapshot_id and adaptive execution splits
-    a skewed snapshot. A snapshot with a single row has no deviation: null
-    z-score and no flags.
+    The statistics have one row per snapshot. Adaptive execution sees their real
+    size before it joins: small ones go to every task, otherwise both sides meet
+    by snapshot_id and a skewed snapshot is split. A snapshot with a single row
+    has no deviation: null z-score and no flags.
     """
     stats = _snapshot_stats(rows, ["price_change_24h", "volume_24h"])
-    if snapshots is not None and snapshots <= MAX_BROADCAST_SNAPSHOTS:
-        stats = F.broadcast(stats)
     joined = rows.join(stats, "snapshot_id")
     z = _z("price_change_24h")
     return (joined.withColumn("z_score", F.bround(z, 3))
@@ -110,20 +101,9 @@ def score_assets(rows: DataFrame, z_limit: float = 2.0, spike_limit: float = 3.0
             .select(*rows.columns, "z_score", "is_anomaly", "volume_spike"))
 
 
-def count_snapshots(feed: DataFrame) -> int:
-    """Distinct snapshots in the feed: a scan of one column and a small aggregation."""
-    return feed.select("snapshot_id").distinct().count()
-
-
-def market_silver(feed: DataFrame, snapshots: int | None = None) -> DataFrame:
-    """The market silver table: valid assets of each snapshot with z-scores and flags.
-
-    The snapshot count decides whether the per-snapshot statistics are
-    broadcast; it is counted here unless the caller already knows it.
-    """
-    if snapshots is None:
-        snapshots = count_snapshots(feed)
-    return score_assets(valid_assets(feed), snapshots=snapshots).select(*SILVER_COLUMNS)
+def market_silver(feed: DataFrame) -> DataFrame:
+    """The market silver table: valid assets of each snapshot with z-scores and flags."""
+    return score_assets(valid_assets(feed)).select(*SILVER_COLUMNS)
 
 
 def snapshot_top(feed: DataFrame, top: int = 100) -> DataFrame:

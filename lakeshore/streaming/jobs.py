@@ -226,8 +226,14 @@ def market_refresh_stream(snapshots: DataFrame, out: str, checkpoint: str, *, pr
     so a restart never repeats a snapshot.
     """
     def score(batch: DataFrame, epoch_id: int) -> None:
-        scored = market.market_silver(batch).withColumn("snapshot_date", F.to_date("timestamp"))
-        file_table.append(scored, out, ["snapshot_date"], stream=file_table.stream_id(batch), epoch=epoch_id)
+        stream = file_table.stream_id(batch)
+        # The statistics and the scored rows both need the batch; it is read from its source once.
+        kept = batch.persist()
+        try:
+            scored = market.market_silver(kept).withColumn("snapshot_date", F.to_date("timestamp"))
+            file_table.append(scored, out, ["snapshot_date"], stream=stream, epoch=epoch_id)
+        finally:
+            kept.unpersist()
 
     writer = snapshots.writeStream.foreachBatch(score).option("checkpointLocation", checkpoint)
     return with_trigger(writer, processing_time, available_now).start()
