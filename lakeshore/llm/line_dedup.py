@@ -90,7 +90,7 @@ def split_units(block: tb.Block) -> tb.Pieces:
 
 
 def _windows(docs: DataFrame, size: int) -> DataFrame:
-    """One row for each window: document id, place of its first unit, and the hash of its units and their length."""
+    """One row for each window: document id, place of its first unit, hash, and whether its own text has it before."""
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             bodies = batch.column("body").to_numpy()
@@ -101,13 +101,15 @@ def _windows(docs: DataFrame, size: int) -> DataFrame:
                 length = (total[first + size] - total[first]).astype(np.uint64)
                 keys = tb.mix(tb.hash_windows(tb.hash_pieces(PLAIN[block.data], units), size)[first] + length)
                 owner = units.owners()[first]
+                again = np.ones(len(keys), dtype=bool)
+                again[np.unique(tb.mix(keys + owner.astype(np.uint64)), return_index=True)[1]] = False
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(ID).take(pa.array(owner + block.first)),
-                     pa.array(bodies[owner + block.first] + (first - units.bounds[owner])), pa.array(keys.view(np.int64))],
-                    names=[ID, "place", "hash"])
+                     pa.array(bodies[owner + block.first] + (first - units.bounds[owner])), pa.array(keys.view(np.int64)), pa.array(again)],
+                    names=[ID, "place", "hash", "again"])
     kind = docs.schema["doc_id"].dataType.simpleString()
     return (docs.select(F.col("doc_id").alias(ID), _body().alias("body"), tb.as_bytes("text").alias("text"))
-            .mapInArrow(task, f"{ID} {kind}, place long, hash long"))
+            .mapInArrow(task, f"{ID} {kind}, place long, hash long, again boolean"))
 
 
 def _body() -> Column:
@@ -118,12 +120,12 @@ def _body() -> Column:
 def repeated_windows(docs: DataFrame, size: int = WINDOW_LINES) -> DataFrame:
     """Windows that occur earlier in the corpus, as the sorted first units of each text that has any."""
     windows = _windows(docs, size)
-    here = F.struct(ID, "place")
     # Combined within each task first, so a window found everywhere costs one row a task.
-    first = (windows.groupBy("hash").agg(F.min(here).alias("first"), F.count(F.lit(1)).alias("n"))
-             .filter("n > 1").select("hash", "first"))
+    shared = (windows.filter("not again").groupBy("hash")
+              .agg(F.min(ID).alias("least"), F.max(ID).alias("most"), F.max(F.col(ID).isNull()).alias("unnamed"))
+              .filter("least < most or unnamed and most is not null").select("hash", "least", "unnamed"))
     body = F.shiftleft(F.shiftright("place", PLACE_BITS), PLACE_BITS)
-    return (windows.join(first, "hash").filter(here > F.col("first"))
+    return (windows.join(shared, "hash", "left").filter(F.col("again") | (F.col(ID) > F.col("least")) | F.col("unnamed") & F.col(ID).isNotNull())
             .groupBy(ID, body.alias("_line_body")).agg(F.sort_array(F.collect_set((F.col("place") - body).cast("int"))).alias(STARTS)))
 
 
@@ -179,9 +181,9 @@ def drop_repeated_lines(docs: DataFrame, size: int = WINDOW_LINES, report: str =
 
     ``n_removed`` counts the lines that lost all or some of their text.
     Null texts stay null and texts of fewer than ``size`` units stay as they
-    are. A null id sorts before all others. Rows with the same id and text are
-    one document, so they don't repeat each other. A document whose lines all
-    go whole keeps an empty text. A column already named like ``report`` is an
+    are. Rows that share an id are one document, so they don't repeat each other;
+    neither do rows without an id, which come before all others. A document
+    whose lines all go whole keeps an empty text. A column already named like ``report`` is an
     error, so that none is lost.
     """
     if report in docs.columns:
