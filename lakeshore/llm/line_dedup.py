@@ -31,7 +31,6 @@ RUN_WORDS = 12
 MARKS = np.zeros(256, dtype=bool)
 MARKS[list(b".!?,;:")] = True
 WIDE_MARKS = np.array([int.from_bytes(x.encode()) for x in "。！？，；"])
-PLAIN = np.where(tb.SPACE, 32, np.arange(256)).astype(np.uint8)
 # Named so that they can't clash with the columns of the documents.
 ID, STARTS, CUT = "_line_doc", "_line_starts", "_line_cut"
 # A place is a unit's index in its text, below so many bits of the text's hash that tell texts with one id apart.
@@ -52,13 +51,13 @@ def _words(block: tb.Block) -> tb.Pieces:
     return tb.Pieces(starts, ends, np.searchsorted(starts, block.bounds))
 
 
-def _ranks(data: np.ndarray, words: tb.Pieces) -> np.ndarray:
-    """A pseudo-random rank for every word by its bytes, with the ends of sentences and clauses before all others."""
+def _ranks(data: np.ndarray, words: tb.Pieces, hashes: np.ndarray) -> np.ndarray:
+    """A pseudo-random rank for every word by its hash, with the ends of sentences and clauses before all others."""
     marked = MARKS[data[words.ends - 1]]
     long = np.flatnonzero(words.ends - words.starts >= 3)
     last = [data[words.ends[long] - i].astype(np.int64) for i in (3, 2, 1)]
     marked[long] |= np.isin(last[0] << 16 | last[1] << 8 | last[2], WIDE_MARKS)
-    return tb.hash_pieces(data, words) >> np.uint64(1) | (~marked).astype(np.uint64) << np.uint64(63)
+    return hashes >> np.uint64(1) | (~marked).astype(np.uint64) << np.uint64(63)
 
 
 def first_in_runs(ranks: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarray:
@@ -75,18 +74,20 @@ def first_in_runs(ranks: np.ndarray, bounds: np.ndarray, size: int) -> np.ndarra
     return first
 
 
-def split_units(block: tb.Block) -> tb.Pieces:
-    """The units of every text, without the blanks around them."""
+def split_units(block: tb.Block) -> tuple[tb.Pieces, np.ndarray]:
+    """The units of every text, without the blanks around them, and a hash of each one's words."""
     words = _words(block)
+    hashes = tb.hash_pieces(block.data, words)
     if not len(words.starts):
-        return words
-    last = first_in_runs(_ranks(block.data, words), words.bounds, RUN_WORDS)
+        return words, hashes
+    last = first_in_runs(_ranks(block.data, words, hashes), words.bounds, RUN_WORDS)
     line = np.searchsorted(np.flatnonzero(block.data == 10), words.starts)
     last[:-1] |= line[1:] != line[:-1]
     last[words.bounds[1:][np.diff(words.bounds) > 0] - 1] = True
     ends = np.flatnonzero(last)
-    starts = words.starts[np.r_[0, ends[:-1] + 1]]
-    return tb.Pieces(starts, words.ends[ends], np.searchsorted(starts, block.bounds))
+    begins = np.r_[0, ends[:-1] + 1]
+    starts = words.starts[begins]
+    return tb.Pieces(starts, words.ends[ends], np.searchsorted(starts, block.bounds)), tb.hash_runs(hashes, begins, ends + 1)
 
 
 def _windows(docs: DataFrame, size: int) -> DataFrame:
@@ -95,11 +96,9 @@ def _windows(docs: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             bodies = batch.column("body").to_numpy()
             for block in tb.blocks(batch.column("text")):
-                units = split_units(block)
+                units, hashes = split_units(block)
                 first = np.flatnonzero(tb.window_starts(units.bounds, size))
-                total = np.r_[0, np.cumsum(units.ends - units.starts)]
-                length = (total[first + size] - total[first]).astype(np.uint64)
-                keys = tb.mix(tb.hash_windows(tb.hash_pieces(PLAIN[block.data], units), size)[first] + length)
+                keys = tb.hash_windows(hashes, size)[first]
                 owner = units.owners()[first]
                 again = np.ones(len(keys), dtype=bool)
                 again[np.unique(tb.mix(keys + owner.astype(np.uint64)), return_index=True)[1]] = False
@@ -145,7 +144,7 @@ def _cut(text: str, starts: np.ndarray, size: int) -> tuple[str, int, int]:
     """The text that is left, the number of lines, and how many of them lost text."""
     data = text.encode()
     block = tb.Block(0, np.frombuffer(data, np.uint8), np.array([0, len(data)]))
-    units = split_units(block)
+    units, _ = split_units(block)
     row = np.searchsorted(np.flatnonzero(block.data == 10), units.starts)
     full, lines = np.unique(row, return_inverse=True)
     gone = _repeated_units(lines, units.ends - units.starts, starts, size)

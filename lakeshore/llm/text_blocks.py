@@ -128,10 +128,15 @@ def split_pieces(block: Block, gap: np.ndarray) -> Pieces:
 
 def hash_pieces(data: np.ndarray, pieces: Pieces) -> np.ndarray:
     """A 64-bit hash of each piece's bytes; equal pieces hash alike wherever they stand."""
-    up, down = _power_tables(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * up[:len(data)], out=sums[1:])
-    return mix((sums[pieces.ends] - sums[pieces.starts]) * down[pieces.starts])
+    return hash_runs(_BYTE_VALUES[data], pieces.starts, pieces.ends)
+
+
+def hash_runs(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each run of 64-bit values; equal runs hash alike wherever they stand."""
+    up, down = _power_tables(len(values) + 1)
+    sums = np.zeros(len(values) + 1, dtype=np.uint64)
+    np.cumsum(values * up[:len(values)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * down[starts])
 
 
 def hash_windows(hashes: np.ndarray, size: int) -> np.ndarray:

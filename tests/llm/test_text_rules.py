@@ -49,7 +49,7 @@ def plain_units(text):
     data = text.encode()
     block = tb.Block(0, np.frombuffer(data, np.uint8), np.array([0, len(data)]))
     words = line_dedup._words(block)
-    ranks = line_dedup._ranks(block.data, words).tolist() if len(words.starts) else []
+    ranks = line_dedup._ranks(block.data, words, tb.hash_pieces(block.data, words)).tolist() if len(words.starts) else []
     cuts = {max(range(k, k + line_dedup.RUN_WORDS), key=lambda i: (-ranks[i], i)) for k in range(len(ranks) - line_dedup.RUN_WORDS + 1)}
     units, begin = [], None
     for i, (a, b) in enumerate(zip(words.starts.tolist(), words.ends.tolist())):
@@ -70,7 +70,7 @@ def test_later_windows_of_three_units_go(docs, texts):
         data, units = text.encode(), plain_units(text)
         flags = [False] * len(units)
         for k in range(len(units) - 2):
-            window = tuple(b" ".join(data[a:b].split()) if b" " in data[a:b] else data[a:b] for _, a, b in units[k:k + 3])
+            window = tuple(b" ".join(data[a:b].split()) for _, a, b in units[k:k + 3])
             if window in seen:
                 flags[k:k + 3] = [True] * 3
             seen.add(window)
@@ -99,7 +99,7 @@ def test_units_of_texts_without_blanks_and_equal_cuts():
             cut = []
             for _ in range(2):
                 text = gap.join(rng.choices(words, k=30) + passage + rng.choices(words, k=30)).encode()
-                units = line_dedup.split_units(tb.Block(0, np.frombuffer(text, np.uint8), np.array([0, len(text)])))
+                units, _ = line_dedup.split_units(tb.Block(0, np.frombuffer(text, np.uint8), np.array([0, len(text)])))
                 begin = text.index(gap.join(passage).encode())
                 end = begin + len(gap.join(passage).encode())
                 cut.append({(a - begin, b - begin) for a, b in zip(units.starts.tolist(), units.ends.tolist()) if begin <= a and b <= end})
