@@ -29,6 +29,7 @@ def stored(spark, tmp_path_factory):
     (streams.run_active_users_stream, "sum(active_users)", 4),
     (streams.run_events_processed, "sum(events)", 8),
     (streams.run_anomalies_by_region, "sum(anomalies)", 1),
+    (streams.run_market_refresh_stream, "count(*)", 6),
 ])
 def test_job_takes_every_file(spark, stored, run, figure, expected):
     assert run(spark, stored).agg(F.expr(figure)).first()[0] == expected
