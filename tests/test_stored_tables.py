@@ -37,6 +37,7 @@ def stored(spark, tmp_path_factory):
     (streams.run_stream_dedupe_by_id, "count(*)", 7),
     (streams.run_stream_epoch_log, "sum(rows_written)", 8),
     (streams.run_stream_ingest, "count(*)", 8),
+    (streams.run_stream_to_serving, "sum(total_events)", 7),
 ])
 def test_job_takes_every_file(spark, stored, run, figure, expected):
     assert run(spark, stored).agg(F.expr(figure)).first()[0] == expected
